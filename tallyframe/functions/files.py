@@ -18,6 +18,7 @@ import gzip
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tallyframe.functions.columns import ColumnOrName, as_column
 
@@ -51,7 +52,7 @@ def file_name(path: ColumnOrName) -> Column:
     return F.regexp_extract(as_column(path), "([^/]*)$", 1)
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def gunzip(content: pd.Series) -> pd.Series:
     """Decompress gzip bytes (all members of a multi-member file)."""
     return content.map(lambda b: None if b is None else gzip.decompress(b))
