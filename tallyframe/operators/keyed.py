@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.amounts import (
     amount_key,
+    amount_text,
     amount_value,
     leading_fields,
     parse_failure_reason,
@@ -31,27 +32,29 @@ def parse_key_value(
 ) -> DataFrame:
     """``keep`` columns plus ``key`` and 64-bit ``value`` for every line.
 
-    A line that does not parse fails the job; the check is a filter, so it
-    also runs when a later step consumes only the key.
+    A line that does not parse fails the job as soon as its key or value is
+    used. The check lives in the projected columns rather than in a filter:
+    a filter would be pushed below the projection by inlining the field
+    split into every use, while chained projections let the line be split
+    once and its failure reason be computed once.
     """
-    return (
-        lines.select(*keep, F.col(line).alias("__line"), leading_fields(line).alias("__fields"))
-        .where(fail_unless(parse_failure_reason(F.col("__fields")).isNull(), _malformed("__line", "__fields")))
-        .select(
-            *keep,
-            amount_key(F.col("__fields")).alias("key"),
-            amount_value(F.col("__fields")).alias("value"),
-        )
+    fields = lines.select(*keep, F.col(line).alias("__line"), leading_fields(line).alias("__fields"))
+    checked = fields.select(
+        *keep, "__line", "__fields", parse_failure_reason(F.col("__fields")).alias("__reason")
     )
-
-
-def _malformed(line: str, fields: str) -> Column:
-    reason = parse_failure_reason(F.col(fields))
-    return F.concat(
+    ok = F.col("__reason").isNull()
+    message = F.concat(
         F.lit("malformed key amount line ("),
-        F.coalesce(reason, F.lit("?")),
+        F.coalesce(F.col("__reason"), F.lit("?")),
         F.lit("): "),
-        F.coalesce(F.col(line), F.lit("<null>")),
+        F.coalesce(F.col("__line"), F.lit("<null>")),
+    )
+    return checked.select(
+        *keep,
+        F.when(ok, amount_key(F.col("__fields"))).otherwise(F.raise_error(message)).alias("key"),
+        F.when(ok, amount_text(F.col("__fields")).try_cast("bigint"))
+        .otherwise(F.raise_error(message))
+        .alias("value"),
     )
 
 

@@ -86,3 +86,22 @@ def file_lines(files: DataFrame, path: str = "path", content: str = "content") -
         "path",
         F.posexplode(text_lines_of("text")).alias("pos", "line"),
     ).select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
+WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def stream_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """Files landing in a folder as a stream, one row per new data file.
+
+    The file source records the files it has read in the query checkpoint,
+    so every file is read exactly once across restarts; ``latestFirst`` is
+    off, so older files are read first.
+    """
+    return (
+        spark.readStream.format("binaryFile")
+        .schema(WHOLE_FILE_SCHEMA)
+        .option("latestFirst", "false")
+        .load(path)
+        .select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
+    )

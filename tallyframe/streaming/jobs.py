@@ -147,7 +147,7 @@ def start_file_word_count(
     """Word counts over files as they arrive, each file read once.
 
     ``files`` is a stream with ``path`` and ``content``, such as
-    ``spark.readStream.format("binaryFile").load(landing_folder)``; the file
+    :func:`tallyframe.sources.files.stream_whole_files`; the file
     source remembers which files it has read in the checkpoint.
     """
 
