@@ -15,11 +15,12 @@ def as_column(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def fail_unless(condition: Column, message: Column) -> Column:
-    """A boolean that is true when ``condition`` holds and raises otherwise.
+def guard(value: Column, condition: Column, message: Column) -> Column:
+    """``value`` where ``condition`` holds; anywhere else the job fails.
 
-    Used as a ``where`` predicate, it makes the job fail on the first row that
-    breaks the condition. A filter, unlike a projected column, cannot be
-    pruned away by the optimizer when its columns are not consumed.
+    The check is part of a projected column, so it runs exactly where the
+    column is computed. A filter would be moved by the optimizer (below an
+    aggregation, through projections) and re-evaluate the expressions it
+    references on every input row.
     """
-    return F.when(condition, F.lit(True)).otherwise(F.raise_error(message))
+    return F.when(condition, value).otherwise(F.raise_error(message))

@@ -21,7 +21,7 @@ from tallyframe.functions.amounts import (
     leading_fields,
     parse_failure_reason,
 )
-from tallyframe.functions.columns import fail_unless
+from tallyframe.functions.columns import guard
 
 LONG_MIN = -(2**63)
 LONG_MAX = 2**63 - 1
@@ -89,10 +89,7 @@ def checked_long(total: str | Column, what: str = "total") -> Column:
     """Cast an exact total to bigint, failing when it is beyond 64 bits."""
     t = F.col(total) if isinstance(total, str) else total
     fits = t.isNull() | ((t >= F.lit(LONG_MIN)) & (t <= F.lit(LONG_MAX)))
-    return F.when(
-        fail_unless(fits, F.concat(F.lit(f"{what} beyond signed 64 bits: "), t.cast("string"))),
-        t.cast("bigint"),
-    )
+    return guard(t.cast("bigint"), fits, F.concat(F.lit(f"{what} beyond signed 64 bits: "), t.cast("string")))
 
 
 def count_by_key(df: DataFrame, key: str = "key", name: str = "cnt") -> DataFrame:

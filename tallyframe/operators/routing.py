@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import fail_unless
+from tallyframe.functions.columns import guard
 
 # The fixed routes of the four-bucket key totals job: exact, case-sensitive
 # keys and their buckets; every other key goes to bucket 3.
@@ -78,13 +78,15 @@ def place_by_bucket(df: DataFrame, buckets: int, bucket: str = "bucket") -> Data
     partition-id shuffle would silently wrap other values.
     """
     b = F.col(bucket)
-    checked = df.where(
-        fail_unless(
+    checked = df.withColumn(
+        bucket,
+        guard(
+            b,
             b.isNotNull() & (b >= 0) & (b < buckets),
             F.concat(F.lit(f"bucket outside 0..{buckets - 1}: "), F.coalesce(b.cast("string"), F.lit("null"))),
-        )
+        ),
     )
-    return checked.repartitionById(buckets, b)
+    return checked.repartitionById(buckets, F.col(bucket))
 
 
 def rank_within_partition() -> Column:

@@ -37,7 +37,7 @@ from tallyframe.sinks.text import (
     write_lines,
 )
 from tallyframe.sources.files import data_files, file_lines
-from tallyframe.sources.tables import read_table
+from tallyframe.sources.tables import read_table, spread_rows
 
 TOP_K = 100
 
@@ -46,6 +46,12 @@ def _text_lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "text_lines")
 
 
+def _text_lines_spread(spark: SparkSession, base: str) -> DataFrame:
+    """``text_lines`` for tokenizing reports, spread over the cores when the
+    scan alone would leave most of them idle."""
+    return spread_rows(_text_lines(spark, base))
+
+
 def _amount_lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "amount_lines")
 
@@ -151,45 +157,45 @@ def sink_append(spark: SparkSession, base: str) -> DataFrame:
 def word_count(spark: SparkSession, base: str) -> DataFrame:
     """The word count job over ``text_lines``, read back from its output."""
     out = fresh_folder(spark, "word-count")
-    jobs.word_count_lines(_text_lines(spark, base), out)
+    jobs.word_count_lines(_text_lines_spread(spark, base), out)
     return read_kv_text(spark, out, "word", "cnt")
 
 
 def word_count_raw(spark: SparkSession, base: str) -> DataFrame:
     out = fresh_folder(spark, "word-count-raw")
-    jobs.word_count_raw_lines(_text_lines(spark, base), out)
+    jobs.word_count_raw_lines(_text_lines_spread(spark, base), out)
     return read_kv_text(spark, out, "word", "cnt")
 
 
 def word_count_combiner(spark: SparkSession, base: str) -> DataFrame:
     out = fresh_folder(spark, "word-count-combiner")
-    jobs.word_count_combiner_lines(_text_lines(spark, base), out)
+    jobs.word_count_combiner_lines(_text_lines_spread(spark, base), out)
     return read_kv_text(spark, out, "word", "cnt")
 
 
 def documents_word_count(spark: SparkSession, base: str) -> DataFrame:
     """Non-blank words over the ``text`` column of ``documents``."""
-    return counting.count_words(read_table(spark, base, "documents"), "text")
+    return counting.count_words(spread_rows(read_table(spark, base, "documents")), "text")
 
 
 def word_count_by_file(spark: SparkSession, base: str) -> DataFrame:
-    return counting.count_words(_text_lines(spark, base), "line", by=["path"])
+    return counting.count_words(_text_lines_spread(spark, base), "line", by=["path"])
 
 
 def top_words(spark: SparkSession, base: str) -> DataFrame:
-    return counting.top_by_count(counting.count_words(_text_lines(spark, base)), TOP_K)
+    return counting.top_by_count(counting.count_words(_text_lines_spread(spark, base)), TOP_K)
 
 
 def vocabulary_size(spark: SparkSession, base: str) -> DataFrame:
-    return counting.vocabulary_summary(_text_lines(spark, base))
+    return counting.vocabulary_summary(_text_lines_spread(spark, base))
 
 
 def approx_distinct_words(spark: SparkSession, base: str) -> DataFrame:
-    return counting.approx_distinct_words(_text_lines(spark, base))
+    return counting.approx_distinct_words(_text_lines_spread(spark, base))
 
 
 def approx_top_words(spark: SparkSession, base: str) -> DataFrame:
-    return counting.heavy_hitters(tokens.words(_text_lines(spark, base)))
+    return counting.heavy_hitters(tokens.words(_text_lines_spread(spark, base)))
 
 
 def tokenize_whitespace(spark: SparkSession, base: str) -> DataFrame:
@@ -209,7 +215,7 @@ def merge_counts_with_new_text(spark: SparkSession, base: str) -> DataFrame:
     """Stored raw counts plus the raw token counts of ``text_lines``; the
     merged table is written (replacing the previous one) and read back."""
     stored = counting.parse_count_lines(read_table(spark, base, "count_shards"))
-    fresh = counting.count_raw_tokens(_text_lines(spark, base))
+    fresh = counting.count_raw_tokens(_text_lines_spread(spark, base))
     out = fresh_folder(spark, "merged-counts")
     write_kv_text(counting.merge_counts(stored, fresh), out, "word", "cnt", mode=OVERWRITE)
     return read_kv_text(spark, out, "word", "cnt")

@@ -17,13 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import fail_unless
 from tallyframe.operators.routing import place_by_bucket
 from tallyframe.sinks.text import (
     OVERWRITE,
     _check_mode,
-    key_safe,
-    kv_line,
+    checked_kv_line,
+    parse_kv_columns,
     refuse_own_input,
 )
 
@@ -31,10 +30,7 @@ from tallyframe.sinks.text import (
 def _bucket_lines(df: DataFrame, key: str, value: str, bucket: str) -> DataFrame:
     """``(bucket, key, line)`` with keys checked for null, TAB, CR and LF."""
     k, v = F.col(key), F.col(value)
-    return df.where(
-        fail_unless(key_safe(k), F.lit("cannot write a null key or one holding TAB, CR or LF"))
-        & fail_unless(v.isNotNull(), F.lit("cannot write a null value"))
-    ).select(F.col(bucket).alias("bucket"), k.alias("key"), kv_line(k, v).alias("line"))
+    return df.select(F.col(bucket).alias("bucket"), k.alias("key"), checked_kv_line(k, v).alias("line"))
 
 
 def write_bucket_folders(
@@ -70,16 +66,7 @@ def read_bucket_folders(spark: SparkSession, path: str, key: str = "key", value:
 
 def parse_with_bucket(lines: DataFrame, key: str, value: str) -> DataFrame:
     """Parse ``(bucket, line)`` rows of ``key TAB value`` text."""
-    tab = F.instr(F.col("line"), "\t")
-    text = F.expr("substr(line, instr(line, '\t') + 1)")
-    ok = (tab > 0) & text.rlike("\\A-?[0-9]+\\z") & text.try_cast("bigint").isNotNull()
-    return lines.where(
-        fail_unless(ok, F.concat(F.lit("malformed key TAB value line: "), F.coalesce(F.col("line"), F.lit("<null>"))))
-    ).select(
-        "bucket",
-        F.substring_index(F.col("line"), "\t", 1).alias(key),
-        text.cast("bigint").alias(value),
-    )
+    return parse_kv_columns(lines, key, value, signed=True, keep=("bucket",))
 
 
 def write_bucket_files(

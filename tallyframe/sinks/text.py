@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import fail_unless
+from tallyframe.functions.columns import guard
 from tallyframe.session import qualified_path
 
 ERROR_IF_EXISTS = "errorifexists"
@@ -61,8 +61,8 @@ def write_lines(df: DataFrame, path: str, column: str = "line", mode: str = ERRO
     if mode == OVERWRITE:
         refuse_own_input(df, path)
     value = F.col(column)
-    checked = df.select(value.alias("line")).where(
-        fail_unless(line_safe(F.col("line")), F.lit("cannot write a null line or one holding LF or CR"))
+    checked = df.select(
+        guard(value, line_safe(value), F.lit("cannot write a null line or one holding LF or CR")).alias("line")
     )
     checked.write.mode(mode).text(path)
 
@@ -72,13 +72,20 @@ def kv_line(key: Column, value: Column) -> Column:
     return F.concat(key, F.lit("\t"), value.cast("string"))
 
 
+def checked_kv_line(key: Column, value: Column) -> Column:
+    """``key TAB value``; a null or unwritable key or a null value raises."""
+    line = guard(
+        kv_line(key, value),
+        key_safe(key),
+        F.lit("cannot write a null key or one holding TAB, CR or LF"),
+    )
+    return guard(line, value.isNotNull(), F.lit("cannot write a null value"))
+
+
 def kv_lines(df: DataFrame, key: str, value: str) -> DataFrame:
     """``(key, line)`` rows for ``key TAB value`` output; bad keys raise."""
     k, v = F.col(key), F.col(value)
-    return df.where(
-        fail_unless(key_safe(k), F.lit("cannot write a null key or one holding TAB, CR or LF"))
-        & fail_unless(v.isNotNull(), F.lit("cannot write a null value"))
-    ).select(k.alias("key"), kv_line(k, v).alias("line"))
+    return df.select(k.alias("key"), checked_kv_line(k, v).alias("line"))
 
 
 def write_kv_text(
@@ -114,15 +121,29 @@ def parse_kv_lines(
     """Parse ``key TAB number`` lines: the key is everything before the first
     TAB (possibly empty), the number a decimal within signed 64 bits, with a
     leading '-' allowed when ``signed``. Any other line fails the job."""
-    src = df.withColumnRenamed(line, "line") if line != "line" else df
+    return parse_kv_columns(df.select(F.col(line).alias("line")), key, value, signed)
+
+
+def parse_kv_columns(
+    df: DataFrame, key: str, value: str, signed: bool, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Split ``line`` of ``df`` into checked ``key`` and ``value`` columns."""
     tab = F.instr(F.col("line"), "\t")
-    k = F.substring_index(F.col("line"), "\t", 1)
-    text = F.expr("substr(line, instr(line, '\t') + 1)")
+    text = F.when(tab > 0, F.expr("substr(line, instr(line, '\t') + 1)"))
     pattern = "\\A-?[0-9]+\\z" if signed else "\\A[0-9]+\\z"
-    ok = (tab > 0) & text.rlike(pattern) & text.try_cast("bigint").isNotNull()
-    return src.where(
-        fail_unless(ok, F.concat(F.lit("malformed key TAB count line: "), F.coalesce(F.col("line"), F.lit("<null>"))))
-    ).select(k.alias(key), text.cast("bigint").alias(value))
+    parsed = df.select(
+        *keep,
+        "line",
+        F.when(tab > 0, F.substring_index(F.col("line"), "\t", 1)).alias("__key"),
+        F.when(text.rlike(pattern), text.try_cast("bigint")).alias("__value"),
+    )
+    ok = F.col("__key").isNotNull() & F.col("__value").isNotNull()
+    message = F.concat(F.lit("malformed key TAB number line: "), F.coalesce(F.col("line"), F.lit("<null>")))
+    return parsed.select(
+        *keep,
+        guard(F.col("__key"), ok, message).alias(key),
+        guard(F.col("__value"), ok, message).alias(value),
+    )
 
 
 def read_kv_text(
