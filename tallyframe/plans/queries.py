@@ -27,6 +27,7 @@ from tallyframe.operators import counting, deliveries, files, keyed, listing, ro
 from tallyframe.plans import jobs
 from tallyframe.session import fresh_folder
 from tallyframe.sinks.buckets import read_bucket_files, read_bucket_folders
+from tallyframe.sinks.versions import read_current, write_version
 from tallyframe.sinks.text import (
     APPEND,
     ERROR_IF_EXISTS,
@@ -254,7 +255,10 @@ def daily_key_totals(spark: SparkSession, base: str) -> DataFrame:
     )
     totals = keyed.key_count_and_total(parsed, key=["day", "key"], count_name="lines")
     out = fresh_folder(spark, "daily-key-totals")
-    totals.write.mode(OVERWRITE).partitionBy("day").parquet(out)
+    # Range partitioning on (day, key) gives each task a contiguous slice of
+    # days, so every day folder gets a few files instead of one per task,
+    # and a busy day still spreads over several tasks.
+    totals.repartitionByRange("day", "key").write.mode(OVERWRITE).partitionBy("day").parquet(out)
     return spark.read.parquet(out).select(
         F.col("day").cast("date").alias("day"), "key", "lines", "total"
     )
@@ -353,14 +357,22 @@ def upsert_delivery_key_totals(spark: SparkSession, base: str) -> DataFrame:
     totals are computed from the stored table.
     """
     out = fresh_folder(spark, "delivery-upsert")
-    rows = deliveries.latest_delivery_rows(_inbox(spark, base))
+    merge_deliveries(_inbox(spark, base), f"{out}/file_totals", f"{out}/quarantine")
+    return deliveries.totals_from_file_totals(read_current(spark, f"{out}/file_totals"))
+
+
+def merge_deliveries(inbox: DataFrame, file_totals: str, quarantine: str) -> str:
+    """Merge a batch of deliveries into the versioned per-file totals table
+    at ``file_totals`` and append its malformed lines to ``quarantine``.
+    Returns the folder of the new table version."""
+    spark = inbox.sparkSession
+    rows = deliveries.latest_delivery_rows(inbox)
     classified = deliveries.classify_deliveries(rows)
-    deliveries.quarantined(classified).write.mode(OVERWRITE).parquet(f"{out}/quarantine")
+    deliveries.quarantined(classified).write.mode(APPEND).parquet(quarantine)
     updates = deliveries.file_key_totals(classified.where(F.col("reason").isNull()))
-    stored = spark.createDataFrame([], updates.schema)
-    merged = deliveries.upsert_file_totals(stored, updates)
-    merged.write.mode(OVERWRITE).parquet(f"{out}/file_totals")
-    return deliveries.totals_from_file_totals(spark.read.parquet(f"{out}/file_totals"))
+    stored = read_current(spark, file_totals)
+    merged = updates if stored is None else deliveries.upsert_file_totals(stored, updates)
+    return write_version(merged, file_totals)
 
 
 def redelivered_files(spark: SparkSession, base: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -61,3 +62,19 @@ def test_redelivered_files(spark):
     rows = [(1, T0, "/a", 0, "k 1"), (1, T0, "/a", 0, "k 1"), (2, later, "/a", 0, "k 2"), (3, T0, "/b", 0, "k 1"), (3, T0, "/b", 1, "k 1")]
     got = [tuple(r) for r in deliveries.redelivered_files(inbox(spark, rows)).collect()]
     assert got == [("/a", 2, T0, later, 2)]
+
+
+def test_merging_batches_into_the_versioned_table(spark, scratch):
+    from tallyframe.plans.queries import merge_deliveries
+    from tallyframe.sinks.versions import read_current
+
+    later = T0 + dt.timedelta(days=1)
+    first = [(1, T0, "/a", 0, "x 10"), (2, T0, "/b", 0, "y 1"), (2, T0, "/b", 3, "bad")]
+    second = [(3, later, "/a", 0, "x 4"), (3, later, "/a", 0, "x 4"), (0, T0 - dt.timedelta(days=1), "/b", 0, "y 50")]
+    table, quarantine = f"{scratch}/file_totals", f"{scratch}/quarantine"
+    merge_deliveries(inbox(spark, first), table, quarantine)
+    merge_deliveries(inbox(spark, second), table, quarantine)
+    totals = deliveries.totals_from_file_totals(read_current(spark, table))
+    assert {r.key: (r.lines, r.total) for r in totals.collect()} == {"x": (1, 4), "y": (1, 1)}
+    assert spark.read.parquet(quarantine).count() == 1
+    assert sorted(os.listdir(table)) == ["v=000001", "v=000002"]
