@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tallyframe.operators import counting, deliveries, files, keyed, listing, routing, tokens
+from tallyframe.operators import counting, deliveries, files, keyed, listing, quality, routing, tokens
 from tallyframe.plans import jobs
 from tallyframe.session import fresh_folder
 from tallyframe.sinks.buckets import read_bucket_files, read_bucket_folders
@@ -251,7 +251,7 @@ def daily_key_totals(spark: SparkSession, base: str) -> DataFrame:
     """Totals per UTC day of file modification and key, written partitioned
     by day and read back."""
     parsed = _parsed_amounts(spark, base, keep=("file_time",)).withColumn(
-        "day", utc_day("file_time")
+        "day", quality.utc_day("file_time")
     )
     totals = keyed.key_count_and_total(parsed, key=["day", "key"], count_name="lines")
     out = fresh_folder(spark, "daily-key-totals")
@@ -264,11 +264,6 @@ def daily_key_totals(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def utc_day(ts: str) -> F.Column:
-    """UTC calendar date of a timestamp, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
-
-
 def distinct_keys(spark: SparkSession, base: str) -> DataFrame:
     return _parsed_amounts(spark, base).select("key").distinct()
 
@@ -412,3 +407,16 @@ def owner_usage(spark: SparkSession, base: str) -> DataFrame:
 
 def largest_files(spark: SparkSession, base: str) -> DataFrame:
     return listing.largest_files(_listing(spark, base), TOP_K)
+
+
+# ----------------------------------------------------------------- quality
+
+
+def late_amount_files(spark: SparkSession, base: str) -> DataFrame:
+    """Amount files modified days after their folder's business date."""
+    return quality.late_files(_amount_lines(spark, base))
+
+
+def repeated_text_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Text files whose lines were read more than once."""
+    return quality.repeated_rows_by_file(_text_lines(spark, base))

@@ -224,6 +224,19 @@ SELECT key, CAST(sum(value) AS BIGINT) AS total FROM (
 ) GROUP BY key"""
 
 
+LATE_AMOUNT_FILES_SQL = r"""
+SELECT path, folder_date, file_time, CAST(date_diff('day', folder_date, CAST(timezone('UTC', file_time) AS DATE)) AS INTEGER) AS days_late, lines
+FROM (
+  SELECT path, TRY_CAST(nullif(regexp_extract(path, '/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '') AS DATE) AS folder_date,
+         max(file_time) AS file_time, count(*) AS lines
+  FROM amount_lines GROUP BY path
+) WHERE date_diff('day', folder_date, CAST(timezone('UTC', file_time) AS DATE)) > 0"""
+
+REPEATED_TEXT_ROWS_SQL = """
+SELECT path, count(*) AS rows, count(DISTINCT "offset") AS distinct_rows, count(*) - count(DISTINCT "offset") AS repeated_rows
+FROM text_lines GROUP BY path HAVING count(*) > count(DISTINCT "offset")"""
+
+
 REFERENCE_SQL = {
     "scan_whole_files": SCAN_WHOLE_FILES_SQL,
     "file_checksums": FILE_CHECKSUMS_SQL,
@@ -270,4 +283,6 @@ REFERENCE_SQL = {
     "streaming_inbox_key_totals": STREAMING_INBOX_KEY_TOTALS_SQL,
     "redelivered_files": REDELIVERED_FILES_SQL,
     "merge_key_totals": MERGE_KEY_TOTALS_SQL,
+    "late_amount_files": LATE_AMOUNT_FILES_SQL,
+    "repeated_text_rows": REPEATED_TEXT_ROWS_SQL,
 }
