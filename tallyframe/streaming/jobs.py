@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.operators import counting, deliveries, keyed, routing
-from tallyframe.operators.tokens import words
 from tallyframe.session import fresh_folder, table_path
 from tallyframe.sources.files import file_lines
 from tallyframe.streaming.tables import latest_per_key, read_log, write_batch

@@ -6,7 +6,7 @@ import datetime as dt
 import gzip
 import os
 
-from tallyframe.operators import counting, deliveries, keyed
+from tallyframe.operators import counting, deliveries
 from tallyframe.plans.jobs import routed_key_totals
 from tallyframe.sources.files import file_lines, read_whole_files, stream_whole_files
 from tallyframe.streaming import jobs as S

@@ -7,7 +7,6 @@ from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tallyframe.functions.text import is_word, raw_tokens, words_of
 from tallyframe.operators.counting import count_raw_tokens, count_words
