@@ -29,7 +29,8 @@ HIDDEN_COMPONENT = "(^|/)[._]"
 # Line terminators, longest first so CRLF counts once.
 LINE_END = "\\r\\n|\\r|\\n"
 
-BYTE_ORDER_MARK = "\ufeff"
+# A UTF-8 byte-order mark at the very start of a text (Java regex).
+LEADING_BOM = "\\A\\x{FEFF}"
 
 
 def is_hidden_path(path: ColumnOrName) -> Column:
@@ -59,9 +60,12 @@ def gunzip(content: pd.Series) -> pd.Series:
 
 
 def utf8_text(content: ColumnOrName) -> Column:
-    """Decode bytes as UTF-8, repairing invalid bytes and dropping a BOM."""
+    """Decode bytes as UTF-8, repairing invalid bytes and dropping a BOM.
+
+    The repaired text is referenced once, so the repair runs once per file.
+    """
     text = F.make_valid_utf8(as_column(content).cast("string"))
-    return F.when(text.startswith(BYTE_ORDER_MARK), F.substring(text, 2, 2**31 - 1)).otherwise(text)
+    return F.regexp_replace(text, LEADING_BOM, "")
 
 
 def text_lines_of(text: ColumnOrName) -> Column:

@@ -13,6 +13,8 @@ CR (or, for keys, TAB).
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +31,22 @@ class OwnInputError(ValueError):
     """An overwrite would delete files that the job reads."""
 
 
+def _uri_parts(uri: str) -> tuple[str, str, str]:
+    parts = urlsplit(uri)
+    return parts.scheme, parts.netloc, unquote(parts.path).rstrip("/")
+
+
 def refuse_own_input(df: DataFrame, path: str) -> None:
-    """Raise when ``path`` is, or contains, a file that ``df`` reads."""
-    spark = df.sparkSession
-    target = qualified_path(spark, path).rstrip("/") + "/"
+    """Raise when ``path`` is, or contains, a file that ``df`` reads.
+
+    Only the target is qualified on its file system; the input files come
+    back from ``inputFiles`` already qualified, so checking millions of them
+    is a string comparison each.
+    """
+    scheme, netloc, root = _uri_parts(qualified_path(df.sparkSession, path))
     for f in df.inputFiles():
-        if (qualified_path(spark, f) + "/").startswith(target):
+        f_scheme, f_netloc, f_path = _uri_parts(f)
+        if (f_scheme, f_netloc) == (scheme, netloc) and (f_path + "/").startswith(root + "/"):
             raise OwnInputError(f"refusing to overwrite {path}: it holds input file {f}")
 
 

@@ -61,19 +61,15 @@ def data_files(files: DataFrame, path: str = "path", content: str = "content") -
 def decoded_files(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
     """``(path, text)`` for every readable file, decoded as UTF-8 text.
 
-    Gzip files are decompressed by an Arrow-batched pandas UDF; the bytes of
-    all other files never leave the JVM. Empty and hidden files are skipped.
+    One scan: gzip files are decompressed by an Arrow-batched pandas UDF
+    whose argument is null for every other file, so only gzip bytes are
+    sent to Python; the bytes of all other files never leave the JVM.
+    Empty and hidden files are skipped.
     """
-    readable = data_files(files, path, content).select(
-        F.col(path).alias("path"), F.col(content).alias("content")
-    )
-    gz = readable.where(is_gzip_path("path")).select(
-        "path", utf8_text(gunzip("content")).alias("text")
-    )
-    plain = readable.where(~is_gzip_path("path")).select(
-        "path", utf8_text("content").alias("text")
-    )
-    return plain.unionByName(gz)
+    readable = data_files(files, path, content)
+    gz_bytes = F.when(is_gzip_path(path), F.col(content))
+    raw = F.coalesce(gunzip(gz_bytes), F.col(content))
+    return readable.select(F.col(path).alias("path"), utf8_text(raw).alias("text"))
 
 
 def file_lines(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
