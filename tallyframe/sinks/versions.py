@@ -1,51 +1,61 @@
 """Versioned tables: each update is written as a new version folder.
 
-``<table>/v=000001``, ``<table>/v=000002``, ... Readers take the newest
-version that finished writing (it holds Spark's ``_SUCCESS`` marker). An
-update never overwrites the version it reads from, so a failed update leaves
-the previous version intact, and nothing is deleted.
+``<table>/v=000001-<id>``, ``<table>/v=000002-<id>``, ... Readers take the
+highest version number that finished writing (it holds Spark's
+``_SUCCESS`` marker); among finished folders of the same number, which
+hold the same data, the smallest name. An update never overwrites the
+version it reads from, so a failed update leaves the previous version
+intact, and nothing is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _versions(spark: SparkSession, table: str) -> list[tuple[int, bool]]:
-    fs, root = _fs_and_path(spark, table)
+def _versions(spark: SparkSession, table: str) -> list[tuple[int, str, bool]]:
+    """``(number, folder, finished)`` of every version folder, in order."""
+    fs, root = _fs(spark, table)
     if not fs.exists(root):
         return []
+    jvm = spark.sparkContext._jvm
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-            done = fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            found.append((int(name[2:]), done))
+        number = name[2:].split("-", 1)[0]
+        if status.isDirectory() and name.startswith("v=") and number.isdigit():
+            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            found.append((int(number), status.getPath().toString(), done))
     return sorted(found)
 
 
-def current_version(spark: SparkSession, table: str) -> str | None:
-    """Folder of the newest complete version, or None for a new table."""
-    done = [v for v, ok in _versions(spark, table) if ok]
-    return f"{table}/v={done[-1]:06d}" if done else None
+def current_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
+    """Folder of the newest finished version (below ``before`` if given)."""
+    done = [(n, folder) for n, folder, ok in _versions(spark, table) if ok and (before is None or n < before)]
+    if not done:
+        return None
+    top = done[-1][0]
+    return min(folder for n, folder in done if n == top)
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame | None:
-    folder = current_version(spark, table)
+def read_current(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    folder = current_version(spark, table, before)
     return spark.read.parquet(folder) if folder else None
 
 
-def write_version(df: DataFrame, table: str) -> str:
-    """Write ``df`` as the next version of ``table`` and return its folder."""
-    spark = df.sparkSession
-    versions = _versions(spark, table)
-    number = (versions[-1][0] if versions else 0) + 1
-    folder = f"{table}/v={number:06d}"
+def write_version(df: DataFrame, table: str, number: int | None = None) -> str:
+    """Write ``df`` as a version of ``table`` (the next number by default)."""
+    if number is None:
+        versions = _versions(df.sparkSession, table)
+        number = (versions[-1][0] if versions else 0) + 1
+    folder = f"{table}/v={number:06d}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(folder)
     return folder

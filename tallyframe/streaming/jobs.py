@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyframe.operators import counting, deliveries, keyed, routing
 from tallyframe.session import fresh_folder, table_path
 from tallyframe.sources.files import file_lines
+from tallyframe.sinks.versions import read_current, write_version
 from tallyframe.streaming.tables import latest_per_key, read_log, write_batch
 
 
@@ -107,30 +108,46 @@ def start_inbox_totals(
     """Key totals of delivered amount files, latest delivery per path.
 
     Repeated rows are dropped by a streaming deduplication on
-    ``(delivery_id, offset)``. Each batch writes its quarantined lines to
-    ``<root>/quarantine`` and its per-file totals to ``<root>/file_totals``,
-    then refreshes the key totals snapshot ``<root>/key_totals``.
+    ``(delivery_id, offset)``. Each batch appends its quarantined lines to
+    ``<root>/quarantine``, merges its per-file totals into the versioned
+    per-file table ``<root>/file_totals`` (a later delivery of a path
+    replaces the earlier one) and writes the key totals of the new version
+    to ``<root>/key_totals``.
+
+    The per-file table holds one version per batch, numbered by batch id; a
+    batch reads the newest version below its own number, so a replayed
+    batch merges into the same base again instead of adding twice.
     """
     unique = inbox.dropDuplicates(["delivery_id", "offset"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         classified = deliveries.classify_deliveries(batch)
         write_batch(deliveries.quarantined(classified), batch_id, f"{root}/quarantine")
-        valid = classified.where(F.col("reason").isNull())
-        write_batch(deliveries.file_key_totals(valid), batch_id, f"{root}/file_totals")
-        spark = batch.sparkSession
-        write_batch(read_inbox_totals(spark, root), batch_id, f"{root}/key_totals")
+        updates = deliveries.file_key_totals(classified.where(F.col("reason").isNull()))
+        stored = read_current(spark, f"{root}/file_totals", before=batch_id)
+        if stored is None:
+            stored = spark.createDataFrame([], FILE_TOTALS_SCHEMA)
+        folder = write_version(deliveries.upsert_file_totals(stored, updates), f"{root}/file_totals", batch_id)
+        write_batch(deliveries.totals_from_file_totals(spark.read.parquet(folder)), batch_id, f"{root}/key_totals")
 
     return _start(unique, checkpoint, handle, "append", available_now, interval)
 
 
 FILE_TOTALS_SCHEMA = "path string, delivery_id bigint, arrived timestamp, key string, lines bigint, total bigint"
+QUARANTINE_SCHEMA = "delivery_id bigint, path string, offset bigint, line string, reason string"
 
 
 def read_inbox_totals(spark: SparkSession, root: str) -> DataFrame:
     """``(key, lines, total)`` over the latest delivery of every path."""
-    log = read_log(spark, f"{root}/file_totals", FILE_TOTALS_SCHEMA).drop("batch_id")
-    return deliveries.totals_from_file_totals(deliveries.keep_latest_versions(log))
+    current = read_current(spark, f"{root}/file_totals")
+    if current is None:
+        current = spark.createDataFrame([], FILE_TOTALS_SCHEMA)
+    return deliveries.totals_from_file_totals(current)
+
+
+def read_inbox_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return read_log(spark, f"{root}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")
 
 
 # ------------------------------------------------------------------- files

@@ -1,12 +1,14 @@
 """Batch-keyed output tables for streaming jobs.
 
-A streaming job writes what each micro-batch produced into its own folder,
-``<table>/batch_id=N``. Writing that folder in overwrite mode makes a
-replayed batch (after a crash between writing and committing the batch)
-replace its own earlier attempt instead of adding to it, so the table is
-exactly-once together with the checkpoint.
+A streaming job writes what each micro-batch produced into a folder of its
+own, ``<table>/batch_id=N/attempt=<id>``. A batch that is replayed after a
+failure (Spark replays the last uncommitted batch with the same data)
+writes a new attempt folder instead of touching the earlier one; readers
+take exactly one finished attempt per batch (the one with Spark's
+``_SUCCESS`` marker and the smallest name), so the table is exactly-once
+together with the checkpoint, and nothing is ever deleted.
 
-Readers resolve the folders:
+Readers resolve the batches:
 
 * an update log (rows of keys whose value changed in a batch) is read as
   the value from the latest batch per key;
@@ -15,6 +17,7 @@ Readers resolve the folders:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,17 +26,57 @@ from pyspark.sql import functions as F
 BATCH_COLUMN = "batch_id"
 
 
-def write_batch(df: DataFrame, batch_id: int, table: str, fmt: str = "parquet") -> None:
-    """Write one micro-batch's rows to ``<table>/batch_id=<batch_id>``."""
-    df.write.mode("overwrite").format(fmt).save(f"{table}/{BATCH_COLUMN}={batch_id}")
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def read_log(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
-    """All batches of a batch-keyed table, with the ``batch_id`` column."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(f"{schema}, {BATCH_COLUMN} bigint")
-    return reader.option("basePath", table).parquet(table)
+def _finished_children(spark: SparkSession, folder: str, prefix: str) -> list[tuple[str, str]]:
+    """``(name, full path)`` of child folders named ``prefix...`` that hold ``_SUCCESS``."""
+    fs, root = _fs(spark, folder)
+    if not fs.exists(root):
+        return []
+    jvm = spark.sparkContext._jvm
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append((name, status.getPath().toString()))
+    return sorted(found)
+
+
+def write_batch(df: DataFrame, batch_id: int, table: str) -> str:
+    """Write one micro-batch's rows as a new attempt of batch ``batch_id``."""
+    folder = f"{table}/{BATCH_COLUMN}={batch_id}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
+    return folder
+
+
+def committed_batches(spark: SparkSession, table: str) -> dict[int, str]:
+    """Batch id -> the folder of its chosen finished attempt."""
+    fs, root = _fs(spark, table)
+    if not fs.exists(root):
+        return {}
+    chosen = {}
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{BATCH_COLUMN}="):
+            attempts = _finished_children(spark, status.getPath().toString(), "attempt=")
+            if attempts:
+                chosen[int(name.split("=", 1)[1])] = attempts[0][1]
+    return chosen
+
+
+def read_log(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """All committed batches of a batch-keyed table, with ``batch_id``."""
+    folders = list(committed_batches(spark, table).values())
+    if not folders:
+        return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} bigint")
+    rows = spark.read.schema(schema).parquet(*folders)
+    batch = F.regexp_extract(F.col("_metadata.file_path"), f"{BATCH_COLUMN}=([0-9]+)/", 1).cast("bigint")
+    return rows.withColumn(BATCH_COLUMN, batch)
 
 
 def latest_per_key(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

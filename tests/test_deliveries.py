@@ -77,4 +77,4 @@ def test_merging_batches_into_the_versioned_table(spark, scratch):
     totals = deliveries.totals_from_file_totals(read_current(spark, table))
     assert {r.key: (r.lines, r.total) for r in totals.collect()} == {"x": (1, 4), "y": (1, 1)}
     assert spark.read.parquet(quarantine).count() == 1
-    assert sorted(os.listdir(table)) == ["v=000001", "v=000002"]
+    assert sorted(name[:8] for name in os.listdir(table)) == ["v=000001", "v=000002"]

@@ -88,7 +88,7 @@ def test_inbox_totals_replace_redeliveries_across_batches(spark, scratch):
     rows = deliveries.classify_deliveries(deliveries.latest_delivery_rows(landing.batch()))
     batch = deliveries.totals_from_file_totals(deliveries.file_key_totals(rows.where("reason is null")))
     assert {r.key: (r.lines, r.total) for r in batch.collect()} == got
-    assert spark.read.parquet(f"{root}/quarantine").count() == 1
+    assert [r.line for r in S.read_inbox_quarantine(spark, root).collect()] == ["bad"]
 
 
 def test_file_word_count_reads_each_landed_file_once(spark, scratch):
