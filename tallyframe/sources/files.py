@@ -53,6 +53,16 @@ def read_whole_files(spark: SparkSession, path: str, recursive: bool = False) ->
     )
 
 
+def file_inventory_of(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+    """``(path, length, modification_time)`` of the data files at ``path``.
+
+    A ``binaryFile`` scan that selects no content: the source then lists the
+    files without opening them, so this is a cheap table of a folder to
+    filter and aggregate. Hidden and zero-byte files are not listed.
+    """
+    return read_whole_files(spark, path, recursive).select("path", "length", "modification_time")
+
+
 def data_files(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
     """Keep non-empty files whose name and folders do not start with _ or ."""
     return files.where(~is_hidden_path(path) & (F.octet_length(content) > 0))

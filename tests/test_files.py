@@ -7,7 +7,7 @@ import hashlib
 import os
 
 from tallyframe.operators.files import duplicate_file_groups, file_checksums, line_count_by_file
-from tallyframe.sources.files import file_lines, read_text_files, read_whole_files
+from tallyframe.sources.files import file_inventory_of, file_lines, read_text_files, read_whole_files
 
 # Made-up files: line-ending mixes, a BOM, invalid UTF-8, gzip, hidden names.
 FILES = {
@@ -69,3 +69,16 @@ def test_text_and_binary_sources_on_disk(spark, tmp_path):
     assert lines == ["", "a", "b", "c", "d", "zz"]
     whole = {os.path.basename(r.path): r.length for r in read_whole_files(spark, str(root)).collect()}
     assert whole == {"a": 9, "z.gz": len(gzip.compress(b"zz\n"))}
+
+
+def test_inventory_of_a_folder(spark, tmp_path):
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "a").write_bytes(b"12345")
+    (tmp_path / "_SUCCESS").write_bytes(b"")
+    (tmp_path / ".a.crc").write_bytes(b"crc")
+    (tmp_path / "empty").write_bytes(b"")
+    (tmp_path / "sub" / "b").write_bytes(b"xy")
+    flat = {os.path.basename(r.path): r.length for r in file_inventory_of(spark, str(tmp_path)).collect()}
+    assert flat == {"a": 5}
+    deep = {os.path.basename(r.path): r.length for r in file_inventory_of(spark, str(tmp_path), recursive=True).collect()}
+    assert deep == {"a": 5, "b": 2}
