@@ -30,6 +30,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one job named on the command line; returns the exit status."""
     parser = argparse.ArgumentParser(prog="tallyframe", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("input")

@@ -43,10 +43,12 @@ def leading_fields(line: ColumnOrName) -> Column:
 
 
 def amount_key(fields: Column) -> Column:
+    """Field one of a line: the key, exactly as written."""
     return F.get(fields, 0)
 
 
 def amount_text(fields: Column) -> Column:
+    """Field two of a line: the amount as text, or null when missing."""
     return F.get(fields, 1)
 
 

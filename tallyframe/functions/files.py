@@ -39,6 +39,7 @@ def is_hidden_path(path: ColumnOrName) -> Column:
 
 
 def is_gzip_path(path: ColumnOrName) -> Column:
+    """True for paths ending in ``.gz``."""
     return as_column(path).endswith(".gz")
 
 
@@ -50,6 +51,7 @@ def parent_directory(path: ColumnOrName) -> Column:
 
 
 def file_name(path: ColumnOrName) -> Column:
+    """Last component of a path."""
     return F.regexp_extract(as_column(path), "([^/]*)$", 1)
 
 

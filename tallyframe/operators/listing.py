@@ -17,6 +17,7 @@ from tallyframe.operators.counting import top_by_count
 
 
 def stored_bytes() -> F.Column:
+    """Bytes on disk after replication: length times replication."""
     return F.col("length") * F.col("replication").cast("bigint")
 
 

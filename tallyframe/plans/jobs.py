@@ -53,6 +53,7 @@ def word_count_raw_lines(lines: DataFrame, output: str, line: str = "line") -> D
 
 
 def word_count_raw(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """Raw token count of the text files at ``input_path`` into ``output``."""
     return word_count_raw_lines(read_text_files(spark, input_path), output)
 
 
@@ -67,6 +68,7 @@ def word_count_combiner_lines(lines: DataFrame, output: str, line: str = "line")
 
 
 def word_count_combiner(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """Raw token count with map-side merging, text files in, text out."""
     return word_count_combiner_lines(read_text_files(spark, input_path), output)
 
 
@@ -108,6 +110,7 @@ def partitioned_key_totals_lines(
 
 
 def partitioned_key_totals(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """Key totals of the amount files at ``input_path``, one folder per bucket."""
     return partitioned_key_totals_lines(read_text_files(spark, input_path), output)
 
 
@@ -127,6 +130,7 @@ def partitioned_key_totals_flat_lines(
 
 
 def partitioned_key_totals_flat(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """Key totals of the amount files at ``input_path``, one part file per bucket."""
     return partitioned_key_totals_flat_lines(read_text_files(spark, input_path), output)
 
 

@@ -89,14 +89,17 @@ def scan_whole_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def file_checksums(spark: SparkSession, base: str) -> DataFrame:
+    """MD5 fingerprint of every data file's stored bytes: ``(path, length, md5)``."""
     return files.file_checksums(_raw_files(spark, base))
 
 
 def duplicate_file_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of data files with identical bytes: ``(md5, files, length, first_path)``."""
     return files.duplicate_file_groups(_raw_files(spark, base))
 
 
 def line_count_by_file(spark: SparkSession, base: str) -> DataFrame:
+    """Lines and non-blank words of every readable stored file: ``(path, lines, words)``."""
     return files.line_count_by_file(_raw_files(spark, base))
 
 
@@ -140,12 +143,14 @@ def sink_overwrite(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sink_text_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Text lines written as a text dataset and read back unchanged."""
     out = fresh_folder(spark, "text-lines")
     write_lines(_text_lines(spark, base), out)
     return read_lines(spark, out)
 
 
 def sink_append(spark: SparkSession, base: str) -> DataFrame:
+    """Text lines written, then the amount lines appended as new part files."""
     out = fresh_folder(spark, "append")
     write_lines(_text_lines(spark, base), out)
     write_lines(_amount_lines(spark, base), out, mode=APPEND)
@@ -163,12 +168,14 @@ def word_count(spark: SparkSession, base: str) -> DataFrame:
 
 
 def word_count_raw(spark: SparkSession, base: str) -> DataFrame:
+    """The raw token count job (empty token included), read back from its output."""
     out = fresh_folder(spark, "word-count-raw")
     jobs.word_count_raw_lines(_text_lines_spread(spark, base), out)
     return read_kv_text(spark, out, "word", "cnt")
 
 
 def word_count_combiner(spark: SparkSession, base: str) -> DataFrame:
+    """The raw token count job with map-side merging of partial counts."""
     out = fresh_folder(spark, "word-count-combiner")
     jobs.word_count_combiner_lines(_text_lines_spread(spark, base), out)
     return read_kv_text(spark, out, "word", "cnt")
@@ -180,30 +187,37 @@ def documents_word_count(spark: SparkSession, base: str) -> DataFrame:
 
 
 def word_count_by_file(spark: SparkSession, base: str) -> DataFrame:
+    """Non-blank word counts per text file: ``(path, word, cnt)``."""
     return counting.count_words(_text_lines_spread(spark, base), "line", by=["path"])
 
 
 def top_words(spark: SparkSession, base: str) -> DataFrame:
+    """The 100 most frequent non-blank words, ties by word bytes: ``(rank, word, cnt)``."""
     return counting.top_by_count(counting.count_words(_text_lines_spread(spark, base)), TOP_K)
 
 
 def vocabulary_size(spark: SparkSession, base: str) -> DataFrame:
+    """One row: lines, non-blank tokens, blank tokens and distinct words."""
     return counting.vocabulary_summary(_text_lines_spread(spark, base))
 
 
 def approx_distinct_words(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct words per file and overall (``path`` null), within 5%."""
     return counting.approx_distinct_words(_text_lines_spread(spark, base))
 
 
 def approx_top_words(spark: SparkSession, base: str) -> DataFrame:
+    """Words holding at least a thousandth of all words, with estimated counts."""
     return counting.heavy_hitters(tokens.words(_text_lines_spread(spark, base)))
 
 
 def tokenize_whitespace(spark: SparkSession, base: str) -> DataFrame:
+    """Raw tokens of every line: ``(path, offset, pos, word)``."""
     return tokens.tokenize_whitespace(_text_lines(spark, base))
 
 
 def filter_blank_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Non-blank tokens with their position among all tokens of the line."""
     return tokens.filter_blank_tokens(tokens.tokenize_whitespace(_text_lines(spark, base)))
 
 
@@ -226,22 +240,27 @@ def merge_counts_with_new_text(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_key_value(spark: SparkSession, base: str) -> DataFrame:
+    """Typed ``(path, offset, key, value)`` of every amount line; malformed lines fail."""
     return _parsed_amounts(spark, base, keep=("path", "offset"))
 
 
 def count_by_key(spark: SparkSession, base: str) -> DataFrame:
+    """Amount lines per exact key: ``(key, cnt)``."""
     return keyed.count_by_key(_parsed_amounts(spark, base))
 
 
 def sum_by_key(spark: SparkSession, base: str) -> DataFrame:
+    """Exact 64-bit amount total per key: ``(key, total)``."""
     return keyed.sum_by_key(_parsed_amounts(spark, base))
 
 
 def key_count_and_total(spark: SparkSession, base: str) -> DataFrame:
+    """Line count and amount total per key in one pass: ``(key, cnt, total)``."""
     return keyed.key_count_and_total(_parsed_amounts(spark, base))
 
 
 def key_totals_by_file(spark: SparkSession, base: str) -> DataFrame:
+    """Lines and amount total per file and key, to reconcile each file."""
     return keyed.key_count_and_total(
         _parsed_amounts(spark, base, keep=("path",)), key=["path", "key"], count_name="lines"
     )
@@ -265,6 +284,7 @@ def daily_key_totals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def distinct_keys(spark: SparkSession, base: str) -> DataFrame:
+    """The distinct keys of the amount lines (malformed lines fail)."""
     return _parsed_amounts(spark, base).select("key").distinct()
 
 
@@ -297,6 +317,7 @@ def partitioned_key_totals_flat(spark: SparkSession, base: str) -> DataFrame:
 
 
 def route_by_table(spark: SparkSession, base: str) -> DataFrame:
+    """Key totals routed by the ``key_routes`` table, written one folder per bucket."""
     out = fresh_folder(spark, "route-by-table")
     jobs.key_totals_by_route_table(_amount_lines(spark, base), read_table(spark, base, "key_routes"), out)
     return read_bucket_folders(spark, out)
@@ -324,10 +345,12 @@ def bucket_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validate_amount_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every delivered line that does not parse, with its reason."""
     return deliveries.quarantined(deliveries.classify_deliveries(_inbox(spark, base)))
 
 
 def malformed_lines_by_file(spark: SparkSession, base: str) -> DataFrame:
+    """Bad lines per delivery, path and reason: ``(delivery_id, path, reason, bad_lines)``."""
     return deliveries.malformed_by_file(deliveries.classify_deliveries(_inbox(spark, base)))
 
 
@@ -371,6 +394,7 @@ def merge_deliveries(inbox: DataFrame, file_totals: str, quarantine: str) -> str
 
 
 def redelivered_files(spark: SparkSession, base: str) -> DataFrame:
+    """Paths delivered more than once, with arrival range and latest delivery id."""
     return deliveries.redelivered_files(_inbox(spark, base))
 
 
@@ -390,22 +414,27 @@ def merge_key_totals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def file_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """Data files of the listing with size and replication: ``(path, length, replication)``."""
     return listing.file_inventory(_listing(spark, base))
 
 
 def directory_usage(spark: SparkSession, base: str) -> DataFrame:
+    """Files, bytes, replicated bytes and small files directly in each directory."""
     return listing.directory_usage(_listing(spark, base))
 
 
 def replication_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Files, bytes and replicated bytes per replication factor."""
     return listing.replication_summary(_listing(spark, base))
 
 
 def owner_usage(spark: SparkSession, base: str) -> DataFrame:
+    """Files, directories, bytes and replicated bytes per owner."""
     return listing.owner_usage(_listing(spark, base))
 
 
 def largest_files(spark: SparkSession, base: str) -> DataFrame:
+    """The 100 largest data files, ties by path bytes: ``(rank, path, length)``."""
     return listing.largest_files(_listing(spark, base), TOP_K)
 
 

@@ -213,7 +213,8 @@ SELECT key, count(*) AS lines, CAST(sum(value) AS BIGINT) AS total FROM kept_cla
 STREAMING_INBOX_KEY_TOTALS_SQL = UPSERT_DELIVERY_KEY_TOTALS_SQL
 
 REDELIVERED_FILES_SQL = """
-SELECT path, count(DISTINCT delivery_id) AS deliveries, min(arrived) AS first_arrived, max(arrived) AS last_arrived,
+SELECT path, count(DISTINCT delivery_id) AS deliveries,
+       timezone('UTC', min(arrived)) AS first_arrived, timezone('UTC', max(arrived)) AS last_arrived,
        arg_max(delivery_id, (arrived, delivery_id)) AS latest_delivery_id
 FROM amount_inbox GROUP BY path HAVING count(DISTINCT delivery_id) >= 2"""
 
@@ -225,7 +226,7 @@ SELECT key, CAST(sum(value) AS BIGINT) AS total FROM (
 
 
 LATE_AMOUNT_FILES_SQL = r"""
-SELECT path, folder_date, file_time, CAST(date_diff('day', folder_date, CAST(timezone('UTC', file_time) AS DATE)) AS INTEGER) AS days_late, lines
+SELECT path, folder_date, timezone('UTC', file_time) AS file_time, CAST(date_diff('day', folder_date, CAST(timezone('UTC', file_time) AS DATE)) AS INTEGER) AS days_late, lines
 FROM (
   SELECT path, TRY_CAST(nullif(regexp_extract(path, '/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '') AS DATE) AS folder_date,
          max(file_time) AS file_time, count(*) AS lines

@@ -47,6 +47,7 @@ def current_version(spark: SparkSession, table: str, before: int | None = None)
 
 
 def read_current(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    """The newest finished version as a DataFrame, or None for a new table."""
     folder = current_version(spark, table, before)
     return spark.read.parquet(folder) if folder else None
 

@@ -91,6 +91,7 @@ def start_key_totals(
 
 
 def read_key_totals(spark: SparkSession, table: str) -> DataFrame:
+    """Current ``(bucket, key, total)`` of a running key totals table."""
     log = read_log(spark, table, "bucket int, key string, total bigint")
     return latest_per_key(log, ["key"], ["bucket", "total"]).select("bucket", "key", "total")
 
@@ -147,6 +148,7 @@ def read_inbox_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_inbox_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every quarantined delivery line written so far."""
     return read_log(spark, f"{root}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")
 
 
@@ -174,6 +176,7 @@ def start_file_word_count(
 
 
 def read_file_word_count(spark: SparkSession, table: str) -> DataFrame:
+    """Current ``(word, cnt)``: the partial counts of all batches merged."""
     return counting.merge_counts(read_log(spark, table, "word string, cnt bigint"))
 
 
@@ -207,6 +210,7 @@ def start_hourly_key_totals(
 
 
 def read_hourly_key_totals(spark: SparkSession, table: str) -> DataFrame:
+    """Closed hours written so far: ``(window_start, window_end, key, lines, total)``."""
     schema = "window_start timestamp, window_end timestamp, key string, lines bigint, total bigint"
     return read_log(spark, table, schema).drop("batch_id")
 
@@ -240,18 +244,21 @@ def streaming_word_count(spark: SparkSession, base: str) -> DataFrame:
 
 
 def streaming_key_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Routed key totals over ``amount_lines`` read as a stream, to the end."""
     root = fresh_folder(spark, "streaming-key-totals")
     _run(start_key_totals(_stream_table(spark, base, "amount_lines"), f"{root}/table", f"{root}/checkpoint", available_now=True))
     return read_key_totals(spark, f"{root}/table")
 
 
 def streaming_inbox_key_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Latest-delivery key totals over ``amount_inbox`` read as a stream."""
     root = fresh_folder(spark, "streaming-inbox")
     _run(start_inbox_totals(_stream_table(spark, base, "amount_inbox"), f"{root}/tables", f"{root}/checkpoint", available_now=True))
     return read_inbox_totals(spark, f"{root}/tables")
 
 
 def streaming_file_word_count(spark: SparkSession, base: str) -> DataFrame:
+    """Word counts over ``raw_files`` read as a stream of arriving files."""
     root = fresh_folder(spark, "streaming-files")
     files = _stream_table(spark, base, "raw_files")
     _run(start_file_word_count(files, f"{root}/table", f"{root}/checkpoint", available_now=True))
@@ -259,6 +266,7 @@ def streaming_file_word_count(spark: SparkSession, base: str) -> DataFrame:
 
 
 def windowed_key_totals_watermark(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly key totals over ``amount_lines`` read as a stream, by file time."""
     root = fresh_folder(spark, "hourly-key-totals")
     _run(start_hourly_key_totals(_stream_table(spark, base, "amount_lines"), f"{root}/table", f"{root}/checkpoint", available_now=True))
     return read_hourly_key_totals(spark, f"{root}/table")
