@@ -277,7 +277,13 @@ def daily_key_totals(spark: SparkSession, base: str) -> DataFrame:
     # Range partitioning on (day, key) gives each task a contiguous slice of
     # days, so every day folder gets a few files instead of one per task,
     # and a busy day still spreads over several tasks.
-    totals.repartitionByRange("day", "key").write.mode(OVERWRITE).partitionBy("day").parquet(out)
+    (
+        totals.repartitionByRange("day", "key")
+        .write.mode(OVERWRITE)
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("day")
+        .parquet(out)
+    )
     return spark.read.parquet(out).select(
         F.col("day").cast("date").alias("day"), "key", "lines", "total"
     )

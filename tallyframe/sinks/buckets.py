@@ -41,7 +41,11 @@ def write_bucket_folders(
     bucket: str = "bucket",
     mode: str = OVERWRITE,
 ) -> None:
-    """Write ``key TAB value`` lines into one folder per bucket, key-sorted."""
+    """Write ``key TAB value`` lines into one folder per bucket, key-sorted.
+
+    Overwrite replaces the whole output, whatever the session's partition
+    overwrite mode, so no bucket of an earlier run survives.
+    """
     mode = _check_mode(mode)
     if mode == OVERWRITE:
         refuse_own_input(df, path)
@@ -51,6 +55,7 @@ def write_bucket_folders(
         .sortWithinPartitions("bucket", "key")
         .select("bucket", "line")
         .write.mode(mode)
+        .option("partitionOverwriteMode", "static")
         .partitionBy("bucket")
         .text(path)
     )
