@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports in :mod:`tallyframe.plans.queries`.
+"""DuckDB SQL statements for the reports in :mod:`tallyframe.plans.queries`.
 
 Each constant states, over the same tables registered as views under their
 own names, what one report returns. The statements are written directly
@@ -238,7 +238,7 @@ SELECT path, count(*) AS rows, count(DISTINCT "offset") AS distinct_rows, count(
 FROM text_lines GROUP BY path HAVING count(*) > count(DISTINCT "offset")"""
 
 
-REFERENCE_SQL = {
+REPORT_SQL = {
     "scan_whole_files": SCAN_WHOLE_FILES_SQL,
     "file_checksums": FILE_CHECKSUMS_SQL,
     "duplicate_file_groups": DUPLICATE_FILE_GROUPS_SQL,

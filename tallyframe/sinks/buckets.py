@@ -8,7 +8,7 @@ Two layouts:
   over several tasks and files, and its part files in name order hold
   ascending key ranges. Readers can prune buckets by folder.
 * flat: bucket ``n`` goes to the ``n``-th part file of exactly ``buckets``
-  files, like a job with one reducer per bucket. Each bucket is then written
+  files, like a job with one writer task per bucket. Each bucket is then written
   by a single task, which is the point of that layout.
 """
 

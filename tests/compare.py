@@ -1,4 +1,4 @@
-"""Multiset comparison of Spark results with DuckDB reference results."""
+"""Multiset comparison of Spark results with DuckDB results."""
 
 from __future__ import annotations
 

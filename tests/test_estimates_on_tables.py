@@ -6,7 +6,7 @@ import pytest
 
 from compare import duck_connection
 from tallyframe.plans import queries as Q
-from tallyframe.plans.reference_sql import _words
+from tallyframe.plans.report_sql import _words
 
 EXACT_DISTINCT = f"""
 SELECT path, count(DISTINCT word) AS n FROM (SELECT path, unnest({_words('line')}) AS word FROM text_lines) GROUP BY ROLLUP (path)"""

@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns the same rows as DuckDB."""
+"""Every report with DuckDB SQL returns the same rows as DuckDB."""
 
 from __future__ import annotations
 
@@ -6,11 +6,11 @@ import pytest
 
 from compare import diff, duck_connection, rows_of_duck, rows_of_spark
 from tallyframe.plans import queries as Q
-from tallyframe.plans.reference_sql import REFERENCE_SQL
+from tallyframe.plans.report_sql import REPORT_SQL
 from tallyframe.streaming import jobs as S
 
 STREAMING = {"streaming_word_count", "streaming_key_totals", "streaming_inbox_key_totals"}
-REPORTS = sorted(REFERENCE_SQL)
+REPORTS = sorted(REPORT_SQL)
 
 
 def report(name):
@@ -24,10 +24,10 @@ def tables(request, data_dir):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_reference_sql(spark, tables, name):
+def test_report_matches_report_sql(spark, tables, name):
     base, con = tables
     got = rows_of_spark(report(name)(spark, base))
-    want = rows_of_duck(con, REFERENCE_SQL[name])
+    want = rows_of_duck(con, REPORT_SQL[name])
     assert got == want, diff(got, want)
 
 
