@@ -116,30 +116,44 @@ def approx_distinct_words(
 # 3.5 / capacity of the total count.
 FREQUENT_ITEMS_CAPACITY = 32768
 
+# Sketches of the map tasks are merged in this many groups first, so the
+# last merge combines at most this many sketches however many tasks ran.
+SKETCH_MERGE_GROUPS = 256
+
 
 def heavy_hitters(
     items: DataFrame,
     item: str = "word",
     support: float = 1 / 1000,
     capacity: int = FREQUENT_ITEMS_CAPACITY,
+    merge_groups: int = SKETCH_MERGE_GROUPS,
 ) -> DataFrame:
     """Items whose share of all rows is at least ``support``, with estimates.
 
-    A mergeable frequent-items sketch (``approx_top_k``) is built per task
-    and merged, so memory stays bounded by ``capacity`` whatever the data
-    size. With error ``e = 3.5 / capacity`` of the total count N, every item
-    with count at least ``support * N`` is returned (its estimate is at least
+    Every map task builds a mergeable frequent-items sketch of its rows
+    (memory bounded by ``capacity`` whatever the data size); the sketches
+    are merged in ``merge_groups`` parallel groups and then once more, a
+    two-level tree instead of one task merging a sketch per map task.
+
+    With error ``e = 3.5 / capacity`` of the total count N, every item with
+    count at least ``support * N`` is returned (its estimate is at least
     ``(support - e) * N``), no returned item has a count below
     ``(support - 2e) * N``, and each estimate is within ``e * N``.
     """
     error = 3.5 / capacity
     k = int(2 / support)
-    stats = items.agg(
+    tagged = items.select(
+        F.col(item).alias("__item"), F.pmod(F.spark_partition_id(), F.lit(merge_groups)).alias("__group")
+    )
+    partial = tagged.groupBy("__group").agg(
         F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k({item}, {k}, {capacity})").alias("top"),
+        F.expr(f"approx_top_k_accumulate(__item, {capacity})").alias("sketch"),
+    )
+    merged = partial.agg(
+        F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {capacity})").alias("sketch")
     )
     return (
-        stats.select("n", F.explode("top").alias("t"))
+        merged.select("n", F.explode(F.expr(f"approx_top_k_estimate(sketch, {k})")).alias("t"))
         .where(F.col("t.count") >= F.col("n") * F.lit(support - error))
         .select(F.col("t.item").alias(item), F.col("t.count").cast("bigint").alias("cnt"))
     )
