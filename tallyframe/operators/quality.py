@@ -36,6 +36,26 @@ def late_files(lines: DataFrame, file_time: str = "file_time") -> DataFrame:
     return dated.where(F.col("days_late") > 0)
 
 
+def late_deliveries(inbox: DataFrame) -> DataFrame:
+    """Deliveries that landed on a later UTC day than their folder's date.
+
+    One row per late delivery: ``delivery_id``, ``path``, ``folder_date``,
+    ``arrived`` (the latest arrival of its rows), ``days_late`` and the
+    number of ``lines`` delivered.
+    """
+    per_delivery = inbox.groupBy("delivery_id", "path").agg(
+        F.max("arrived").alias("arrived"), F.count(F.lit(1)).alias("lines")
+    )
+    return per_delivery.select(
+        "delivery_id",
+        "path",
+        folder_date("path").alias("folder_date"),
+        "arrived",
+        F.datediff(utc_day("arrived"), folder_date("path")).alias("days_late"),
+        "lines",
+    ).where(F.col("days_late") > 0)
+
+
 def repeated_rows_by_file(lines: DataFrame, key: str = "offset") -> DataFrame:
     """Files whose rows occur more than once (a file listed by two inputs).
 

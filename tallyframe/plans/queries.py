@@ -452,6 +452,11 @@ def late_amount_files(spark: SparkSession, base: str) -> DataFrame:
     return quality.late_files(_amount_lines(spark, base))
 
 
+def late_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    """Inbox deliveries that landed days after their folder's business date."""
+    return quality.late_deliveries(_inbox(spark, base))
+
+
 def repeated_text_rows(spark: SparkSession, base: str) -> DataFrame:
     """Text files whose lines were read more than once."""
     return quality.repeated_rows_by_file(_text_lines(spark, base))

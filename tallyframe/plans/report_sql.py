@@ -233,6 +233,15 @@ FROM (
   FROM amount_lines GROUP BY path
 ) WHERE date_diff('day', folder_date, CAST(timezone('UTC', file_time) AS DATE)) > 0"""
 
+LATE_DELIVERIES_SQL = r"""
+SELECT delivery_id, path, folder_date, timezone('UTC', arrived) AS arrived,
+       CAST(date_diff('day', folder_date, CAST(timezone('UTC', arrived) AS DATE)) AS INTEGER) AS days_late, lines
+FROM (
+  SELECT delivery_id, path, TRY_CAST(nullif(regexp_extract(path, '/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '') AS DATE) AS folder_date,
+         max(arrived) AS arrived, count(*) AS lines
+  FROM amount_inbox GROUP BY delivery_id, path
+) WHERE date_diff('day', folder_date, CAST(timezone('UTC', arrived) AS DATE)) > 0"""
+
 REPEATED_TEXT_ROWS_SQL = """
 SELECT path, count(*) AS rows, count(DISTINCT "offset") AS distinct_rows, count(*) - count(DISTINCT "offset") AS repeated_rows
 FROM text_lines GROUP BY path HAVING count(*) > count(DISTINCT "offset")"""
@@ -286,4 +295,5 @@ REPORT_SQL = {
     "merge_key_totals": MERGE_KEY_TOTALS_SQL,
     "late_amount_files": LATE_AMOUNT_FILES_SQL,
     "repeated_text_rows": REPEATED_TEXT_ROWS_SQL,
+    "late_deliveries": LATE_DELIVERIES_SQL,
 }
