@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tallyframe.operators import counting, deliveries, files, keyed, listing, quality, routing, tokens
+from tallyframe.operators import counting, deliveries, files, keyed, listing, quality, ranking, routing, tokens
 from tallyframe.plans import jobs
 from tallyframe.session import fresh_folder
 from tallyframe.sinks.buckets import read_bucket_files, read_bucket_folders
@@ -301,11 +301,23 @@ def route_by_key(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sort_within_partitions(spark: SparkSession, base: str) -> DataFrame:
-    """Routed keys ordered by key bytes within each bucket partition, with
-    ``pos`` their 0-based rank inside the bucket."""
+    """Routed keys ranked by key bytes within their bucket: ``(bucket, key, pos)``.
+
+    The ranking runs over many tasks (the default bucket holds most keys);
+    each bucket is written to its own folder in ``pos`` order and the rows
+    are read back.
+    """
     routed = routing.route_by_key(distinct_keys(spark, base))
-    placed = routing.place_by_bucket(routed, routing.FIXED_BUCKETS).sortWithinPartitions("key")
-    return placed.select("bucket", "key", routing.rank_within_partition().alias("pos"))
+    ranked = ranking.rank_within_groups(routed, "bucket", "key")
+    out = fresh_folder(spark, "sorted-buckets")
+    (
+        ranked.sortWithinPartitions("bucket", "pos")
+        .write.mode(OVERWRITE)
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("bucket")
+        .parquet(out)
+    )
+    return spark.read.parquet(out).select(F.col("bucket").cast("int").alias("bucket"), "key", "pos")
 
 
 def partitioned_key_totals(spark: SparkSession, base: str) -> DataFrame:

@@ -90,3 +90,16 @@ def test_route_table_default_is_one_past_the_largest_bucket(spark):
     assert got == {"a": 0, "b": 4, "c": 5, "A": 5}
     with pytest.raises(ValueError):
         route_by_table(totals, spark.createDataFrame([("a", 0), ("a", 1)], "key string, bucket int"))
+
+
+def test_ranks_within_groups_over_many_partitions(spark):
+    from tallyframe.operators.ranking import rank_within_groups
+
+    keys = [f"k{i:04d}" for i in range(500)] + ["", "é", "B", "b", "10", "9"]
+    rows = [(0 if i % 50 == 0 else 3, k) for i, k in enumerate(keys)]
+    df = spark.createDataFrame(rows, "bucket int, key string").repartition(7)
+    got = rank_within_groups(df, "bucket", "key").collect()
+    for bucket in (0, 3):
+        mine = sorted((r.key.encode(), r.pos) for r in got if r.bucket == bucket)
+        assert [p for _, p in mine] == list(range(len(mine)))
+    assert len(got) == len(rows)
