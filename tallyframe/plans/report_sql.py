@@ -27,7 +27,7 @@ def _raw_tokens(line: str) -> str:
     )
 
 
-def _words(line: str) -> str:
+def word_list_sql(line: str) -> str:
     """List of the non-blank words of ``line``."""
     return f"list_filter(regexp_extract_all({line}, '{_NON_WS_RUN}'), lambda w: regexp_matches(w, '{_WORD_CHAR}'))"
 
@@ -71,7 +71,7 @@ SELECT path, "offset", unnest(range(len(t)))::INTEGER AS pos, unnest(t) AS word
 FROM (SELECT path, "offset", {_raw_tokens('line')} AS t FROM text_lines)"""
 
 _WORD_COUNT = f"""
-SELECT word, count(*) AS cnt FROM (SELECT unnest({_words('line')}) AS word FROM text_lines) GROUP BY word"""
+SELECT word, count(*) AS cnt FROM (SELECT unnest({word_list_sql('line')}) AS word FROM text_lines) GROUP BY word"""
 
 _RAW_COUNT = f"""
 SELECT word, count(*) AS cnt FROM (SELECT unnest({_raw_tokens('line')}) AS word FROM text_lines) GROUP BY word"""
@@ -127,10 +127,10 @@ WORD_COUNT_COMBINER_SQL = _RAW_COUNT
 STREAMING_WORD_COUNT_SQL = _WORD_COUNT
 
 DOCUMENTS_WORD_COUNT_SQL = f"""
-SELECT word, count(*) AS cnt FROM (SELECT unnest({_words('text')}) AS word FROM documents) GROUP BY word"""
+SELECT word, count(*) AS cnt FROM (SELECT unnest({word_list_sql('text')}) AS word FROM documents) GROUP BY word"""
 
 WORD_COUNT_BY_FILE_SQL = f"""
-SELECT path, word, count(*) AS cnt FROM (SELECT path, unnest({_words('line')}) AS word FROM text_lines)
+SELECT path, word, count(*) AS cnt FROM (SELECT path, unnest({word_list_sql('line')}) AS word FROM text_lines)
 GROUP BY path, word"""
 
 TOP_WORDS_SQL = f"""

@@ -6,12 +6,12 @@ import pytest
 
 from compare import duck_connection
 from tallyframe.plans import queries as Q
-from tallyframe.plans.report_sql import _words
+from tallyframe.plans.report_sql import word_list_sql
 
 EXACT_DISTINCT = f"""
-SELECT path, count(DISTINCT word) AS n FROM (SELECT path, unnest({_words('line')}) AS word FROM text_lines) GROUP BY ROLLUP (path)"""
+SELECT path, count(DISTINCT word) AS n FROM (SELECT path, unnest({word_list_sql('line')}) AS word FROM text_lines) GROUP BY ROLLUP (path)"""
 
-EXACT_COUNTS = f"SELECT word, count(*) AS n FROM (SELECT unnest({_words('line')}) AS word FROM text_lines) GROUP BY word"
+EXACT_COUNTS = f"SELECT word, count(*) AS n FROM (SELECT unnest({word_list_sql('line')}) AS word FROM text_lines) GROUP BY word"
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
