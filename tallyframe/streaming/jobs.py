@@ -33,7 +33,7 @@ from tallyframe.operators import counting, deliveries, keyed, routing
 from tallyframe.session import fresh_folder, table_path
 from tallyframe.sources.files import file_lines
 from tallyframe.sinks.versions import read_current, write_version
-from tallyframe.streaming.tables import latest_per_key, read_log, write_batch
+from tallyframe.streaming.tables import compact_log, latest_per_key, read_log, write_batch
 
 
 def _start(df: DataFrame, checkpoint: str, handler, mode: str, available_now: bool, interval: str | None) -> StreamingQuery:
@@ -61,9 +61,17 @@ def start_word_count(
     return _start(counts, checkpoint, lambda df, bid: write_batch(df, bid, table), "update", available_now, interval)
 
 
+WORD_COUNT_SCHEMA = "word string, cnt bigint"
+
+
 def read_word_count(spark: SparkSession, table: str) -> DataFrame:
     """Current ``(word, cnt)`` of a running word count table."""
-    return latest_per_key(read_log(spark, table, "word string, cnt bigint"), ["word"], ["cnt"])
+    return latest_per_key(read_log(spark, table, WORD_COUNT_SCHEMA), ["word"], ["cnt"])
+
+
+def compact_word_count(spark: SparkSession, table: str) -> str | None:
+    """Snapshot a running word count table so reads skip its old batches."""
+    return compact_log(spark, table, WORD_COUNT_SCHEMA, lambda log: latest_per_key(log, ["word"], ["cnt"]))
 
 
 # -------------------------------------------------------------- key totals
@@ -177,7 +185,12 @@ def start_file_word_count(
 
 def read_file_word_count(spark: SparkSession, table: str) -> DataFrame:
     """Current ``(word, cnt)``: the partial counts of all batches merged."""
-    return counting.merge_counts(read_log(spark, table, "word string, cnt bigint"))
+    return counting.merge_counts(read_log(spark, table, WORD_COUNT_SCHEMA))
+
+
+def compact_file_word_count(spark: SparkSession, table: str) -> str | None:
+    """Snapshot the merged partial counts so reads skip old batches."""
+    return compact_log(spark, table, WORD_COUNT_SCHEMA, counting.merge_counts)
 
 
 # ------------------------------------------------------------ hourly totals

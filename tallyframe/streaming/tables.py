@@ -13,6 +13,11 @@ Readers resolve the batches:
 * an update log (rows of keys whose value changed in a batch) is read as
   the value from the latest batch per key;
 * a delta log (partial counts per batch) is read as the sum per key.
+
+A long-running stream adds a folder per batch, so reading gets slower over
+time. :func:`compact_log` writes the resolved table up to the newest
+committed batch as a snapshot (``<table>/_snapshot/upto=N-<id>``); readers
+then combine the newest finished snapshot with the batches after it.
 """
 
 from __future__ import annotations
@@ -69,14 +74,55 @@ def committed_batches(spark: SparkSession, table: str) -> dict[int, str]:
     return chosen
 
 
+def _latest_snapshot(spark: SparkSession, table: str) -> tuple[int, str] | None:
+    snapshots = _finished_children(spark, f"{table}/_snapshot", "upto=")
+    if not snapshots:
+        return None
+    upto = max(int(name[5:].split("-", 1)[0]) for name, _ in snapshots)
+    folder = min(path for name, path in snapshots if int(name[5:].split("-", 1)[0]) == upto)
+    return upto, folder
+
+
 def read_log(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All committed batches of a batch-keyed table, with ``batch_id``."""
-    folders = list(committed_batches(spark, table).values())
-    if not folders:
+    """The committed batches of a batch-keyed table, with ``batch_id``.
+
+    When a snapshot exists, its rows stand for every batch up to its
+    number (and carry that number); only later batches are read besides.
+    """
+    snapshot = _latest_snapshot(spark, table)
+    upto = snapshot[0] if snapshot else -1
+    folders = [f for b, f in sorted(committed_batches(spark, table).items()) if b > upto]
+    parts = []
+    if snapshot:
+        parts.append(spark.read.schema(schema).parquet(snapshot[1]).withColumn(BATCH_COLUMN, F.lit(upto).cast("bigint")))
+    if folders:
+        rows = spark.read.schema(schema).parquet(*folders)
+        batch = F.regexp_extract(F.col("_metadata.file_path"), f"{BATCH_COLUMN}=([0-9]+)/", 1).cast("bigint")
+        parts.append(rows.withColumn(BATCH_COLUMN, batch))
+    if not parts:
         return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} bigint")
-    rows = spark.read.schema(schema).parquet(*folders)
-    batch = F.regexp_extract(F.col("_metadata.file_path"), f"{BATCH_COLUMN}=([0-9]+)/", 1).cast("bigint")
-    return rows.withColumn(BATCH_COLUMN, batch)
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+def compact_log(spark: SparkSession, table: str, schema: str, resolve) -> str | None:
+    """Snapshot the resolved table up to the newest committed batch.
+
+    ``resolve`` turns the log (with ``batch_id``) into the current table
+    with the columns of ``schema``, e.g. the latest value or the sum per
+    key. Returns the snapshot folder, or None when there is nothing to
+    compact. Batch folders are kept; readers just stop reading them.
+    """
+    batches = committed_batches(spark, table)
+    if not batches:
+        return None
+    upto = max(batches)
+    current = resolve(read_log(spark, table, schema).where(F.col(BATCH_COLUMN) <= upto))
+    folder = f"{table}/_snapshot/upto={upto}-{uuid.uuid4().hex}"
+    current.select(*[c.strip().split(" ")[0] for c in schema.split(",")]).write.mode("errorifexists").parquet(folder)
+    return folder
 
 
 def latest_per_key(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

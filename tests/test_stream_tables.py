@@ -33,3 +33,27 @@ def test_versions_read_below_a_number(spark, scratch):
     assert read_current(spark, table, before=1).collect()[0].x == 1
     assert current_version(spark, table, before=0) is None
     assert write_version(spark.createDataFrame([(3,)], "x int"), table).split("/")[-1].startswith("v=000003-")
+
+
+def test_compaction_keeps_update_and_delta_logs_equal(spark, scratch):
+    from tallyframe.operators.counting import merge_counts
+    from tallyframe.streaming.tables import compact_log
+
+    schema = "word string, cnt bigint"
+    updates, deltas = f"{scratch}/updates", f"{scratch}/deltas"
+    batches = [[("a", 1), ("b", 2)], [("a", 4)], [("c", 1), ("b", 7)]]
+
+    def latest(log):
+        return latest_per_key(log, ["word"], ["cnt"])
+
+    for i, rows in enumerate(batches[:2]):
+        write_batch(spark.createDataFrame(rows, schema), i, updates)
+        write_batch(spark.createDataFrame(rows, schema), i, deltas)
+    assert compact_log(spark, updates, schema, latest) is not None
+    assert compact_log(spark, deltas, schema, merge_counts) is not None
+    write_batch(spark.createDataFrame(batches[2], schema), 2, updates)
+    write_batch(spark.createDataFrame(batches[2], schema), 2, deltas)
+    assert sorted(tuple(r) for r in latest(read_log(spark, updates, schema)).collect()) == [("a", 4), ("b", 7), ("c", 1)]
+    assert sorted(tuple(r) for r in merge_counts(read_log(spark, deltas, schema)).collect()) == [("a", 5), ("b", 9), ("c", 1)]
+    # Reads after compaction see the two snapshot rows and the new batch only.
+    assert read_log(spark, deltas, schema).count() == 4
