@@ -32,3 +32,23 @@ def test_counts_aggregate_before_the_shuffle_without_python(spark, data_dir):
 def test_only_gzip_files_pass_through_python(spark, data_dir):
     plan = plan_of(Q.scan_text_lines(spark, f"{data_dir}/sf0.001"))
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_spreading_only_touches_inputs_with_few_partitions(spark):
+    from tallyframe.sources.tables import spread_rows
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread_rows(narrow).rdd.getNumPartitions() == cores
+    wide = spark.range(0, 1000, 1, cores * 2)
+    assert spread_rows(wide) is wide
+
+
+def test_heavy_hitter_sketches_merge_in_two_levels(spark):
+    from tallyframe.operators.counting import heavy_hitters
+
+    items = spark.range(0, 20_000, 1, 16).selectExpr("cast(id % 50 as string) as word")
+    plan = plan_of(heavy_hitters(items, merge_groups=4))
+    assert "hashpartitioning(__group" in plan and "SinglePartition" in plan
+    got = {r.word: r.cnt for r in heavy_hitters(items, merge_groups=4).collect()}
+    assert got == {str(i): 400 for i in range(50)}
