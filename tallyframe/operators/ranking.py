@@ -10,6 +10,11 @@ at most ``partitions + groups`` small rows, a size bound that does not grow
 with the data, so that table is broadcast. A running sum over it gives
 each slice the number of rows of its group in earlier partitions, and a
 row's position is that offset plus its place in the slice.
+
+Partition ids and row numbers are physical, so the tagged rows are written
+once with a reliable ``checkpoint`` (to the session's checkpoint folder)
+and both the slice counts and the final join read those same rows: adaptive
+re-planning or a recomputed partition cannot renumber one side only.
 """
 
 from __future__ import annotations
@@ -17,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.session import shared_root
+
 _ROW_BITS = (1 << 33) - 1
 
 
@@ -28,11 +35,12 @@ def rank_within_groups(df: DataFrame, group: str, key: str, pos: str = "pos") ->
     ``(group, key)`` and sorted within partitions.
     """
     ordered = df.repartitionByRange(group, key).sortWithinPartitions(group, key)
+    shared_root(df.sparkSession)
     tagged = ordered.select(
         "*",
         F.spark_partition_id().alias("__part"),
         F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS)).alias("__row"),
-    )
+    ).checkpoint()
     slices = tagged.groupBy("__part", group).agg(
         F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__rows")
     )
