@@ -52,9 +52,23 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def qualified_path(spark: SparkSession, path: str) -> str:
-    """Fully qualified URI of a path on its Hadoop file system."""
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as a Hadoop ``Path``.
+
+    Used for metadata only (existence, listings, qualification); data is
+    always read and written through Spark.
+    """
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def child_path(spark: SparkSession, parent, name: str):
+    """A Hadoop ``Path`` for ``name`` inside the Hadoop ``Path`` ``parent``."""
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(parent, name)
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """Fully qualified URI of a path on its Hadoop file system."""
+    fs, hadoop_path = file_system(spark, path)
     return fs.makeQualified(hadoop_path).toString()

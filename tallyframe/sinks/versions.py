@@ -14,25 +14,20 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+from tallyframe.session import child_path, file_system
 
 
 def _versions(spark: SparkSession, table: str) -> list[tuple[int, str, bool]]:
     """``(number, folder, finished)`` of every version folder, in order."""
-    fs, root = _fs(spark, table)
+    fs, root = file_system(spark, table)
     if not fs.exists(root):
         return []
-    jvm = spark.sparkContext._jvm
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         number = name[2:].split("-", 1)[0]
         if status.isDirectory() and name.startswith("v=") and number.isdigit():
-            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            done = fs.exists(child_path(spark, status.getPath(), "_SUCCESS"))
             found.append((int(number), status.getPath().toString(), done))
     return sorted(found)
 

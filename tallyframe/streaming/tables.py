@@ -28,26 +28,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_COLUMN = "batch_id"
-
+from tallyframe.session import child_path, file_system
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+BATCH_COLUMN = "batch_id"
 
 
 def _finished_children(spark: SparkSession, folder: str, prefix: str) -> list[tuple[str, str]]:
     """``(name, full path)`` of child folders named ``prefix...`` that hold ``_SUCCESS``."""
-    fs, root = _fs(spark, folder)
+    fs, root = file_system(spark, folder)
     if not fs.exists(root):
         return []
-    jvm = spark.sparkContext._jvm
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if fs.exists(child_path(spark, status.getPath(), "_SUCCESS")):
                 found.append((name, status.getPath().toString()))
     return sorted(found)
 
@@ -61,7 +56,7 @@ def write_batch(df: DataFrame, batch_id: int, table: str) -> str:
 
 def committed_batches(spark: SparkSession, table: str) -> dict[int, str]:
     """Batch id -> the folder of its chosen finished attempt."""
-    fs, root = _fs(spark, table)
+    fs, root = file_system(spark, table)
     if not fs.exists(root):
         return {}
     chosen = {}
