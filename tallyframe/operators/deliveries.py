@@ -70,6 +70,24 @@ def latest_delivery_rows(inbox: DataFrame) -> DataFrame:
     )
 
 
+def latest_file_totals(inbox: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-file key totals and quarantined lines of each path's latest delivery.
+
+    Rows are first deduplicated on ``(delivery_id, offset)`` (a shuffle on a
+    key with no hot value), then totalled per ``(path, delivery, key)`` with
+    a map-side combine, and only then filtered to the latest delivery of
+    every path. The join that picks the latest delivery therefore sees
+    per-file totals, not lines, so a path or delivery holding a large share
+    of all lines does not land in one join task.
+    """
+    latest = latest_versions(inbox)
+    classified = classify_deliveries(inbox.dropDuplicates(["delivery_id", "offset"]))
+    totals = file_key_totals(classified.where(F.col("reason").isNull()))
+    kept_totals = totals.join(latest, ["path", "delivery_id"], "left_semi")
+    kept_bad = quarantined(classified).join(latest, ["path", "delivery_id"], "left_semi")
+    return kept_totals, kept_bad
+
+
 def file_key_totals(classified_valid: DataFrame) -> DataFrame:
     """Per-file key totals ``(path, delivery_id, arrived, key, lines, total)``."""
     return key_count_and_total(

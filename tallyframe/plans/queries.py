@@ -402,10 +402,8 @@ def merge_deliveries(inbox: DataFrame, file_totals: str, quarantine: str) -> str
     at ``file_totals`` and append its malformed lines to ``quarantine``.
     Returns the folder of the new table version."""
     spark = inbox.sparkSession
-    rows = deliveries.latest_delivery_rows(inbox)
-    classified = deliveries.classify_deliveries(rows)
-    deliveries.quarantined(classified).write.mode(APPEND).parquet(quarantine)
-    updates = deliveries.file_key_totals(classified.where(F.col("reason").isNull()))
+    updates, bad = deliveries.latest_file_totals(inbox)
+    bad.write.mode(APPEND).parquet(quarantine)
     stored = read_current(spark, file_totals)
     merged = updates if stored is None else deliveries.upsert_file_totals(stored, updates)
     return write_version(merged, file_totals)
@@ -420,8 +418,8 @@ def merge_key_totals(spark: SparkSession, base: str) -> DataFrame:
     """Totals of the loaded amount files plus those of the latest inbox
     deliveries; the merged table replaces the previous one."""
     loaded = keyed.sum_by_key(_parsed_amounts(spark, base))
-    rows = deliveries.classify_deliveries(deliveries.latest_delivery_rows(_inbox(spark, base)))
-    delivered = keyed.sum_by_key(rows.where(F.col("reason").isNull()))
+    latest, _ = deliveries.latest_file_totals(_inbox(spark, base))
+    delivered = deliveries.totals_from_file_totals(latest).select("key", "total")
     merged = counting.merge_counts(loaded, delivered, word="key", cnt="total")
     out = fresh_folder(spark, "merged-key-totals")
     merged.write.mode(OVERWRITE).parquet(out)
