@@ -44,19 +44,42 @@ def malformed_by_file(classified: DataFrame) -> DataFrame:
     )
 
 
+def deliveries_of(inbox: DataFrame) -> DataFrame:
+    """Distinct ``(path, delivery_id, arrived)``: one row per delivery.
+
+    Grouping on those columns alone is a hash aggregation with a map-side
+    combine, so the lines of a delivery shrink to one row per task before
+    any shuffle.
+    """
+    return inbox.select("path", "delivery_id", "arrived").distinct()
+
+
 def latest_versions(inbox: DataFrame) -> DataFrame:
     """``(path, delivery_id)`` of the latest delivery of every path.
 
-    A grouped max over a struct: each task reduces its rows to one per path
-    before the shuffle, so a path with many lines costs one row per task.
+    The pick (``max_by`` over ``(arrived, delivery_id)``) runs on the
+    distinct deliveries, a table with one row per delivery rather than per
+    line; a plain ``max`` would let the optimizer drop that pre-reduction,
+    since ``max`` ignores duplicates, and sort the lines instead.
     """
     return (
-        inbox.groupBy("path")
-        .agg(F.max(delivery_version()).alias("v"))
-        .select("path", F.col("v.delivery_id").alias("delivery_id"))
+        deliveries_of(inbox)
+        .groupBy("path")
+        .agg(F.max_by("delivery_id", delivery_version()).alias("delivery_id"))
     )
 
 
+def unique_rows(inbox: DataFrame) -> DataFrame:
+    """Inbox rows with repeated ``(delivery_id, offset)`` rows counted once.
+
+    Rows with equal ``(delivery_id, offset)`` are identical copies, so a
+    distinct over the row's columns removes exactly those repeats; it is a
+    hash aggregation on the columns (no sort), shuffled on a key with no hot
+    value.
+    """
+    return inbox.select("delivery_id", "arrived", "path", "offset", "line").distinct()
+
+
 def latest_delivery_rows(inbox: DataFrame) -> DataFrame:
     """Rows of each path's latest delivery, repeated rows counted once.
 
@@ -65,9 +88,7 @@ def latest_delivery_rows(inbox: DataFrame) -> DataFrame:
     skewed delivery otherwise.
     """
     latest = latest_versions(inbox)
-    return inbox.join(latest, ["path", "delivery_id"], "left_semi").dropDuplicates(
-        ["delivery_id", "offset"]
-    )
+    return unique_rows(inbox.join(latest, ["path", "delivery_id"], "left_semi"))
 
 
 def latest_file_totals(inbox: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -81,7 +102,7 @@ def latest_file_totals(inbox: DataFrame) -> tuple[DataFrame, DataFrame]:
     of all lines does not land in one join task.
     """
     latest = latest_versions(inbox)
-    classified = classify_deliveries(inbox.dropDuplicates(["delivery_id", "offset"]))
+    classified = classify_deliveries(unique_rows(inbox))
     totals = file_key_totals(classified.where(F.col("reason").isNull()))
     kept_totals = totals.join(latest, ["path", "delivery_id"], "left_semi")
     kept_bad = quarantined(classified).join(latest, ["path", "delivery_id"], "left_semi")
@@ -135,19 +156,14 @@ def redelivered_files(inbox: DataFrame) -> DataFrame:
     """Paths with at least two distinct deliveries, with arrival range and
     the latest delivery id."""
     return (
-        inbox.groupBy("path")
+        deliveries_of(inbox)
+        .groupBy("path")
         .agg(
             F.count_distinct("delivery_id").alias("deliveries"),
             F.min("arrived").alias("first_arrived"),
             F.max("arrived").alias("last_arrived"),
-            F.max(delivery_version()).alias("v"),
+            F.max_by("delivery_id", delivery_version()).alias("latest_delivery_id"),
         )
         .where(F.col("deliveries") >= 2)
-        .select(
-            "path",
-            "deliveries",
-            "first_arrived",
-            "last_arrived",
-            F.col("v.delivery_id").alias("latest_delivery_id"),
-        )
+        .select("path", "deliveries", "first_arrived", "last_arrived", "latest_delivery_id")
     )

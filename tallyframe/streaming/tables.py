@@ -121,6 +121,12 @@ def compact_log(spark: SparkSession, table: str, schema: str, resolve) -> str |
 
 
 def latest_per_key(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The values written by the latest batch for every key of an update log."""
-    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COLUMN)).alias("__v")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
+    """The values written by the latest batch for every key of an update log.
+
+    A key appears at most once per batch, so taking each value column from
+    the row with the greatest batch id keeps the columns of one row
+    together; one ``max_by`` per column keeps fixed-width buffers and a
+    hash aggregation with a map-side combine.
+    """
+    latest = [F.max_by(F.col(v), F.col(BATCH_COLUMN)).alias(v) for v in values]
+    return log.groupBy(*keys).agg(*latest)
