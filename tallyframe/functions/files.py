@@ -70,6 +70,18 @@ def utf8_text(content: ColumnOrName) -> Column:
     return F.regexp_replace(text, LEADING_BOM, "")
 
 
+def line_count(text: ColumnOrName) -> Column:
+    """Number of lines of a decoded text, counted without splitting it.
+
+    Every terminator ends a line; a final unterminated line counts too, and
+    an empty text has none.
+    """
+    t = as_column(text)
+    terminators = F.regexp_count(t, F.lit(LINE_END))
+    unterminated = F.when((t != "") & ~t.rlike("(?:" + LINE_END + ")\\z"), 1).otherwise(0)
+    return (terminators + unterminated).cast("bigint")
+
+
 def text_lines_of(text: ColumnOrName) -> Column:
     """Array of the lines of a decoded text, without terminators.
 

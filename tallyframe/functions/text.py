@@ -79,6 +79,16 @@ def is_blank(token: ColumnOrName) -> Column:
     return ~is_word(token)
 
 
+# A word as one regular expression: a run of non-white-space characters
+# holding at least one character above U+0020 (white space is below it).
+WORD_RUN = "[^ \\t\\n\\x0B\\f\\r]*[^\\x00-\\x20][^ \\t\\n\\x0B\\f\\r]*"
+
+
+def word_count_of(text: ColumnOrName) -> Column:
+    """Number of words in a text, counted without building a token array."""
+    return F.regexp_count(as_column(text), F.lit(WORD_RUN)).cast("bigint")
+
+
 def words_of(line: ColumnOrName) -> Column:
     """Array of the words of a line (non-blank tokens, untrimmed)."""
     return F.filter(word_candidates(line), is_word)

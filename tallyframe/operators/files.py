@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import is_word, word_candidates
-from tallyframe.functions.files import text_lines_of
+from tallyframe.functions.files import line_count
+from tallyframe.functions.text import word_count_of
 from tallyframe.sources.files import data_files, decoded_files
 
 
@@ -39,13 +39,9 @@ def duplicate_file_groups(files: DataFrame) -> DataFrame:
 def line_count_by_file(files: DataFrame) -> DataFrame:
     """``(path, lines, words)`` for every readable text file.
 
-    Words are counted per file with array functions on the decoded text,
-    without exploding it into one row per word.
+    Lines and words are counted with regular expressions over the decoded
+    text, so a large file is never turned into arrays of lines or tokens.
     """
-    decoded = decoded_files(files)
-    lines = text_lines_of("text")
-    return decoded.select(
-        "path",
-        F.size(lines).cast("bigint").alias("lines"),
-        F.size(F.filter(word_candidates("text"), is_word)).cast("bigint").alias("words"),
+    return decoded_files(files).select(
+        "path", line_count("text").alias("lines"), word_count_of("text").alias("words")
     )

@@ -82,3 +82,24 @@ def test_inventory_of_a_folder(spark, tmp_path):
     assert flat == {"a": 5}
     deep = {os.path.basename(r.path): r.length for r in file_inventory_of(spark, str(tmp_path), recursive=True).collect()}
     assert deep == {"a": 5, "b": 2}
+
+
+def test_counting_without_arrays_agrees_with_splitting(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from tallyframe.functions.files import line_count, text_lines_of
+    from tallyframe.functions.text import is_word, word_candidates, word_count_of
+    from tallyframe.sources.files import decoded_files
+
+    for scale in ("sf0.01", "odd"):
+        decoded = decoded_files(spark.read.parquet(f"{data_dir}/{scale}/raw_files.parquet"))
+        extra = spark.createDataFrame(
+            [("/x/a", t) for t in ["", "\n", "a", "a\r\n", "a\r\rb", " \x01 a\x01 \t\x0b", "\x01\x02"]], "path string, text string"
+        )
+        both = decoded.unionByName(extra).select(
+            line_count("text").alias("a"),
+            F.size(text_lines_of("text")).alias("b"),
+            word_count_of("text").alias("c"),
+            F.size(F.filter(word_candidates("text"), is_word)).alias("d"),
+        )
+        assert both.where("a != b or c != d").count() == 0
