@@ -97,17 +97,20 @@ def file_lines(files: DataFrame, path: str = "path", content: str = "content") -
 WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def stream_whole_files(spark: SparkSession, path: str) -> DataFrame:
+def stream_whole_files(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Files landing in a folder as a stream, one row per new data file.
 
     The file source records the files it has read in the query checkpoint,
     so every file is read exactly once across restarts; ``latestFirst`` is
-    off, so older files are read first.
+    off, so older files are read first. ``max_files_per_trigger`` bounds a
+    micro-batch, so a backlog is worked off in several batches.
     """
+    reader = spark.readStream.format("binaryFile").schema(WHOLE_FILE_SCHEMA).option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return (
-        spark.readStream.format("binaryFile")
-        .schema(WHOLE_FILE_SCHEMA)
-        .option("latestFirst", "false")
-        .load(path)
+        reader.load(path)
         .select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
     )

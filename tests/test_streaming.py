@@ -99,7 +99,7 @@ def test_file_word_count_reads_each_landed_file_once(spark, scratch):
     for name, content in files.items():
         with open(f"{landing}/{name}", "wb") as f:
             f.write(content)
-        stream = stream_whole_files(spark, landing)
+        stream = stream_whole_files(spark, landing, max_files_per_trigger=1)
         run(S.start_file_word_count(stream, table, ckpt, available_now=True))
     expected = sorted(counting.count_words(file_lines(read_whole_files(spark, landing))).collect())
     assert sorted(S.read_file_word_count(spark, table).collect()) == expected
