@@ -66,7 +66,7 @@ def test_positions_survive_the_blank_filter(spark):
     assert [(r.offset, r.pos, r.word) for r in kept] == [(0, 1, "a\x01"), (9, 1, "x"), (9, 2, "y")]
 
 
-line_chars = st.sampled_from(list("ab é\t\n\x0b\x0c\r\x01\xa0　,"))
+line_chars = st.sampled_from(list("ab é\t\n\x0b\x0c\r\x00\x01\xa0　,"))
 
 
 @settings(max_examples=60, deadline=None)
@@ -80,7 +80,7 @@ def test_counts_match_a_brute_force_model(spark, lines):
 
 
 def test_is_word_matches_the_model(spark):
-    tokens = ["", "\x01", "\x01\x02 ", "a", "\x01a", "\xa0", "\x7f", "é"]
+    tokens = ["", "\x01", "\x01\x02 ", "a", "\x01a", "\xa0", "\x7f", "é", "\x00", "\x00a\x00", "\x1f\x00"]
     df = spark.createDataFrame([(t,) for t in tokens], "t string")
     got = [r.w for r in df.select(is_word("t").alias("w")).collect()]
     assert got == [model_is_word(t) for t in tokens]
