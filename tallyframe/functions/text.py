@@ -49,7 +49,7 @@ def raw_tokens(line: ColumnOrName) -> Column:
     line = as_column(line)
     trimmed = rstrip_whitespace(line)
     return F.when(
-        (F.length(line) > 0) & (F.length(trimmed) == 0),
+        (line != "") & (trimmed == ""),
         F.array().cast("array<string>"),
     ).otherwise(F.split(trimmed, WHITESPACE_RUN))
 
@@ -71,7 +71,7 @@ def is_word(token: ColumnOrName) -> Column:
     exactly when such a character exists; the trim inspects only the ends of
     the token, which makes this cheaper than a regular expression.
     """
-    return F.length(F.trim(as_column(token), F.lit(BLANK_CHARACTERS))) > 0
+    return F.trim(as_column(token), F.lit(BLANK_CHARACTERS)) != ""
 
 
 def is_blank(token: ColumnOrName) -> Column:
