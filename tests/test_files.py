@@ -103,3 +103,12 @@ def test_counting_without_arrays_agrees_with_splitting(spark, data_dir):
             F.size(F.filter(word_candidates("text"), is_word)).alias("d"),
         )
         assert both.where("a != b or c != d").count() == 0
+
+
+def test_duplicates_with_a_size_column(spark):
+    # Same-size files with different bytes, exact copies, and a lone size.
+    rows = [("/a", b"abc"), ("/b", b"abd"), ("/c", b"abc"), ("/d", b"abcd"), ("/_e", b"abc"), ("/f", b"")]
+    df = spark.createDataFrame([(p, len(c), c) for p, c in rows], "path string, length bigint, content binary")
+    got = [(g.md5, g.files, g.length, g.first_path) for g in duplicate_file_groups(df).collect()]
+    assert got == [(hashlib.md5(b"abc").hexdigest(), 2, 3, "/a")]
+    assert duplicate_file_groups(df, length=None).collect() == duplicate_file_groups(df).collect()
