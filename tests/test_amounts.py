@@ -85,3 +85,19 @@ def test_total_is_exact_when_partial_sums_overflow(spark):
         df = lines_df(spark, lines).repartition(parts)
         got = key_count_and_total(parse_key_value(df)).collect()
         assert [(r.key, r.cnt, r.total) for r in got] == [("k", 5, 3)]
+
+
+def test_results_and_failures_do_not_depend_on_ansi_mode(spark):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            lines = ["k 9223372036854775807", "k -9223372036854775808", "k +3", "j 007"]
+            got = sorted(tuple(r) for r in sum_by_key(parse_key_value(lines_df(spark, lines))).collect())
+            assert got == [("j", 7), ("k", 2)]
+            with pytest.raises(FAILURES):
+                sum_by_key(parse_key_value(lines_df(spark, ["k 9223372036854775807", "k 1"]))).collect()
+            with pytest.raises(FAILURES):
+                parse_key_value(lines_df(spark, ["k 1", "k x"])).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
