@@ -6,8 +6,8 @@ adds new part files beside the existing ones. Overwrite is refused when the
 target folder holds any file the job itself reads, because replacing it
 would delete the input before it is read.
 
-Values that cannot round-trip through a line-per-row text file are refused
-with an error before anything is written: nulls, and values holding LF or
+Values that cannot round-trip through a line-per-row text file fail the
+write job, which then commits no output: nulls, and values holding LF or
 CR (or, for keys, TAB).
 """
 
@@ -59,12 +59,12 @@ def _check_mode(mode: str) -> str:
 
 def line_safe(value: Column) -> Column:
     """True for a non-null string without LF or CR."""
-    return value.isNotNull() & ~value.rlike("[\\n\\r]")
+    return value.isNotNull() & ~value.contains("\n") & ~value.contains("\r")
 
 
 def key_safe(value: Column) -> Column:
     """True for a non-null key without TAB, LF or CR."""
-    return value.isNotNull() & ~value.rlike("[\\t\\n\\r]")
+    return value.isNotNull() & ~value.contains("\t") & ~value.contains("\n") & ~value.contains("\r")
 
 
 def write_lines(df: DataFrame, path: str, column: str = "line", mode: str = ERROR_IF_EXISTS) -> None:
