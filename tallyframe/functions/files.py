@@ -6,9 +6,10 @@ invalid byte subsequence replaced by one U+FFFD, a leading byte-order mark is
 dropped, and lines end at LF, CRLF or CR, with a final unterminated line
 counted and a final terminator adding no empty line.
 
-Only gzip decompression needs Python (an Arrow-batched pandas UDF over the
-``.gz`` rows alone); UTF-8 repair, BOM removal and line splitting are
-built-in expressions.
+Only gzip decompression needs Python: an Arrow-batched pandas UDF whose
+argument is null for every file that is not ``.gz``, so only gzip bytes are
+sent to Python. UTF-8 repair, BOM removal and line splitting are built-in
+expressions.
 """
 
 from __future__ import annotations
