@@ -86,3 +86,32 @@ def test_lines_round_trip_exactly(spark, scratch):
 def test_lines_that_cannot_round_trip_are_refused(spark, scratch, bad):
     with pytest.raises(FAILURES):
         write_lines(spark.createDataFrame([("ok",), (bad,)], "line string"), f"{scratch}/t")
+
+
+def test_sorted_output_spans_part_files_in_name_order(spark, scratch):
+    import random
+
+    from tallyframe.sinks.buckets import write_bucket_folders
+
+    rng = random.Random(3)
+    alphabet = "aAzZ09é日\x01 ,"
+    keys = sorted({"".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))) for _ in range(4000)})
+    rows = [(k, i) for i, k in enumerate(keys)]
+    df = spark.createDataFrame(rows, "key string, value bigint").repartition(8)
+    out = f"{scratch}/kv"
+    # Small data would be merged into one partition; keep several files.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_kv_text(df, out)
+        routed = df.selectExpr("key", "value AS total", "CAST(value % 2 AS INT) AS bucket")
+        write_bucket_folders(routed, f"{scratch}/buckets")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(glob.glob(os.path.join(out, "part-*"))) > 1
+    written = [line.split("\t")[0] for line in part_bytes(out).decode().split("\n")[:-1]]
+    assert written == sorted(keys, key=lambda k: k.encode())
+    assert len(glob.glob(f"{scratch}/buckets/bucket=1/part-*")) > 1
+    for bucket in (0, 1):
+        text = part_bytes(f"{scratch}/buckets/bucket={bucket}").decode()
+        got = [line.split("\t")[0] for line in text.split("\n")[:-1]]
+        assert got == sorted((k for k, v in rows if v % 2 == bucket), key=lambda k: k.encode())
