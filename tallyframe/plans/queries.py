@@ -289,6 +289,41 @@ def daily_key_totals(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def daily_bucket_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Routed totals per UTC day of file modification and bucket, written
+    partitioned by day and bucket and read back: ``(day, bucket, keys,
+    lines, total)``.
+
+    Totals are taken per day and key first, so routing and the per-bucket
+    sums see one row per day and key, never the lines themselves.
+    """
+    parsed = _parsed_amounts(spark, base, keep=("file_time",)).withColumn(
+        "day", quality.utc_day("file_time")
+    )
+    per_key = keyed.key_count_and_total(parsed, key=["day", "key"], count_name="lines")
+    routed = routing.route_by_key(per_key)
+    per_bucket = routed.groupBy("day", "bucket").agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.sum("lines").alias("lines"),
+        keyed.exact_sum("total").alias("__exact"),
+    ).select("day", "bucket", "keys", "lines", keyed.checked_long("__exact").alias("total"))
+    out = fresh_folder(spark, "daily-bucket-totals")
+    (
+        per_bucket.repartitionByRange("day", "bucket")
+        .write.mode(OVERWRITE)
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("day", "bucket")
+        .parquet(out)
+    )
+    return spark.read.parquet(out).select(
+        F.col("day").cast("date").alias("day"),
+        F.col("bucket").cast("int").alias("bucket"),
+        F.col("keys").cast("bigint").alias("keys"),
+        F.col("lines").cast("bigint").alias("lines"),
+        "total",
+    )
+
+
 def distinct_keys(spark: SparkSession, base: str) -> DataFrame:
     """The distinct keys of the amount lines (malformed lines fail)."""
     return _parsed_amounts(spark, base).select("key").distinct()

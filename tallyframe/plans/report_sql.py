@@ -185,6 +185,15 @@ FROM (SELECT unnest(range(4)) AS bucket) b
 LEFT JOIN (SELECT {_ROUTE} AS bucket, key, cnt, total FROM totals) t USING (bucket)
 GROUP BY b.bucket"""
 
+DAILY_BUCKET_TOTALS_SQL = f"""WITH {_AMOUNTS},
+daily AS (
+  SELECT CAST(timezone('UTC', file_time) AS DATE) AS day, key, count(*) AS lines, sum(value) AS total
+  FROM amounts GROUP BY 1, 2
+)
+SELECT day, CAST({_ROUTE} AS INTEGER) AS bucket, count(*) AS keys, CAST(sum(lines) AS BIGINT) AS lines,
+       CAST(sum(total) AS BIGINT) AS total
+FROM daily GROUP BY 1, 2"""
+
 KEY_TOTALS_BY_FILE_SQL = f"""WITH {_AMOUNTS}
 SELECT path, key, count(*) AS lines, CAST(sum(value) AS BIGINT) AS total FROM amounts GROUP BY path, key"""
 
@@ -296,4 +305,5 @@ REPORT_SQL = {
     "late_amount_files": LATE_AMOUNT_FILES_SQL,
     "repeated_text_rows": REPEATED_TEXT_ROWS_SQL,
     "late_deliveries": LATE_DELIVERIES_SQL,
+    "daily_bucket_totals": DAILY_BUCKET_TOTALS_SQL,
 }
