@@ -18,6 +18,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyframe.operators import deliveries
 from tallyframe.operators.counting import count_raw_tokens, count_words
 from tallyframe.operators.keyed import parse_key_value, sum_by_key
 from tallyframe.operators.routing import (
@@ -28,7 +29,8 @@ from tallyframe.operators.routing import (
     route_by_table,
 )
 from tallyframe.sinks.buckets import write_bucket_files, write_bucket_folders
-from tallyframe.sinks.text import ERROR_IF_EXISTS, OVERWRITE, write_kv_text
+from tallyframe.sinks.text import APPEND, ERROR_IF_EXISTS, OVERWRITE, write_kv_text
+from tallyframe.sinks.versions import read_current, write_version
 from tallyframe.sources.files import read_text_files
 
 
@@ -142,3 +144,15 @@ def key_totals_by_route_table(
     routed = route_by_table(totals, routes).select("bucket", "key", "total")
     write_bucket_folders(routed, output)
     return routed
+
+
+def merge_deliveries(inbox: DataFrame, file_totals: str, quarantine: str) -> str:
+    """Merge a batch of deliveries into the versioned per-file totals table
+    at ``file_totals`` and append its malformed lines to ``quarantine``.
+    Returns the folder of the new table version."""
+    spark = inbox.sparkSession
+    updates, bad = deliveries.latest_file_totals(inbox)
+    bad.write.mode(APPEND).parquet(quarantine)
+    stored = read_current(spark, file_totals)
+    merged = updates if stored is None else deliveries.upsert_file_totals(stored, updates)
+    return write_version(merged, file_totals)

@@ -27,7 +27,7 @@ from tallyframe.operators import counting, deliveries, files, keyed, listing, qu
 from tallyframe.plans import jobs
 from tallyframe.session import fresh_folder
 from tallyframe.sinks.buckets import read_bucket_files, read_bucket_folders
-from tallyframe.sinks.versions import read_current, write_version
+from tallyframe.sinks.versions import read_current
 from tallyframe.sinks.text import (
     APPEND,
     ERROR_IF_EXISTS,
@@ -428,22 +428,10 @@ def upsert_delivery_key_totals(spark: SparkSession, base: str) -> DataFrame:
     totals are computed from the stored table.
     """
     out = fresh_folder(spark, "delivery-upsert")
-    merge_deliveries(_inbox(spark, base), f"{out}/file_totals", f"{out}/quarantine")
+    jobs.merge_deliveries(_inbox(spark, base), f"{out}/file_totals", f"{out}/quarantine")
     return deliveries.totals_from_file_totals(read_current(spark, f"{out}/file_totals"))
 
 
-def merge_deliveries(inbox: DataFrame, file_totals: str, quarantine: str) -> str:
-    """Merge a batch of deliveries into the versioned per-file totals table
-    at ``file_totals`` and append its malformed lines to ``quarantine``.
-    Returns the folder of the new table version."""
-    spark = inbox.sparkSession
-    updates, bad = deliveries.latest_file_totals(inbox)
-    bad.write.mode(APPEND).parquet(quarantine)
-    stored = read_current(spark, file_totals)
-    merged = updates if stored is None else deliveries.upsert_file_totals(stored, updates)
-    return write_version(merged, file_totals)
-
-
 def redelivered_files(spark: SparkSession, base: str) -> DataFrame:
     """Paths delivered more than once, with arrival range and latest delivery id."""
     return deliveries.redelivered_files(_inbox(spark, base))

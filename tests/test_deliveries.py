@@ -65,7 +65,7 @@ def test_redelivered_files(spark):
 
 
 def test_merging_batches_into_the_versioned_table(spark, scratch):
-    from tallyframe.plans.queries import merge_deliveries
+    from tallyframe.plans.jobs import merge_deliveries
     from tallyframe.sinks.versions import read_current
 
     later = T0 + dt.timedelta(days=1)
