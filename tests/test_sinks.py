@@ -115,3 +115,15 @@ def test_sorted_output_spans_part_files_in_name_order(spark, scratch):
         text = part_bytes(f"{scratch}/buckets/bucket={bucket}").decode()
         got = [line.split("\t")[0] for line in text.split("\n")[:-1]]
         assert got == sorted((k for k, v in rows if v % 2 == bucket), key=lambda k: k.encode())
+
+
+def test_own_input_guard_with_spaces_in_paths(spark, scratch):
+    data = f"{scratch}/my data"
+    os.makedirs(f"{data}/in put")
+    with open(f"{data}/in put/a.txt", "w") as f:
+        f.write("keep me\n")
+    lines = read_text_files(spark, f"{data}/in put")
+    with pytest.raises(OwnInputError):
+        write_lines(lines, data, mode=OVERWRITE)
+    write_lines(lines, f"{scratch}/my data2", mode=OVERWRITE)
+    assert [r.line for r in read_lines(spark, f"{scratch}/my data2").collect()] == ["keep me"]
