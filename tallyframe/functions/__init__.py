@@ -13,6 +13,7 @@ from tallyframe.functions.files import (
     gunzip,
     is_gzip_path,
     is_hidden_path,
+    line_count,
     parent_directory,
     text_lines_of,
     utf8_text,
@@ -24,6 +25,7 @@ from tallyframe.functions.text import (
     is_word,
     raw_tokens,
     word_candidates,
+    word_count_of,
     words_of,
 )
 
@@ -41,11 +43,13 @@ __all__ = [
     "is_hidden_path",
     "is_word",
     "leading_fields",
+    "line_count",
     "parent_directory",
     "parse_failure_reason",
     "raw_tokens",
     "text_lines_of",
     "utf8_text",
     "word_candidates",
+    "word_count_of",
     "words_of",
 ]
