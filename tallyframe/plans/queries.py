@@ -213,12 +213,12 @@ def approx_top_words(spark: SparkSession, base: str) -> DataFrame:
 
 def tokenize_whitespace(spark: SparkSession, base: str) -> DataFrame:
     """Raw tokens of every line: ``(path, offset, pos, word)``."""
-    return tokens.tokenize_whitespace(_text_lines(spark, base))
+    return tokens.tokenize_whitespace(_text_lines_spread(spark, base))
 
 
 def filter_blank_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Non-blank tokens with their position among all tokens of the line."""
-    return tokens.filter_blank_tokens(tokens.tokenize_whitespace(_text_lines(spark, base)))
+    return tokens.filter_blank_tokens(tokens.tokenize_whitespace(_text_lines_spread(spark, base)))
 
 
 def merge_partial_counts(spark: SparkSession, base: str) -> DataFrame:
