@@ -31,10 +31,12 @@ JOBS = {
 
 def main(argv: list[str] | None = None) -> int:
     """Run one job named on the command line; returns the exit status."""
-    parser = argparse.ArgumentParser(prog="tallyframe", description=__doc__.split("\n")[0])
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("input")
-    parser.add_argument("output")
+    parser = argparse.ArgumentParser(
+        prog="tallyframe", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+    )
+    parser.add_argument("job", choices=sorted(JOBS), help="the job to run")
+    parser.add_argument("input", help="text file, folder or glob to read")
+    parser.add_argument("output", help="folder to write")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tallyframe {args.job}").getOrCreate()
     JOBS[args.job](spark, args.input, args.output)
