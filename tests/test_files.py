@@ -67,6 +67,8 @@ def test_text_and_binary_sources_on_disk(spark, tmp_path):
     (root / "sub" / "n").write_bytes(b"nested\n")
     lines = sorted(r.line for r in read_text_files(spark, str(root)).collect())
     assert lines == ["", "a", "b", "c", "d", "zz"]
+    nested = sorted(r.line for r in read_text_files(spark, str(root), recursive=True).collect())
+    assert nested == ["", "a", "b", "c", "d", "nested", "zz"]
     whole = {os.path.basename(r.path): r.length for r in read_whole_files(spark, str(root)).collect()}
     assert whole == {"a": 9, "z.gz": len(gzip.compress(b"zz\n"))}
 
