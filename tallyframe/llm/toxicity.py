@@ -92,25 +92,35 @@ def _sequences(inputs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
 
 
 class ToxicityModel:
-    """Learns from texts and labels 0 and 1; one half gives the evidence on
-    words, the other trains the network on each text's most telling window."""
+    """Learns from texts and labels 0 and 1. The network sees each text's most
+    telling window, with evidence from the other folds' texts: what a text says
+    about its own words would look stronger than anything in new texts. ``share`` is that of
+    label 1 among all labels, if the given ones were picked to be more even."""
 
-    def __init__(self, texts: list[str | None], labels: np.ndarray, steps: int = 250):
+    def __init__(self, texts: list[str | None], labels: np.ndarray, share: float | None = None, steps: int = 250, folds: int = 4):
         self.constant = None if len(set(labels.tolist())) == 2 else float(labels.mean() if len(labels) else 0)
-        half = np.arange(len(labels)) % 2 == 0
-        self.evidence = Evidence([t for t, h in zip(texts, half, strict=True) if h], labels[half])
+        self.evidence = Evidence(texts, labels)
         self.network = RecurrentNetwork(3)
         if self.constant is not None:
             return
-        inputs, at = self.evidence.inputs(pa.array([t for t, h in zip(texts, half, strict=True) if not h], pa.string()))
-        starts, ends, first = windows(at)
-        x, real = _sequences(inputs, starts, ends)
+        fold, parts = np.arange(len(labels)) % folds, []
+        for k in range(folds):
+            others = Evidence([t for t, f in zip(texts, fold, strict=True) if f != k], labels[fold != k])
+            inputs, at = others.inputs(pa.array([t for t, f in zip(texts, fold, strict=True) if f == k], pa.string()))
+            starts, ends, first = windows(at)
+            parts.append((*_sequences(inputs, starts, ends), np.diff(np.append(first, len(starts)))))
+        x, real = (np.concatenate([p[k] for p in parts], axis=1) for k in (0, 1))
+        labels = np.concatenate([labels[fold == k] for k in range(folds)]).astype(np.float32)
+        text = np.repeat(np.arange(len(labels)), np.concatenate([p[2] for p in parts]))
+        last = np.append(np.flatnonzero(np.diff(text)), len(text) - 1)
         score = x[:, :, :2].max(axis=(0, 2))
         for _ in range(3):
-            order = np.lexsort((score, np.repeat(np.arange(len(first)), np.diff(np.append(first, len(starts))))))
-            top = order[np.append(first[1:], len(starts)) - 1]
-            self.network.train(x[:, top], real[:, top], labels[~half].astype(np.float32), steps)
+            top = np.lexsort((score, text))[last]
+            self.network.train(x[:, top], real[:, top], labels, steps)
             score = self.network.forward(x, real)
+        if share:
+            odds = lambda p: np.log(p / (1 - p))
+            self.network.p["k"] += np.float32(odds(share) - odds(labels.mean()))
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """From 0 to 1 for each text, over all its windows."""
@@ -141,8 +151,9 @@ def train_toxicity(
     ).groupBy("id").agg(F.max("label").alias("label"))
     picked = [usable.where(F.col("label") == k).orderBy(F.xxhash64("id"), "id").limit(most_rows) for k in (0, 1)]
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    share = usable.agg(F.avg("label")).first()[0]
     rows = texts.join(F.broadcast(picked[0].union(picked[1])), "id").orderBy(F.xxhash64("id", "text")).limit(2 * most_rows).collect()
-    return ToxicityModel([r["text"] for r in rows], np.array([r["label"] for r in rows], np.int64))
+    return ToxicityModel([r["text"] for r in rows], np.array([r["label"] for r in rows], np.int64), share)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", result: str = "toxicity") -> DataFrame:
