@@ -27,6 +27,8 @@ SHARDS, PROBES, BITS_PER_ENTRY = 64, 4, 12
 ADDED = 0.1
 PAIR_SHARE = 0.7
 HELD = 200_000
+#: Texts scored at a time.
+TOGETHER = 200
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -137,40 +139,43 @@ class LanguageModel:
         self.log_counts = np.log10(np.append(counts, ends) + ADDED)  # the last is that of the end
         self.counts, self.ends = counts, ends
 
-    def described(self, text: str | None) -> tuple[int, int, float, float, Counter]:
-        """Tokens, those known here, their summed log10(count + 0.1), what pairs
-        add to the text's log10 probability, and the other words' counts."""
-        words = words_of(text)
-        ranks = ranks_of(words, self.known)
+    def described(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[Counter]]:
+        """For each text: tokens, those known here, their summed log10(count +
+        0.1), what pairs add to its log10 probability, and the other words."""
+        split = [words_of(t) for t in texts]
+        sizes = np.array([len(w) for w in split])
+        ranks = ranks_of([w for words in split for w in words], self.known)
+        text = np.repeat(np.arange(len(texts)), sizes)
+        total = lambda which, of=None: np.bincount(text[which], of, len(texts))
         here = ranks >= 0
-        single = self.log_counts[np.append(ranks[here], -1)]
-        others = Counter([w for w, r in zip(words, ranks.tolist(), strict=True) if r < 0]) if not here.all() else Counter()
-        gain = 0.0
-        if len(words):
-            before, after = pairs_of(ranks)
-            leads = before >= 0
-            leads[leads] = self.follow[before[leads]] > 0
-            both = leads & (after >= 0)
-            gain = float((leads & (after < 0)).sum() * np.log10(1 - PAIR_SHARE))
-            levels = self.pairs.levels(before[both] * (PAIR_WORDS + 1) + after[both])
-            last = after[both]
-            alone = self.log_counts[np.where(last == PAIR_WORDS, -1, last)] - self.below
-            paired = PAIR_SHARE * level_count(levels) / self.follow[before[both]] + (1 - PAIR_SHARE) * 10**alone
-            gain += float((np.log10(paired) - alone).sum())
-        return len(words) + 1, int(here.sum()) + (self.ends > 0), float(single.sum()), gain, others
+        single = total(here, self.log_counts[ranks[here]]) + self.log_counts[-1]
+        others = [Counter() for _ in texts]
+        starts = np.cumsum(sizes) - sizes
+        for at in np.flatnonzero(~here).tolist():
+            others[text[at]][split[text[at]][at - starts[text[at]]]] += 1
+        before = np.where(ranks < PAIR_WORDS, ranks, -1)
+        after = np.append(before[1:], PAIR_WORDS)
+        after[np.cumsum(sizes)[sizes > 0] - 1] = PAIR_WORDS
+        leads = (before >= 0) & (self.follow[before] > 0)
+        alone_only, both = leads & (after < 0), leads & (after >= 0)
+        gain = total(alone_only) * np.log10(1 - PAIR_SHARE)
+        pairs, place = np.unique(before[both] * (PAIR_WORDS + 1) + after[both], return_inverse=True)
+        last = pairs % (PAIR_WORDS + 1)
+        alone = self.log_counts[np.where(last == PAIR_WORDS, -1, last)] - self.below
+        paired = PAIR_SHARE * level_count(self.pairs.levels(pairs)) / self.follow[pairs // (PAIR_WORDS + 1)] + (1 - PAIR_SHARE) * 10**alone
+        gain += total(both, (np.log10(paired) - alone)[place])
+        return sizes + 1, total(here).astype(np.int64) + (self.ends > 0), single, gain, others
 
 
 def _described(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.slice(start, 1000)
-                rows = [model.value.described(t.as_py()) for t in part.column("text")]
-                others = [r[4] for r in rows]
+            for start in range(0, len(batch), TOGETHER):
+                part = batch.slice(start, TOGETHER)
+                *numbers, others = model.value.described(part.column("text").to_pylist())
                 cuts = pa.array(np.cumsum([0, *map(len, others)]), pa.int32())
                 yield pa.RecordBatch.from_arrays([
-                    part.column("doc_id"), part.column("held_out"),
-                    *(pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.float64(), pa.float64()))),
+                    part.column("doc_id"), part.column("held_out"), *map(pa.array, numbers),
                     pa.ListArray.from_arrays(cuts, pa.array([w for c in others for w in c], pa.binary())),
                     pa.ListArray.from_arrays(cuts, pa.array([n for c in others for n in c.values()], pa.int64())),
                 ], names=["doc_id", "held_out", "n_tokens", "n_known", "single", "gain", "words", "times"])

@@ -11,43 +11,55 @@ document in ascending id order, and ``ranks``, the token of each rank.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyframe.llm.words import flat_bytes
+
 #: Words whose ids a task remembers, at most; it then starts anew.
 REMEMBERED = 1_000_000
 #: Texts whose new words are encoded together.
 TOGETHER = 200
 ACCENTS = re.compile("[\u0300-\u036f]")
-LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.int64) + 1
+#: For each control byte, how many bytes its four ids have beyond the first.
+EXTRA = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8).view("<u4").ravel()
 
 
 def packed(values: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of unsigned 32-bit integers."""
-    values = values.astype("<u4")
-    extra = (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
+    values = values.astype("<u4", copy=False)
+    extra = (values > 0xFF).view(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
     four = np.zeros((len(values) + 3) // 4 * 4, np.uint8)
     four[: len(values)] = extra
-    control = four[0::4] | four[1::4] << 2 | four[2::4] << 4 | four[3::4] << 6
-    data = values.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
+    control = four.view("<u4")  # four lengths, each in a byte of its own
+    control = (control | control >> 6 | control >> 12 | control >> 18).astype(np.uint8)
+    # A value's first byte follows all bytes of those before it.
+    starts = np.arange(len(values)) + np.cumsum(extra, dtype=np.int64) - extra
+    data = np.empty(len(values) + int(extra.sum()), np.uint8)
+    data[starts] = values.astype(np.uint8)
+    for k in range(1, int(extra.max(initial=0)) + 1):
+        longer = np.flatnonzero(extra >= k)
+        data[starts[longer] + k] = (values[longer] >> np.uint32(8 * k)).astype(np.uint8)
     return control.tobytes(), data.tobytes()
 
 
 def unpacked(control: bytes, data: bytes, n: int) -> np.ndarray:
     """The ``n`` integers that ``packed`` has written."""
-    lengths = LENGTHS[np.frombuffer(control, np.uint8)].ravel()[:n]
-    starts = np.cumsum(lengths) - lengths
-    padded = np.frombuffer(data + b"\0\0\0", np.uint8)
-    out = padded[starts].astype(np.uint32)
-    for k in (1, 2, 3):
-        longer = np.flatnonzero(lengths > k)
-        out[longer] |= padded[starts[longer] + k].astype(np.uint32) << np.uint32(8 * k)
+    extra = EXTRA[np.frombuffer(control, np.uint8)].view(np.uint8)[:n]
+    starts = np.arange(n) + np.cumsum(extra, dtype=np.int64) - extra
+    stored = np.frombuffer(data, np.uint8)
+    out = stored[starts].astype(np.uint32)
+    for k in range(1, int(extra.max(initial=0)) + 1):
+        longer = np.flatnonzero(extra >= k)
+        out[longer] |= stored[starts[longer] + k].astype(np.uint32) << np.uint32(8 * k)
     return out
 
 
@@ -84,14 +96,19 @@ def encoded(texts: list[str | None], tokenizer, known: dict[str, bytes], end_id:
     return [b"".join(map(here.__getitem__, words)) + last for words in split]
 
 
-def _tokenized(tokenizer_json: str, end_id: int, width: str):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import os
+@lru_cache(maxsize=1)
+def _tokenizer(tokenizer_json: str) -> tuple:
+    """A tokenizer and its remembered words, kept by a Python worker from task
+    to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(tokenizer_json), {}
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
 
-        tokenizer, known = Tokenizer.from_str(tokenizer_json), {}
+def _tokenized(tokenizer_json: str, end_id: int, width: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer, known = _tokenizer(tokenizer_json)
         for batch in batches:
             for start in range(0, len(batch), TOGETHER):
                 part = batch.slice(start, TOGETHER)
@@ -101,14 +118,19 @@ def _tokenized(tokenizer_json: str, end_id: int, width: str):
     return run
 
 
+def _stored(column: pa.Array, kind: str) -> np.ndarray:
+    """The integers of all rows of a binary column, one after the other."""
+    data, at = flat_bytes(column.cast(pa.large_binary()).view(pa.large_string()))
+    return np.frombuffer(data.tobytes(), kind)
+
+
 def _counted(width: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                new = np.bincount(np.frombuffer(ids.as_buffer(), width), minlength=len(counts))
-                new[: len(counts)] += counts
-                counts = new
+            new = np.bincount(_stored(batch.column("ids"), width), minlength=len(counts))
+            new[: len(counts)] += counts
+            counts = new
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int64)), pa.array(counts[seen])], names=["token", "n"])
 
