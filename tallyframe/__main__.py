@@ -4,6 +4,7 @@ Jobs read text files at INPUT (a file, folder or glob; ``.gz`` files are
 decompressed, hidden files skipped) and write text output to OUTPUT:
 
 * ``word-count``: non-blank word counts; refuses an existing OUTPUT;
+* ``word-count-files``: the same over stored files, decoded and decompressed;
 * ``word-count-raw``: all raw tokens, the empty one included; replaces OUTPUT;
 * ``word-count-combiner``: as ``word-count-raw``;
 * ``key-totals``: ``key amount`` totals in four key-sorted bucket folders;
@@ -22,6 +23,7 @@ from tallyframe.plans import jobs
 
 JOBS = {
     "word-count": jobs.word_count,
+    "word-count-files": jobs.word_count_from_files,
     "word-count-raw": jobs.word_count_raw,
     "word-count-combiner": jobs.word_count_combiner,
     "key-totals": jobs.partitioned_key_totals,

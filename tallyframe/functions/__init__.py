@@ -1,55 +1 @@
-"""Column expressions: tokenization, amount parsing and file decoding."""
-
-from tallyframe.functions.amounts import (
-    BAD_AMOUNT,
-    MISSING_AMOUNT,
-    OUT_OF_RANGE,
-    amount_key,
-    amount_value,
-    leading_fields,
-    parse_failure_reason,
-)
-from tallyframe.functions.files import (
-    gunzip,
-    is_gzip_path,
-    is_hidden_path,
-    line_count,
-    parent_directory,
-    text_lines_of,
-    utf8_text,
-)
-from tallyframe.functions.text import (
-    WHITESPACE,
-    WHITESPACE_RUN,
-    is_blank,
-    is_word,
-    raw_tokens,
-    word_candidates,
-    word_count_of,
-    words_of,
-)
-
-__all__ = [
-    "BAD_AMOUNT",
-    "MISSING_AMOUNT",
-    "OUT_OF_RANGE",
-    "WHITESPACE",
-    "WHITESPACE_RUN",
-    "amount_key",
-    "amount_value",
-    "gunzip",
-    "is_blank",
-    "is_gzip_path",
-    "is_hidden_path",
-    "is_word",
-    "leading_fields",
-    "line_count",
-    "parent_directory",
-    "parse_failure_reason",
-    "raw_tokens",
-    "text_lines_of",
-    "utf8_text",
-    "word_candidates",
-    "word_count_of",
-    "words_of",
-]
+"""Column expressions: tokenizer, word test, amount parser and file decoding."""

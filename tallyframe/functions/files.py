@@ -47,15 +47,10 @@ def is_gzip_path(path: ColumnOrName) -> Column:
 def parent_directory(path: ColumnOrName) -> Column:
     """Path up to the last '/', or '/' for top-level entries."""
     p = as_column(path)
-    parent = F.regexp_extract(p, "^(.*)/[^/]*$", 1)
+    parent = F.regexp_extract(p, r"(?s)\A(.*)/[^/]*\z", 1)
     return F.when(parent == "", F.lit("/")).otherwise(parent)
 
 
-def file_name(path: ColumnOrName) -> Column:
-    """Last component of a path."""
-    return F.regexp_extract(as_column(path), "([^/]*)$", 1)
-
-
 @F.pandas_udf(BinaryType())
 def gunzip(content: pd.Series) -> pd.Series:
     """Decompress gzip bytes (all members of a multi-member file)."""
@@ -78,7 +73,8 @@ def line_count(text: ColumnOrName) -> Column:
     an empty text has none.
     """
     t = as_column(text)
-    terminators = F.regexp_count(t, F.lit(LINE_END))
+    ends = F.replace(t, F.lit("\r\n"), F.lit("\n"))
+    terminators = F.length(ends) - F.length(F.translate(ends, "\r\n", ""))
     unterminated = F.when((t != "") & ~t.rlike("(?:" + LINE_END + ")\\z"), 1).otherwise(0)
     return (terminators + unterminated).cast("bigint")
 

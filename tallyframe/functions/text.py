@@ -74,11 +74,6 @@ def is_word(token: ColumnOrName) -> Column:
     return F.trim(as_column(token), F.lit(BLANK_CHARACTERS)) != ""
 
 
-def is_blank(token: ColumnOrName) -> Column:
-    """Negation of :func:`is_word`: empty or made only of U+0000..U+0020."""
-    return ~is_word(token)
-
-
 # A word as one regular expression: a run of non-white-space characters
 # holding at least one character above U+0020 (white space is below it).
 WORD_RUN = "[^ \\t\\n\\x0B\\f\\r]*[^\\x00-\\x20][^ \\t\\n\\x0B\\f\\r]*"

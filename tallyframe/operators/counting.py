@@ -153,7 +153,7 @@ def heavy_hitters(
         F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {capacity})").alias("sketch")
     )
     return (
-        merged.select("n", F.explode(F.expr(f"approx_top_k_estimate(sketch, {k})")).alias("t"))
+        merged.where("n > 0").select("n", F.explode(F.expr(f"approx_top_k_estimate(sketch, {k})")).alias("t"))
         .where(F.col("t.count") >= F.col("n") * F.lit(support - error))
         .select(F.col("t.item").alias(item), F.col("t.count").cast("bigint").alias("cnt"))
     )

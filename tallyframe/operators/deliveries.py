@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.operators.keyed import checked_long, classify_key_value, exact_sum, key_count_and_total
+from tallyframe.operators.keyed import checked_long, classify_key_value, exact_sum
 
 DELIVERY_COLUMNS = ("delivery_id", "arrived", "path", "offset")
 FILE_TOTAL_KEYS = ["path", "delivery_id", "arrived", "key"]
@@ -80,42 +80,43 @@ def unique_rows(inbox: DataFrame) -> DataFrame:
     return inbox.select("delivery_id", "arrived", "path", "offset", "line").distinct()
 
 
-def latest_delivery_rows(inbox: DataFrame) -> DataFrame:
-    """Rows of each path's latest delivery, repeated rows counted once.
-
-    The semi join keys on ``(path, delivery_id)``; adaptive execution
-    broadcasts the small side when its measured size allows and splits a
-    skewed delivery otherwise.
-    """
-    latest = latest_versions(inbox)
-    return unique_rows(inbox.join(latest, ["path", "delivery_id"], "left_semi"))
-
-
 def latest_file_totals(inbox: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per-file key totals and quarantined lines of each path's latest delivery.
 
-    Rows are first deduplicated on ``(delivery_id, offset)`` (a shuffle on a
-    key with no hot value), then totalled per ``(path, delivery, key)`` with
-    a map-side combine, and only then filtered to the latest delivery of
-    every path. The join that picks the latest delivery therefore sees
-    per-file totals, not lines, so a path or delivery holding a large share
-    of all lines does not land in one join task.
+    Lines are parsed where they are read, so only key and amount travel when
+    rows repeated within a delivery are dropped. They are totalled per
+    ``(path, delivery, key)`` before the latest delivery of every path is
+    picked: that join sees per-file totals, never lines.
     """
     latest = latest_versions(inbox)
-    classified = classify_deliveries(unique_rows(inbox))
-    totals = file_key_totals(classified.where(F.col("reason").isNull()))
+    classified = classify_deliveries(inbox)
+    valid = classified.where(F.col("reason").isNull()).select(*DELIVERY_COLUMNS, "key", "value").distinct()
+    totals = file_key_totals(valid).unionByName(delivery_marks(inbox))
     kept_totals = totals.join(latest, ["path", "delivery_id"], "left_semi")
-    kept_bad = quarantined(classified).join(latest, ["path", "delivery_id"], "left_semi")
+    kept_bad = quarantined(classified).distinct().join(latest, ["path", "delivery_id"], "left_semi")
     return kept_totals, kept_bad
 
 
 def file_key_totals(classified_valid: DataFrame) -> DataFrame:
-    """Per-file key totals ``(path, delivery_id, arrived, key, lines, total)``."""
-    return key_count_and_total(
-        classified_valid,
-        key=FILE_TOTAL_KEYS,
-        count_name="lines",
-        total_name="total",
+    """Per-file key totals ``(path, delivery_id, arrived, key, lines, total)``.
+
+    Totals are exact decimals; whether they fit 64 bits is checked only for
+    the deliveries that count in the end.
+    """
+    return classified_valid.groupBy(*FILE_TOTAL_KEYS).agg(
+        F.count(F.lit(1)).alias("lines"), exact_sum("value").cast("decimal(38,0)").alias("total")
+    )
+
+
+def delivery_marks(inbox: DataFrame) -> DataFrame:
+    """One row without a key for each delivery, in the shape of per-file totals.
+
+    A delivery without a valid line is known by it, and so replaces the
+    earlier deliveries of its path.
+    """
+    return deliveries_of(inbox).select(
+        "path", "delivery_id", "arrived", F.lit(None).cast("string").alias("key"),
+        F.lit(0).cast("bigint").alias("lines"), F.lit(0).cast("decimal(38,0)").alias("total"),
     )
 
 
@@ -128,10 +129,9 @@ def keep_latest_versions(file_totals: DataFrame) -> DataFrame:
 
 def _add_up(totals: DataFrame, keys: list[str]) -> DataFrame:
     """Sum ``lines`` and exact ``total`` of a totals table per ``keys``."""
-    return (
-        totals.groupBy(*keys)
-        .agg(F.sum("lines").cast("bigint").alias("lines"), exact_sum("total").alias("__exact"))
-        .select(*keys, "lines", checked_long("__exact").alias("total"))
+    return totals.groupBy(*keys).agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum(F.col("total").cast("decimal(28,0)")).cast("decimal(38,0)").alias("total"),
     )
 
 
@@ -149,7 +149,8 @@ def upsert_file_totals(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 def totals_from_file_totals(file_totals: DataFrame) -> DataFrame:
     """Key totals ``(key, lines, total)`` from a per-file totals table."""
-    return _add_up(file_totals, ["key"])
+    totals = _add_up(file_totals.where(F.col("key").isNotNull()), ["key"])
+    return totals.select("key", "lines", checked_long("total").alias("total"))
 
 
 def redelivered_files(inbox: DataFrame) -> DataFrame:

@@ -20,20 +20,13 @@ def file_checksums(files: DataFrame) -> DataFrame:
     )
 
 
-# Shared file sizes up to this many are broadcast to pick the files worth
-# hashing; with more, every file is hashed.
-SHARED_SIZE_BROADCAST_LIMIT = 5_000_000
-
-
 def duplicate_file_groups(files: DataFrame, length: str | None = "length") -> DataFrame:
     """Groups of at least two data files with identical bytes.
 
     Only a file whose size another file shares can have a copy. When the
     table has a ``length`` column, sizes are counted first from that column
     alone (the content is not read for it), and only files of a shared size
-    are hashed; the shared sizes are broadcast after their number is checked
-    against ``SHARED_SIZE_BROADCAST_LIMIT``, and beyond it every file is
-    hashed. Files are then grouped by MD5 digest and length: only the digest
+    are hashed. Files are then grouped by MD5 digest and length: only the digest
     and the path travel through the shuffle, never the content, and a group
     of many copies is reduced to one partial row per task.
     """
@@ -41,8 +34,7 @@ def duplicate_file_groups(files: DataFrame, length: str | None = "length") -> Da
     if length is not None and length in files.columns:
         listed = files.where((F.col(length) > 0) & ~is_hidden_path("path"))
         shared = listed.groupBy(F.col(length).alias("__size")).count().where("count >= 2").select("__size")
-        if shared.count() <= SHARED_SIZE_BROADCAST_LIMIT:
-            candidates = files.join(F.broadcast(shared), F.col(length) == F.col("__size"), "left_semi")
+        candidates = files.join(shared, F.col(length) == F.col("__size"), "left_semi")
     return (
         file_checksums(candidates)
         .groupBy("md5", "length")

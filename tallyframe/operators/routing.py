@@ -20,10 +20,6 @@ FIXED_ROUTES = {"xiaomi": 0, "huawei": 1, "iphone7": 2}
 FIXED_DEFAULT_BUCKET = 3
 FIXED_BUCKETS = 4
 
-# A route table up to this many rows is broadcast to the executors; a
-# larger one is joined with a shuffle.
-ROUTE_BROADCAST_LIMIT = 100_000
-
 
 def bucket_of(key: str | Column, routes: Mapping[str, int] = FIXED_ROUTES, default: int = FIXED_DEFAULT_BUCKET) -> Column:
     """Bucket of a key under an exact route list with a default bucket."""
@@ -50,8 +46,7 @@ def route_by_table(df: DataFrame, routes: DataFrame, key: str = "key") -> DataFr
 
     Listed keys take their bucket; any other key takes one plus the largest
     listed bucket. The route table is validated (unique non-null keys,
-    non-negative buckets) and broadcast only when its row count is within
-    ``ROUTE_BROADCAST_LIMIT``; otherwise the join shuffles both sides.
+    non-negative buckets); Spark picks the join by the sizes it measures.
     """
     stats = routes.agg(
         F.count(F.lit(1)).alias("n"),
@@ -63,8 +58,6 @@ def route_by_table(df: DataFrame, routes: DataFrame, key: str = "key") -> DataFr
         raise ValueError("route table needs unique non-null keys and non-negative buckets")
     default = (stats["top"] if stats["top"] is not None else -1) + 1
     table = routes.select(F.col("key").alias("__route_key"), F.col("bucket").cast("int").alias("__route_bucket"))
-    if stats["n"] <= ROUTE_BROADCAST_LIMIT:
-        table = F.broadcast(table)
     joined = df.join(table, df[key] == table["__route_key"], "left")
     return joined.withColumn(
         "bucket", F.coalesce(F.col("__route_bucket"), F.lit(default)).cast("int")

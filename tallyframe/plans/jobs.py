@@ -19,7 +19,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators import deliveries
-from tallyframe.operators.counting import count_raw_tokens, count_words
+from tallyframe.operators.counting import count_raw_tokens, count_words, merge_counts
 from tallyframe.operators.keyed import parse_key_value, sum_by_key
 from tallyframe.operators.routing import (
     FIXED_BUCKETS,
@@ -31,7 +31,7 @@ from tallyframe.operators.routing import (
 from tallyframe.sinks.buckets import write_bucket_files, write_bucket_folders
 from tallyframe.sinks.text import APPEND, ERROR_IF_EXISTS, OVERWRITE, write_kv_text
 from tallyframe.sinks.versions import read_current, write_version
-from tallyframe.sources.files import read_text_files
+from tallyframe.sources.files import file_lines, read_text_files, read_whole_files
 
 
 def word_count_lines(lines: DataFrame, output: str, line: str = "line") -> DataFrame:
@@ -74,6 +74,24 @@ def word_count_combiner(spark: SparkSession, input_path: str, output: str) -> Da
     return word_count_combiner_lines(read_text_files(spark, input_path), output)
 
 
+def word_count_from_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """Word count of stored files of any kind of text into ``output``: bytes
+    are decoded, gzip files decompressed and hidden files left out. Refuses an
+    existing output."""
+    return word_count_lines(file_lines(read_whole_files(spark, input_path, recursive=True)), output)
+
+
+def merge_word_counts(lines: DataFrame, table: str, line: str = "line") -> str:
+    """Add the raw token counts of ``lines`` to the stored table at ``table``.
+
+    The merged counts replace the previous ones as a new version, so readers
+    and a run that fails still find the old table. Returns the new folder.
+    """
+    fresh = count_raw_tokens(lines, line)
+    stored = read_current(lines.sparkSession, table)
+    return write_version(fresh if stored is None else merge_counts(stored, fresh), table)
+
+
 def validate_routes(routes: Mapping[str, int], default: int, buckets: int) -> None:
     """Check, before writing, that every route and the default fit the layout."""
     for key, bucket in list(routes.items()) + [("<default>", default)]:

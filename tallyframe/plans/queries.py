@@ -38,7 +38,7 @@ from tallyframe.sinks.text import (
     write_lines,
 )
 from tallyframe.sources.files import data_files, file_lines
-from tallyframe.sources.tables import read_table, spread_rows
+from tallyframe.sources.tables import read_table
 
 TOP_K = 100
 
@@ -47,12 +47,6 @@ def _text_lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "text_lines")
 
 
-def _text_lines_spread(spark: SparkSession, base: str) -> DataFrame:
-    """``text_lines`` for tokenizing reports, spread over the cores when the
-    scan alone would leave most of them idle."""
-    return spread_rows(_text_lines(spark, base))
-
-
 def _amount_lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "amount_lines")
 
@@ -163,62 +157,62 @@ def sink_append(spark: SparkSession, base: str) -> DataFrame:
 def word_count(spark: SparkSession, base: str) -> DataFrame:
     """The word count job over ``text_lines``, read back from its output."""
     out = fresh_folder(spark, "word-count")
-    jobs.word_count_lines(_text_lines_spread(spark, base), out)
+    jobs.word_count_lines(_text_lines(spark, base), out)
     return read_kv_text(spark, out, "word", "cnt")
 
 
 def word_count_raw(spark: SparkSession, base: str) -> DataFrame:
     """The raw token count job (empty token included), read back from its output."""
     out = fresh_folder(spark, "word-count-raw")
-    jobs.word_count_raw_lines(_text_lines_spread(spark, base), out)
+    jobs.word_count_raw_lines(_text_lines(spark, base), out)
     return read_kv_text(spark, out, "word", "cnt")
 
 
 def word_count_combiner(spark: SparkSession, base: str) -> DataFrame:
     """The raw token count job with map-side merging of partial counts."""
     out = fresh_folder(spark, "word-count-combiner")
-    jobs.word_count_combiner_lines(_text_lines_spread(spark, base), out)
+    jobs.word_count_combiner_lines(_text_lines(spark, base), out)
     return read_kv_text(spark, out, "word", "cnt")
 
 
 def documents_word_count(spark: SparkSession, base: str) -> DataFrame:
     """Non-blank words over the ``text`` column of ``documents``."""
-    return counting.count_words(spread_rows(read_table(spark, base, "documents")), "text")
+    return counting.count_words(read_table(spark, base, "documents"), "text")
 
 
 def word_count_by_file(spark: SparkSession, base: str) -> DataFrame:
     """Non-blank word counts per text file: ``(path, word, cnt)``."""
-    return counting.count_words(_text_lines_spread(spark, base), "line", by=["path"])
+    return counting.count_words(_text_lines(spark, base), "line", by=["path"])
 
 
 def top_words(spark: SparkSession, base: str) -> DataFrame:
     """The 100 most frequent non-blank words, ties by word bytes: ``(rank, word, cnt)``."""
-    return counting.top_by_count(counting.count_words(_text_lines_spread(spark, base)), TOP_K)
+    return counting.top_by_count(counting.count_words(_text_lines(spark, base)), TOP_K)
 
 
 def vocabulary_size(spark: SparkSession, base: str) -> DataFrame:
     """One row: lines, non-blank tokens, blank tokens and distinct words."""
-    return counting.vocabulary_summary(_text_lines_spread(spark, base))
+    return counting.vocabulary_summary(_text_lines(spark, base))
 
 
 def approx_distinct_words(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct words per file and overall (``path`` null), within 5%."""
-    return counting.approx_distinct_words(_text_lines_spread(spark, base))
+    return counting.approx_distinct_words(_text_lines(spark, base))
 
 
 def approx_top_words(spark: SparkSession, base: str) -> DataFrame:
     """Words holding at least a thousandth of all words, with estimated counts."""
-    return counting.heavy_hitters(tokens.words(_text_lines_spread(spark, base)))
+    return counting.heavy_hitters(tokens.words(_text_lines(spark, base)))
 
 
 def tokenize_whitespace(spark: SparkSession, base: str) -> DataFrame:
     """Raw tokens of every line: ``(path, offset, pos, word)``."""
-    return tokens.tokenize_whitespace(_text_lines_spread(spark, base))
+    return tokens.tokenize_whitespace(_text_lines(spark, base))
 
 
 def filter_blank_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Non-blank tokens with their position among all tokens of the line."""
-    return tokens.filter_blank_tokens(tokens.tokenize_whitespace(_text_lines_spread(spark, base)))
+    return tokens.filter_blank_tokens(tokens.tokenize_whitespace(_text_lines(spark, base)))
 
 
 def merge_partial_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -230,7 +224,7 @@ def merge_counts_with_new_text(spark: SparkSession, base: str) -> DataFrame:
     """Stored raw counts plus the raw token counts of ``text_lines``; the
     merged table is written (replacing the previous one) and read back."""
     stored = counting.parse_count_lines(read_table(spark, base, "count_shards"))
-    fresh = counting.count_raw_tokens(_text_lines_spread(spark, base))
+    fresh = counting.count_raw_tokens(_text_lines(spark, base))
     out = fresh_folder(spark, "merged-counts")
     write_kv_text(counting.merge_counts(stored, fresh), out, "word", "cnt", mode=OVERWRITE)
     return read_kv_text(spark, out, "word", "cnt")
@@ -284,7 +278,7 @@ def daily_key_totals(spark: SparkSession, base: str) -> DataFrame:
         .partitionBy("day")
         .parquet(out)
     )
-    return spark.read.parquet(out).select(
+    return spark.read.schema("key string, lines bigint, total bigint, day string").parquet(out).select(
         F.col("day").cast("date").alias("day"), "key", "lines", "total"
     )
 
@@ -315,7 +309,7 @@ def daily_bucket_totals(spark: SparkSession, base: str) -> DataFrame:
         .partitionBy("day", "bucket")
         .parquet(out)
     )
-    return spark.read.parquet(out).select(
+    return spark.read.schema("keys bigint, lines bigint, total bigint, day string, bucket int").parquet(out).select(
         F.col("day").cast("date").alias("day"),
         F.col("bucket").cast("int").alias("bucket"),
         F.col("keys").cast("bigint").alias("keys"),
@@ -352,7 +346,7 @@ def sort_within_partitions(spark: SparkSession, base: str) -> DataFrame:
         .partitionBy("bucket")
         .parquet(out)
     )
-    return spark.read.parquet(out).select(F.col("bucket").cast("int").alias("bucket"), "key", "pos")
+    return spark.read.schema("key string, pos bigint, bucket int").parquet(out).select(F.col("bucket").cast("int").alias("bucket"), "key", "pos")
 
 
 def partitioned_key_totals(spark: SparkSession, base: str) -> DataFrame:

@@ -71,4 +71,4 @@ def child_path(spark: SparkSession, parent, name: str):
 def qualified_path(spark: SparkSession, path: str) -> str:
     """Fully qualified URI of a path on its Hadoop file system."""
     fs, hadoop_path = file_system(spark, path)
-    return fs.makeQualified(hadoop_path).toString()
+    return fs.makeQualified(hadoop_path).toUri().toString()

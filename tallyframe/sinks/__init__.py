@@ -1,37 +1 @@
-"""Sinks: text datasets, ``key TAB value`` records and bucketed outputs."""
-
-from tallyframe.sinks.buckets import (
-    read_bucket_files,
-    read_bucket_folders,
-    write_bucket_files,
-    write_bucket_folders,
-)
-from tallyframe.sinks.text import (
-    APPEND,
-    ERROR_IF_EXISTS,
-    OVERWRITE,
-    OwnInputError,
-    parse_kv_lines,
-    read_kv_text,
-    read_lines,
-    refuse_own_input,
-    write_kv_text,
-    write_lines,
-)
-
-__all__ = [
-    "APPEND",
-    "ERROR_IF_EXISTS",
-    "OVERWRITE",
-    "OwnInputError",
-    "parse_kv_lines",
-    "read_bucket_files",
-    "read_bucket_folders",
-    "read_kv_text",
-    "read_lines",
-    "refuse_own_input",
-    "write_bucket_files",
-    "write_bucket_folders",
-    "write_kv_text",
-    "write_lines",
-]
+"""Text, bucketed and versioned outputs."""

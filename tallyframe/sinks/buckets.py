@@ -63,8 +63,9 @@ def write_bucket_folders(
 
 def read_bucket_folders(spark: SparkSession, path: str, key: str = "key", value: str = "total") -> DataFrame:
     """Read a folder-per-bucket output back as ``(bucket, key, value)``."""
-    raw = spark.read.text(path).select(
-        F.col("bucket").cast("int").alias("bucket"), F.col("value").alias("line")
+    folder = F.regexp_extract(F.col("_metadata.file_path"), "/bucket=([0-9]+)/[^/]*$", 1)
+    raw = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        folder.cast("int").alias("bucket"), F.col("value").alias("line")
     )
     return parse_with_bucket(raw, key, value)
 

@@ -1,23 +1 @@
-"""Sources: Parquet tables, text files and whole stored files as DataFrames."""
-
-from tallyframe.sources.files import (
-    data_files,
-    decoded_files,
-    file_inventory_of,
-    file_lines,
-    read_text_files,
-    read_whole_files,
-    stream_whole_files,
-)
-from tallyframe.sources.tables import read_table
-
-__all__ = [
-    "data_files",
-    "decoded_files",
-    "file_inventory_of",
-    "file_lines",
-    "read_table",
-    "read_text_files",
-    "read_whole_files",
-    "stream_whole_files",
-]
+"""Parquet tables, text files and whole stored files as DataFrames."""

@@ -23,12 +23,12 @@ from tallyframe.functions.files import (
 )
 
 
-def read_text_files(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+def read_text_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """One row per line of the text files at ``path``: ``(path, line)``.
 
     Spark's line reader ends lines at LF, CRLF or CR, decompresses ``.gz``
     files and skips names starting with ``_`` or ``.``; blank lines are kept.
-    Files in subfolders are read only when ``recursive`` is set.
+    Files in subfolders are read too, unless ``recursive`` is off.
     """
     return spark.read.option("recursiveFileLookup", str(recursive).lower()).text(path).select(
         F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")

@@ -11,18 +11,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``; filters and projections applied
     later reach the Parquet scan."""
     return spark.read.parquet(table_path(base_dir, name))
-
-
-def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows round-robin when the scan gives fewer partitions than cores.
-
-    A table stored as a few large files or row groups is read by a few tasks,
-    and tokenizing its text then keeps most cores idle. In that case only,
-    the rows are redistributed before the per-row work; a large input,
-    already read by at least as many tasks as there are cores, is returned
-    unchanged and never shuffled.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.operators import counting, deliveries, keyed, routing
-from tallyframe.session import fresh_folder, table_path
+from tallyframe.session import file_system, fresh_folder, table_path
 from tallyframe.sources.files import file_lines
 from tallyframe.sinks.versions import read_current, write_version
 from tallyframe.streaming.tables import compact_log, latest_per_key, read_log, write_batch
@@ -131,19 +131,23 @@ def start_inbox_totals(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist()
         classified = deliveries.classify_deliveries(batch)
         write_batch(deliveries.quarantined(classified), batch_id, f"{root}/quarantine")
-        updates = deliveries.file_key_totals(classified.where(F.col("reason").isNull()))
+        updates = deliveries.file_key_totals(classified.where(F.col("reason").isNull())).unionByName(
+            deliveries.delivery_marks(batch)
+        )
         stored = read_current(spark, f"{root}/file_totals", before=batch_id)
         if stored is None:
             stored = spark.createDataFrame([], FILE_TOTALS_SCHEMA)
         folder = write_version(deliveries.upsert_file_totals(stored, updates), f"{root}/file_totals", batch_id)
         write_batch(deliveries.totals_from_file_totals(spark.read.parquet(folder)), batch_id, f"{root}/key_totals")
+        batch.unpersist()
 
     return _start(unique, checkpoint, handle, "append", available_now, interval)
 
 
-FILE_TOTALS_SCHEMA = "path string, delivery_id bigint, arrived timestamp, key string, lines bigint, total bigint"
+FILE_TOTALS_SCHEMA = "path string, delivery_id bigint, arrived timestamp, key string, lines bigint, total decimal(38,0)"
 QUARANTINE_SCHEMA = "delivery_id bigint, path string, offset bigint, line string, reason string"
 
 
@@ -232,15 +236,17 @@ def read_hourly_key_totals(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _stream_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """A table of the folder as a file stream: the folder is watched and
-    only files named like the table are picked up, each once."""
+    """A table of the folder as a file stream, each of its files read once.
+
+    A table may be a folder of part files or a single file; file streams
+    watch folders, so for a single file that is the folder around it.
+    """
     path = table_path(base, name)
-    file_name = path.rsplit("/", 1)[-1]
-    return (
-        spark.readStream.schema(spark.read.parquet(path).schema)
-        .option("pathGlobFilter", file_name)
-        .parquet(base)
-    )
+    stream = spark.readStream.schema(spark.read.parquet(path).schema)
+    fs, hadoop_path = file_system(spark, path)
+    if fs.getFileStatus(hadoop_path).isDirectory():
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(base)
 
 
 def _run(query: StreamingQuery) -> None:

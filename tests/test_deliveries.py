@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from tallyframe.operators import deliveries
 
 T0 = dt.datetime(2026, 1, 1)
@@ -18,9 +16,7 @@ def inbox(spark, rows):
 
 
 def latest_totals(df):
-    rows = deliveries.latest_delivery_rows(df)
-    classified = deliveries.classify_deliveries(rows)
-    file_totals = deliveries.file_key_totals(classified.where(F.col("reason").isNull()))
+    file_totals, _ = deliveries.latest_file_totals(df)
     return {r.key: (r.lines, r.total) for r in deliveries.totals_from_file_totals(file_totals).collect()}
 
 
@@ -78,3 +74,18 @@ def test_merging_batches_into_the_versioned_table(spark, scratch):
     assert {r.key: (r.lines, r.total) for r in totals.collect()} == {"x": (1, 4), "y": (1, 1)}
     assert spark.read.parquet(quarantine).count() == 1
     assert sorted(name[:8] for name in os.listdir(table)) == ["v=000001", "v=000002"]
+
+
+def test_a_latest_delivery_without_valid_lines_replaces_the_earlier_one(spark, scratch):
+    from tallyframe.plans.jobs import merge_deliveries
+    from tallyframe.sinks.versions import read_current
+
+    later, most = T0 + dt.timedelta(days=1), 2**63 - 1
+    first = [(1, T0, "/a", 0, "x 10"), (2, T0, "/b", 0, f"y {most}"), (2, T0, "/b", 9, "y 1")]
+    second = [(3, later, "/a", 0, "malformed"), (4, later, "/b", 0, "y 2")]
+    assert latest_totals(inbox(spark, first + second)) == {"y": (1, 2)}
+    table, quarantine = f"{scratch}/file_totals", f"{scratch}/quarantine"
+    merge_deliveries(inbox(spark, first), table, quarantine)
+    merge_deliveries(inbox(spark, second), table, quarantine)
+    totals = deliveries.totals_from_file_totals(read_current(spark, table))
+    assert {r.key: (r.lines, r.total) for r in totals.collect()} == {"y": (1, 2)}

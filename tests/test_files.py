@@ -65,7 +65,7 @@ def test_text_and_binary_sources_on_disk(spark, tmp_path):
     (root / ".h").write_bytes(b"hidden\n")
     (root / "e").write_bytes(b"")
     (root / "sub" / "n").write_bytes(b"nested\n")
-    lines = sorted(r.line for r in read_text_files(spark, str(root)).collect())
+    lines = sorted(r.line for r in read_text_files(spark, str(root), recursive=False).collect())
     assert lines == ["", "a", "b", "c", "d", "zz"]
     nested = sorted(r.line for r in read_text_files(spark, str(root), recursive=True).collect())
     assert nested == ["", "a", "b", "c", "d", "nested", "zz"]

@@ -34,14 +34,12 @@ def test_only_gzip_files_pass_through_python(spark, data_dir):
     assert plan.count("ArrowEvalPython") == 1
 
 
-def test_spreading_only_touches_inputs_with_few_partitions(spark):
-    from tallyframe.sources.tables import spread_rows
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread_rows(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(0, 1000, 1, cores * 2)
-    assert spread_rows(wide) is wide
+def test_delivery_totals_shuffle_no_lines(spark, data_dir):
+    from tallyframe.operators.deliveries import latest_file_totals
+
+    totals, _ = latest_file_totals(spark.read.parquet(f"{data_dir}/sf0.001/amount_inbox.parquet"))
+    above_first_shuffle = plan_of(totals).split("Scan parquet")[0]
+    assert "keys=[" not in above_first_shuffle or "line#" not in above_first_shuffle.split("Exchange")[0]
 
 
 def test_heavy_hitter_sketches_merge_in_two_levels(spark):

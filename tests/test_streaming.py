@@ -85,8 +85,7 @@ def test_inbox_totals_replace_redeliveries_across_batches(spark, scratch):
         run(S.start_inbox_totals(landing.stream(), root, ckpt, available_now=True))
     got = {r.key: (r.lines, r.total) for r in S.read_inbox_totals(spark, root).collect()}
     assert got == {"x": (2, 4), "z": (1, 4)}
-    rows = deliveries.classify_deliveries(deliveries.latest_delivery_rows(landing.batch()))
-    batch = deliveries.totals_from_file_totals(deliveries.file_key_totals(rows.where("reason is null")))
+    batch = deliveries.totals_from_file_totals(deliveries.latest_file_totals(landing.batch())[0])
     assert {r.key: (r.lines, r.total) for r in batch.collect()} == got
     assert [r.line for r in S.read_inbox_quarantine(spark, root).collect()] == ["bad"]
 
