@@ -117,7 +117,7 @@ class ToxicityModel:
         for _ in range(3):
             top = np.lexsort((score, text))[last]
             self.network.train(x[:, top], real[:, top], labels, steps)
-            score = self.network.forward(x, real)
+            score = np.concatenate([self.network.forward(x[:, k : k + 8192], real[:, k : k + 8192]) for k in range(0, x.shape[1], 8192)])
         if share:
             odds = lambda p: np.log(p / (1 - p))
             self.network.p["k"] += np.float32(odds(share) - odds(labels.mean()))
