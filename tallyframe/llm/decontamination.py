@@ -71,7 +71,10 @@ class Passages:
         # One row for each place of the q-gram in the benchmark.
         times = self.count[found]
         row = np.repeat(self.first[found] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        item, diagonal = self.item[row], np.repeat(near, times) - self.at[row]
+        item = self.item[row]
+        # A passage with too few hits in the whole text has too few in any band.
+        enough = (np.bincount(item, minlength=len(self.bound)) >= self.bound)[item]
+        item, diagonal = item[enough], np.repeat(near, times)[enough] - self.at[row[enough]]
         width = self.edits[item] + 1
         low = diagonal + self.size[item]  # not below 0
         keys = np.concatenate([item << 40 | low // width + 1, item << 40 | low // width])
