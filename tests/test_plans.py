@@ -38,8 +38,8 @@ def test_delivery_totals_shuffle_no_lines(spark, data_dir):
     from tallyframe.operators.deliveries import latest_file_totals
 
     totals, _ = latest_file_totals(spark.read.parquet(f"{data_dir}/sf0.001/amount_inbox.parquet"))
-    above_first_shuffle = plan_of(totals).split("Scan parquet")[0]
-    assert "keys=[" not in above_first_shuffle or "line#" not in above_first_shuffle.split("Exchange")[0]
+    moved = [row for row in plan_of(totals).splitlines() if "Aggregate" in row or "Exchange" in row]
+    assert moved and not any("line#" in row for row in moved)
 
 
 def test_heavy_hitter_sketches_merge_in_two_levels(spark):
