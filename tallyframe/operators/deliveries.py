@@ -9,10 +9,11 @@ offset)`` count once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.operators.keyed import checked_long, classify_key_value, exact_sum
+from tallyframe.operators.keyed import LONG_MAX, LONG_MIN, checked_long, classify_key_value, exact_sum
+from tallyframe.operators.quality import utc_day
 
 DELIVERY_COLUMNS = ("delivery_id", "arrived", "path", "offset")
 FILE_TOTAL_KEYS = ["path", "delivery_id", "arrived", "key"]
@@ -168,3 +169,61 @@ def redelivered_files(inbox: DataFrame) -> DataFrame:
         .where(F.col("deliveries") >= 2)
         .select("path", "deliveries", "first_arrived", "last_arrived", "latest_delivery_id")
     )
+
+
+def key_totals_history(inbox: DataFrame) -> DataFrame:
+    """``(day, key, lines, total)`` for each UTC day on which a key's lines or
+    total changed.
+
+    At a day's end every path counts with its latest delivery so far. That
+    delivery adds its totals on its own day and takes them back on the day of
+    the one that replaces it, so a key's figures are a running sum of changes,
+    one for each day and key. A delivery without a valid line replaces the
+    earlier one too.
+    """
+    per_day = (
+        deliveries_of(inbox)
+        .groupBy("path", utc_day("arrived").alias("day"))
+        .agg(F.max_by("delivery_id", delivery_version()).alias("delivery_id"))
+    )
+    replaced = F.lead("day").over(Window.partitionBy("path").orderBy("day"))
+    counting = per_day.withColumn("replaced", replaced)
+    valid = classify_deliveries(inbox).where(F.col("reason").isNull()).select(*DELIVERY_COLUMNS, "key", "value").distinct()
+    totals = file_key_totals(valid).join(counting, ["path", "delivery_id"])
+    added = totals.select("day", "key", "lines", "total")
+    taken = totals.where(F.col("replaced").isNotNull()).select(
+        F.col("replaced").alias("day"), "key", (-F.col("lines")).alias("lines"), (-F.col("total")).alias("total")
+    )
+    changes = _add_up(added.unionByName(taken), ["day", "key"]).where("lines <> 0 OR total <> 0")
+    so_far = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return changes.select(
+        "day", "key", F.sum("lines").over(so_far).alias("lines"),
+        F.sum(F.col("total").cast("decimal(28,0)")).over(so_far).alias("total"),
+    ).select("day", "key", "lines", checked_long("total").alias("total"))
+
+
+def whole_delivery_totals(inbox: DataFrame) -> DataFrame:
+    """``(delivery_id, path, key, lines, bad_lines, total)`` of every delivery;
+    malformed lines count under the key null."""
+    classified = classify_deliveries(inbox).select(
+        *DELIVERY_COLUMNS, F.when(F.col("reason").isNull(), F.col("key")).alias("key"), "value", "reason"
+    )
+    return classified.distinct().groupBy("delivery_id", "path", "key").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("reason").alias("bad_lines"),
+        exact_sum("value").cast("decimal(38,0)").alias("total"),
+    )
+
+
+def load_log(delivery_totals: DataFrame) -> DataFrame:
+    """``(delivery_id, path, loaded, lines, total)``: a delivery is loaded if all
+    its lines parse and their sum fits 64 bits; a refused one has no total."""
+    summed = delivery_totals.groupBy("delivery_id", "path").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("bad_lines").alias("bad_lines"),
+        F.sum(F.col("total").cast("decimal(28,0)")).alias("total"),
+    )
+    loaded = (F.col("bad_lines") == 0) & F.col("total").between(LONG_MIN, LONG_MAX)
+    return summed.withColumn("loaded", loaded).select(
+        "delivery_id", "path", "loaded", "lines", F.when(F.col("loaded"), F.col("total").cast("bigint")).alias("total")
+    )

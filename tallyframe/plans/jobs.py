@@ -17,7 +17,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyframe.functions.files import is_hidden_path
 from tallyframe.operators import deliveries
 from tallyframe.operators.counting import count_raw_tokens, count_words, merge_counts
 from tallyframe.operators.keyed import parse_key_value, sum_by_key
@@ -28,10 +30,11 @@ from tallyframe.operators.routing import (
     route_by_key,
     route_by_table,
 )
+from tallyframe.session import file_system
 from tallyframe.sinks.buckets import write_bucket_files, write_bucket_folders
 from tallyframe.sinks.text import APPEND, ERROR_IF_EXISTS, OVERWRITE, write_kv_text
 from tallyframe.sinks.versions import read_current, write_version
-from tallyframe.sources.files import file_lines, read_text_files, read_whole_files
+from tallyframe.sources.files import file_inventory_of, file_lines, read_text_files, read_whole_files
 
 
 def word_count_lines(lines: DataFrame, output: str, line: str = "line") -> DataFrame:
@@ -174,3 +177,39 @@ def merge_deliveries(inbox: DataFrame, file_totals: str, quarantine: str) -> str
     stored = read_current(spark, file_totals)
     merged = updates if stored is None else deliveries.upsert_file_totals(stored, updates)
     return write_version(merged, file_totals)
+
+
+def load_whole_deliveries(inbox: DataFrame, output: str) -> DataFrame:
+    """Load each delivery whole or not at all; ``output`` must be new.
+
+    ``<output>/log`` tells for each delivery whether it was loaded, and
+    ``<output>/totals`` holds the key totals of the loaded ones. The log is
+    written first and decides what enters the totals. A key's total within one
+    delivery may exceed 64 bits where other keys offset it, so totals are
+    decimals. Returns the log.
+    """
+    totals = deliveries.whole_delivery_totals(inbox)
+    deliveries.load_log(totals).write.parquet(f"{output}/log")
+    log = inbox.sparkSession.read.schema(LOAD_LOG_SCHEMA).parquet(f"{output}/log")
+    loaded = totals.join(log.where("loaded"), ["delivery_id", "path"], "left_semi")
+    loaded.drop("bad_lines").write.parquet(f"{output}/totals")
+    return log
+
+
+LOAD_LOG_SCHEMA = "delivery_id bigint, path string, loaded boolean, lines bigint, total bigint"
+
+
+def list_stored_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """List the data files below ``folder`` into a table at ``output``.
+
+    ``(path, length, modification_time)`` for each file of any depth; ``path``
+    starts with '/' at the folder and is spelled as in storage. Empty files and
+    those with a name or subfolder starting with '_' or '.' are left out. No
+    file is opened. ``output`` must be new. Returns the listing.
+    """
+    fs, root = file_system(spark, folder)
+    start = len(fs.makeQualified(root).toString().rstrip("/"))
+    below = F.expr(f"substr(path, {start + 1})")
+    listing = file_inventory_of(spark, folder, recursive=True).withColumn("path", below)
+    listing.where(~is_hidden_path("path") & (F.col("length") > 0)).write.parquet(output)
+    return spark.read.schema("path string, length bigint, modification_time timestamp").parquet(output)

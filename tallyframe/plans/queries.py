@@ -23,10 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tallyframe.operators import counting, deliveries, files, keyed, listing, quality, ranking, routing, tokens
+from tallyframe.operators import counting, deliveries, files, keyed, listing, quality, ranking, routing, search, tokens
 from tallyframe.plans import jobs
 from tallyframe.session import fresh_folder
 from tallyframe.sinks.buckets import read_bucket_files, read_bucket_folders
+from tallyframe.sinks.merged import merge_text_by_folder as write_merged_text
+from tallyframe.sinks.merged import read_merged_text
 from tallyframe.sinks.versions import read_current
 from tallyframe.sinks.text import (
     APPEND,
@@ -104,6 +106,14 @@ def word_count_from_files(spark: SparkSession, base: str) -> DataFrame:
     return read_kv_text(spark, out, "word", "cnt")
 
 
+def merge_text_by_folder(spark: SparkSession, base: str) -> DataFrame:
+    """The stored files of each directory merged into large text files, read
+    back as ``(directory, line_no, line)``."""
+    out = fresh_folder(spark, "merged-text")
+    write_merged_text(_raw_files(spark, base), out)
+    return read_merged_text(spark, out)
+
+
 # ------------------------------------------------------------------- sinks
 
 
@@ -230,6 +240,18 @@ def merge_counts_with_new_text(spark: SparkSession, base: str) -> DataFrame:
     return read_kv_text(spark, out, "word", "cnt")
 
 
+def search_index(spark: SparkSession, base: str) -> DataFrame:
+    """The lines that hold each word, written for quick lookup and read back."""
+    out = fresh_folder(spark, "search-index")
+    search.write_search_index(_text_lines(spark, base), out)
+    return search.read_search_index(spark, out)
+
+
+def file_keywords(spark: SparkSession, base: str) -> DataFrame:
+    """The ten words that best tell each text file from the others."""
+    return search.file_keywords(_text_lines(spark, base))
+
+
 # ------------------------------------------------------------- key amounts
 
 
@@ -431,6 +453,19 @@ def redelivered_files(spark: SparkSession, base: str) -> DataFrame:
     return deliveries.redelivered_files(_inbox(spark, base))
 
 
+def key_totals_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each key's lines and total on every day they changed, as deliveries
+    arrived; the history is written and read back."""
+    out = fresh_folder(spark, "key-totals-history")
+    deliveries.key_totals_history(_inbox(spark, base)).write.parquet(out)
+    return spark.read.schema("day date, key string, lines bigint, total bigint").parquet(out)
+
+
+def load_whole_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    """Deliveries loaded whole or refused, as the load log tells."""
+    return jobs.load_whole_deliveries(_inbox(spark, base), fresh_folder(spark, "whole-deliveries"))
+
+
 def merge_key_totals(spark: SparkSession, base: str) -> DataFrame:
     """Totals of the loaded amount files plus those of the latest inbox
     deliveries; the merged table replaces the previous one."""

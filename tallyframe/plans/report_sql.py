@@ -255,8 +255,67 @@ REPEATED_TEXT_ROWS_SQL = """
 SELECT path, count(*) AS rows, count(DISTINCT "offset") AS distinct_rows, count(*) - count(DISTINCT "offset") AS repeated_rows
 FROM text_lines GROUP BY path HAVING count(*) > count(DISTINCT "offset")"""
 
+SEARCH_INDEX_SQL = f"""
+SELECT word, path, "offset", count(*) AS cnt
+FROM (SELECT path, "offset", unnest({word_list_sql('line')}) AS word
+      FROM (SELECT DISTINCT ON (path, "offset") * FROM text_lines))
+GROUP BY ALL"""
+
+FILE_KEYWORDS_SQL = f"""
+WITH counts AS (
+  SELECT path, word, count(*) AS cnt
+  FROM (SELECT path, unnest({word_list_sql('line')}) AS word FROM text_lines) GROUP BY ALL
+),
+scored AS (
+  SELECT path, word, cnt, round(cnt * ln((SELECT count(DISTINCT path) FROM counts) / count(*) OVER (PARTITION BY word)), 6) AS score
+  FROM counts
+)
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS INTEGER) AS rank, word, cnt, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10"""
+
+# For each day and path with a delivery up to then, the delivery that counts;
+# figures of all days are then compared with those of the day before.
+KEY_TOTALS_HISTORY_SQL = f"""
+WITH inbox AS (
+  SELECT DISTINCT ON (delivery_id, "offset") *, CAST(timezone('UTC', arrived) AS DATE) AS arrived_day FROM amount_inbox
+),
+days AS (SELECT DISTINCT arrived_day AS day FROM inbox),
+counting AS (
+  SELECT day, path, arg_max(delivery_id, (arrived, delivery_id)) AS delivery_id
+  FROM days JOIN inbox ON arrived_day <= day GROUP BY day, path
+),
+parsed AS ({_CLASSIFY.format(table='inbox')}),
+per_file AS (
+  SELECT path, delivery_id, key, count(*) AS n, sum(value) AS amount FROM parsed WHERE reason IS NULL GROUP BY ALL
+),
+figures AS (SELECT day, key, sum(n) AS lines, sum(amount) AS total FROM counting JOIN per_file USING (path, delivery_id) GROUP BY ALL),
+every_day AS (
+  SELECT day, key, coalesce(lines, 0) AS lines, coalesce(total, 0) AS total
+  FROM days CROSS JOIN (SELECT DISTINCT key FROM figures) LEFT JOIN figures USING (day, key)
+),
+compared AS (
+  SELECT *, lag(lines, 1, 0) OVER w AS lines_before, lag(total, 1, 0) OVER w AS total_before
+  FROM every_day WINDOW w AS (PARTITION BY key ORDER BY day)
+)
+SELECT day, key, CAST(lines AS BIGINT) AS lines, CAST(total AS BIGINT) AS total
+FROM compared WHERE lines <> lines_before OR total <> total_before"""
+
+LOAD_WHOLE_DELIVERIES_SQL = f"""
+WITH inbox AS (SELECT DISTINCT ON (delivery_id, "offset") * FROM amount_inbox),
+summed AS (
+  SELECT delivery_id, path, count(*) AS lines, count(reason) AS bad, sum(value) AS total
+  FROM ({_CLASSIFY.format(table='inbox')}) GROUP BY ALL
+)
+SELECT delivery_id, path, bad = 0 AND TRY_CAST(total AS BIGINT) IS NOT NULL AS loaded, lines,
+       CASE WHEN bad = 0 THEN TRY_CAST(total AS BIGINT) END AS total
+FROM summed"""
+
 
 REPORT_SQL = {
+    "search_index": SEARCH_INDEX_SQL,
+    "file_keywords": FILE_KEYWORDS_SQL,
+    "key_totals_history": KEY_TOTALS_HISTORY_SQL,
+    "load_whole_deliveries": LOAD_WHOLE_DELIVERIES_SQL,
     "scan_whole_files": SCAN_WHOLE_FILES_SQL,
     "file_checksums": FILE_CHECKSUMS_SQL,
     "duplicate_file_groups": DUPLICATE_FILE_GROUPS_SQL,

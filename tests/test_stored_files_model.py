@@ -65,3 +65,15 @@ def test_word_count_from_files(spark, case):
     base, files = case
     got = {r.word: r.cnt for r in Q.word_count_from_files(spark, base).collect()}
     assert got == dict(Counter(w for lines in files.values() for x in lines for w in words(x)))
+
+
+def test_files_of_a_folder_merge_in_path_order(spark, case):
+    base, files = case
+    want, counted = Counter(), Counter()
+    for path in sorted(files, key=lambda p: p.encode()):
+        directory = path.rsplit("/", 1)[0] or "/"
+        for line in files[path]:
+            counted[directory] += 1
+            want[directory, counted[directory], line] += 1
+    got = Counter(map(tuple, Q.merge_text_by_folder(spark, base).collect()))
+    assert got == want
