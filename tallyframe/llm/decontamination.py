@@ -15,75 +15,86 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.words import mixed
+from tallyframe.llm.words import slices
 
 Q = 8
+BASE = 0x9E3779B97F4A7C15
 #: Characters of benchmark text that one pass over the documents looks for.
 BLOCK_CHARS = 4_000_000
-FILTER_BITS = 24
+#: Bytes of document text searched together; a longer text is searched whole.
+TOGETHER = 1 << 18
 
 
-def normal(text: str | None) -> np.ndarray:
-    """Code points of a text in lower case, each run of white space one space."""
-    plain = " ".join((text or "").lower().split())
-    return np.frombuffer(plain.encode("utf-32-le", "surrogatepass"), np.uint32)
+def normal(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of all texts in lower case, each run of white space one
+    space, and where each text starts, with a last entry for the end."""
+    plain = [" ".join((t or "").lower().split()) for t in texts]
+    at = np.cumsum([0, *map(len, plain)])
+    return np.frombuffer("".join(plain).encode("utf-32-le", "surrogatepass"), np.uint32), at
 
 
 def gram_hashes(chars: np.ndarray) -> np.ndarray:
-    """A hash for each run of Q characters."""
-    n = max(len(chars) - Q + 1, 0)
-    out = np.zeros(n, np.uint64)
-    for k in range(Q):
-        out *= np.uint64(0x100000001B3)
-        out += chars[k : k + n]
-    return mixed(out)
+    """A hash for each run of Q characters, from those of half the length."""
+    out, length = (chars + np.uint64(1)) * np.uint64(BASE), 1
+    while length < Q:
+        out = out[:-length] * np.uint64(pow(BASE, 2 * length + 1, 1 << 64)) + out[length:]
+        out ^= out >> np.uint64(32)
+        length *= 2
+    return out * np.uint64(BASE)
 
 
 class Passages:
     """The q-grams of some benchmark passages, ready to be looked up."""
 
     def __init__(self, items: list[tuple[int, str]], max_edits: float):
-        self.ids = [i for i, _ in items]
-        self.chars = [normal(t) for _, t in items]
-        self.size = np.array([len(c) for c in self.chars], np.int64)
+        self.ids = np.array([i for i, _ in items], np.int64)
+        chars, at = normal([t for _, t in items])
+        self.chars = np.split(chars, at[1:-1])
+        self.size = np.diff(at)
         # No more edits than leave at least two shared q-grams.
         self.edits = np.clip((self.size - Q - 1) // Q, 0, (self.size * max_edits).astype(np.int64))
         self.bound = np.maximum(self.size - Q + 1 - self.edits * Q, 1)
-        grams = [gram_hashes(c) for c in self.chars]
+        grams = [gram_hashes(c) if len(c) >= Q else np.zeros(0, np.uint64) for c in self.chars]
         every = np.concatenate([*grams, np.zeros(0, np.uint64)])
         order = np.argsort(every, kind="stable")
         self.item = np.repeat(np.arange(len(items)), [len(g) for g in grams])[order]
         self.at = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, np.int64)])[order].astype(np.int64)
         self.grams, self.first, self.count = np.unique(every[order], return_index=True, return_counts=True)
-        self.seen = np.zeros(1 << FILTER_BITS, bool)
-        self.seen[self.grams >> np.uint64(64 - FILTER_BITS)] = True
-
-    def regions(self, chars: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """``(item, from, to)``: diagonals that share enough q-grams."""
+        # A table by leading bits, one place in sixteen taken, rules most q-grams out.
+        self.shift = np.uint64(64 - (16 * len(every) + 1024).bit_length())
+        self.seen = np.zeros(1 << (64 - int(self.shift)), bool)
+        self.seen[self.grams >> self.shift] = True
+
+    def regions(self, chars: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """``(text, item, from, to)``: diagonals of texts that lie one after the
+        other in ``chars`` and share enough q-grams with a passage."""
+        if len(chars) < Q or not len(self.grams):
+            return
         hashes = gram_hashes(chars)
-        near = np.flatnonzero(self.seen[hashes >> np.uint64(64 - FILTER_BITS)])
-        found = np.searchsorted(self.grams, hashes[near])
-        found[found == len(self.grams)] = 0
-        hit = self.grams[found] == hashes[near] if len(self.grams) else np.zeros(0, bool)
+        near = np.flatnonzero(self.seen[hashes >> self.shift])
+        found = np.minimum(np.searchsorted(self.grams, hashes[near]), len(self.grams) - 1)
+        hit = self.grams[found] == hashes[near]
         near, found = near[hit], found[hit]
-        if not len(near):
-            return
+        text = np.searchsorted(at, near, side="right") - 1
+        hit = near + Q <= at[text + 1]
+        near, found, text = near[hit], found[hit], text[hit]
         # One row for each place of the q-gram in the benchmark.
         times = self.count[found]
         row = np.repeat(self.first[found] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        item = self.item[row]
+        item, text = self.item[row], np.repeat(text, times)
         # A passage with too few hits in the whole text has too few in any band.
-        enough = (np.bincount(item, minlength=len(self.bound)) >= self.bound)[item]
-        item, diagonal = item[enough], np.repeat(near, times)[enough] - self.at[row[enough]]
-        width = self.edits[item] + 1
-        low = diagonal + self.size[item]  # not below 0
-        keys = np.concatenate([item << 40 | low // width + 1, item << 40 | low // width])
-        keys, n = np.unique(keys, return_counts=True)
-        for key in keys[n >= self.bound[keys >> 40]].tolist():
-            which, band = key >> 40, key & (1 << 40) - 1
+        pairs, pair, n = np.unique(text * len(self.size) + item, return_inverse=True, return_counts=True)
+        enough = n[pair] >= self.bound[item]
+        item, text, pair = item[enough], text[enough], pair[enough]
+        diagonal = np.repeat(near, times)[enough] - at[text] - self.at[row[enough]]
+        band = (diagonal + self.size[item]) // (self.edits[item] + 1)  # not below 0
+        keys, n = np.unique(np.concatenate([pair << 40 | band + 1, pair << 40 | band]), return_counts=True)
+        which = pairs[keys >> 40] % len(self.size)
+        for key in keys[n >= self.bound[which]].tolist():
+            text, which = divmod(int(pairs[key >> 40]), len(self.size))
             step = int(self.edits[which]) + 1
-            start = (band - 1) * step - int(self.size[which])
-            yield which, start, start + 2 * step - 1
+            start = ((key & (1 << 40) - 1) - 1) * step - int(self.size[which])
+            yield text, which, start, start + 2 * step - 1
 
     def distance(self, chars: np.ndarray, which: int, low: int, high: int) -> int:
         """Fewest edits that turn the passage into a part of the text whose
@@ -93,9 +104,13 @@ class Passages:
         padded = np.full(len(passage) + width, np.uint32(0xFFFFFFFF))
         start, end = max(low, 0), min(low + len(padded), len(chars))
         padded[start - low : max(end - low, start - low)] = chars[start:end]
-        exact = np.lib.stride_tricks.sliding_window_view(padded, len(passage))[:width]
-        if (exact == passage).all(axis=1).any():
+        equal = np.lib.stride_tricks.sliding_window_view(padded, len(passage))[:width] == passage
+        if equal.all(axis=1).any():
             return 0
+        # Each edit also breaks at most four runs of four characters.
+        fours = equal[:, 3:] & equal[:, 2:-1] & equal[:, 1:-2] & equal[:, :-3]
+        if np.count_nonzero(fours.any(axis=0)) < len(passage) - 3 - 4 * self.edits[which]:
+            return int(self.edits[which]) + 1
         column = np.arange(width)
         row = np.zeros(width, np.int64)
         for k, char in enumerate(passage):
@@ -106,13 +121,15 @@ class Passages:
                 break
         return int(row.min())
 
-    def found_in(self, text: str | None) -> list[int]:
-        """Places in the benchmark of the passages that a text holds."""
-        chars, found = normal(text), set()
-        for which, low, high in self.regions(chars):
-            if which not in found and self.distance(chars, which, low, high) <= self.edits[which]:
-                found.add(which)
-        return sorted(found)
+    def found_in(self, texts: list[str | None]) -> np.ndarray:
+        """Rows ``(text, item)``, ascending, for each passage that a text holds;
+        both are places in their lists."""
+        chars, at = normal(texts)
+        found = set()
+        for text, which, low, high in self.regions(chars, at):
+            if (text, which) not in found and self.distance(chars[at[text] : at[text + 1]], which, low, high) <= self.edits[which]:
+                found.add((text, which))
+        return np.array(sorted(found), np.int64).reshape(-1, 2)
 
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple[int, str]]]:
@@ -132,15 +149,14 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list
 def _searched(passages, text_col: str, clean: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [passages.value.found_in(t.as_py()) for t in batch.column(text_col)]
-            if clean:
-                yield batch.filter(pa.array([not f for f in found], pa.bool_()))
-            else:
-                rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
-                items = [passages.value.ids[x] for f in found for x in f]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(items, pa.int64())], names=["doc_id", "item_id"]
-                )
+            for part in slices(batch, text_col, TOGETHER):
+                text, item = passages.value.found_in(part.column(text_col).to_pylist()).T
+                if clean:
+                    yield part.filter(pa.array(~np.isin(np.arange(len(part)), text)))
+                else:
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column(0).take(pa.array(text)), pa.array(passages.value.ids[item])], names=["doc_id", "item_id"]
+                    )
 
     return run
 
