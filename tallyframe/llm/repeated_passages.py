@@ -200,6 +200,22 @@ def covered(strings: np.ndarray, about: np.ndarray) -> np.ndarray:
     return np.stack([about[row[begins], 0], about[row[begins], 1], start[begins], start[ends] + LENGTH], axis=1)
 
 
+def repeated_whole(string: np.ndarray, about: np.ndarray) -> np.ndarray:
+    """Which rows have an earlier one with the same string and as many bytes
+    before the anchor, so that each of their passages also starts earlier.
+
+    ``string`` numbers the different strings. A passage that very many texts
+    share thus leaves one row to compare with others.
+    """
+    order = np.lexsort((about[:, 2], about[:, 0], about[:, 4], about[:, 3], string))
+    same = np.stack([string, about[:, 3], about[:, 4]], axis=1)[order]
+    new = np.append(True, (same[1:] != same[:-1]).any(axis=1))[: len(order)]
+    first = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+    again = np.zeros(len(order), bool)
+    again[order] = (about[order][:, [0, 2]] != about[first][:, [0, 2]]).any(axis=1)
+    return again
+
+
 def _merge_part(group: pa.Table) -> pa.Table:
     runs = list(zip(*(group.column(c).to_pylist() for c in ("shared", "rests")), strict=True))
     sources, prefixes, strings = merged(runs)
@@ -208,11 +224,16 @@ def _merge_part(group: pa.Table) -> pa.Table:
     rows = np.empty((len(sources), 5), np.int64)
     for k, part in enumerate(about):
         rows[sources == k] = part
-    groups = np.append(np.flatnonzero(np.array(prefixes) < GRAM), len(strings))
-    out, start = [], 0
-    while start < len(strings):
+    prefixes = np.array(prefixes, np.int64)
+    again = repeated_whole(np.cumsum(prefixes < WIDTH), rows)
+    twins, kept = rows[again], np.flatnonzero(~again)
+    out = [np.stack([twins[:, 0], twins[:, 1], twins[:, 2] - twins[:, 4], twins[:, 2] - twins[:, 3] + LENGTH], axis=1)]
+    group = np.cumsum(prefixes < GRAM)[kept]
+    groups, start = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(kept)), 0
+    while start < len(kept):
         end = int(groups[min(np.searchsorted(groups, start + COMPARED), len(groups) - 1)])
-        out.append(covered(np.frombuffer(b"".join(strings[start:end]), np.uint8).reshape(-1, WIDTH), rows[start:end]))
+        chosen = kept[start:end]
+        out.append(covered(np.frombuffer(b"".join([strings[k] for k in chosen.tolist()]), np.uint8).reshape(-1, WIDTH), rows[chosen]))
         start = end
     found = np.concatenate(out)
     return pa.table({name: found[:, k] for k, name in enumerate(("doc", "text_key", "start", "end"))})
