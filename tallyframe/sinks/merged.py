@@ -36,9 +36,9 @@ def merge_text_by_folder(files: DataFrame, path: str, max_lines: int = 500_000)
 def read_merged_text(spark: SparkSession, path: str) -> DataFrame:
     """``(directory, line_no, line)`` of merged text; lines count from 1 through
     the whole directory."""
-    stored = spark.read.format("binaryFile").schema(
-        "path string, modificationTime timestamp, length bigint, content binary, directory string"
-    ).load(path)
+    stored = spark.read.format("binaryFile").load(path)
+    if "directory" not in stored.columns:  # nothing was merged
+        stored = stored.withColumn("directory", F.lit(None).cast("string"))
     # part-<task>-<id>.c<file of the task>.txt
     number = [F.regexp_extract("path", p, 1).cast("int") for p in (r"/part-([0-9]+)-[^/]*\z", r"[.-]c([0-9]+)[^/]*\z")]
     # Written from checked text, so a byte-order mark here is part of a line.

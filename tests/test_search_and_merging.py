@@ -34,6 +34,11 @@ def test_merged_files_follow_the_volume_of_text(spark, scratch):
     assert got == [("/a b", k + 1, line) for k, line in enumerate(lines)]
 
 
+def test_merging_no_files_gives_no_lines(spark, scratch):
+    merge_text_by_folder(spark.createDataFrame([], "path string, content binary"), f"{scratch}/merged")
+    assert read_merged_text(spark, f"{scratch}/merged").count() == 0
+
+
 def test_a_refused_delivery_leaves_nothing_in_the_totals(spark, scratch):
     # Deliveries made up for the test: 2 has a malformed line, 3 sums beyond 64 bits.
     at, most = dt.datetime(2024, 1, 1), 2**63 - 1
