@@ -74,12 +74,14 @@ def completed(parts: DataFrame, reach: int) -> DataFrame:
 
     An interval join: texts are cut into scopes of ``reach`` characters, each
     scope keeps only how near the parts of either role come to it from before
-    and behind, and a candidate is joined to its own scope.
+    and behind, and a candidate is joined to every scope from its start to its
+    end.
     """
     secret = F.col("kind").isin([k for k, v in enumerate(KINDS.values()) if v[3]])
-    parts = parts.select("*", secret.alias("secret"), F.floor(F.col("start") / reach).alias("scope"))
+    begin, end = F.floor(F.col("start") / reach), F.floor(F.col("end") / reach)
+    parts = parts.select("*", secret.alias("secret"))
     # A long part lies in every scope that it touches.
-    spread = parts.withColumn("in", F.explode(F.sequence(F.col("scope") - 1, F.floor((F.col("end") - 1) / reach) + 1)))
+    spread = parts.withColumn("in", F.explode(F.sequence(begin - 1, end + 1)))
     first, last = F.col("in") * reach, (F.col("in") + 1) * reach
     near = spread.groupBy("row", "in", "secret").agg(
         F.max(F.when(F.col("start") < first, F.col("end"))).alias("ends_before"),
@@ -89,9 +91,11 @@ def completed(parts: DataFrame, reach: int) -> DataFrame:
     near = near.select("row", F.col("in").alias("scope"), (~F.col("secret")).alias("secret"), "ends_before", "starts_after", "inside")
     return (
         parts.where(F.col("kind") >= len(BASE))
+        .withColumn("scope", F.explode(F.sequence(begin, end)))
         .join(near, ["row", "scope", "secret"])
         .where(F.col("inside") | (F.col("start") - F.col("ends_before") <= reach) | (F.col("starts_after") - F.col("end") <= reach))
         .select("row", "start", "kind", "end")
+        .distinct()
     )
 
 
