@@ -1,17 +1,17 @@
 """Score texts with a two-word language model kept in a Bloom filter.
 
-The filter holds quantised counts: a pair of words whose count has level q is
-entered once for each level from 1 to q, and its level is read back by asking
-for one level after another until the answer is no. It covers pairs of the
-``PAIR_WORDS`` most frequent words, which bounds its size whatever the corpus;
-single words are counted exactly, all of them.
+The filter holds quantised counts: a word or pair of words whose count has
+level q is entered once for each level from 1 to q, and its level is read back
+by asking for one level after another until the answer is no. It covers every
+word and pair of the corpus and grows with them. Where it outgrows what every
+task can hold, the words and pairs of each text are joined to their levels
+instead. Single words are counted exactly, all of them. Words and pairs go by
+64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,69 +19,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.store import saved
-from tallyframe.llm.words import mixed
+from tallyframe.llm.words import mixed, slices, word_hashes
 
-#: Words of which pairs are counted, and words that every task knows.
-PAIR_WORDS, KNOWN_WORDS = 4096, 100_000
+#: Words whose exact count every task knows.
+KNOWN_WORDS = 100_000
 SHARDS, PROBES, BITS_PER_ENTRY = 64, 4, 12
+#: Largest filter that is sent to every task.
+FILTER_BYTES = 128 << 20
 ADDED = 0.1
 PAIR_SHARE = 0.7
-HELD = 200_000
-#: Texts scored at a time.
-TOGETHER = 200
+#: Stands for the end of a text in pairs.
+END = np.uint64(0x5851F42D4C957F2D)
+#: Bytes of text scored at a time.
+TOGETHER = 1 << 20
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Words between space, TAB, LF, VT, FF and CR, A to Z in lower case."""
-    return (text or "").encode("utf-8", "replace").lower().split()
+def pairs_of(words: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A hash for each word with the one after it, or with the text's end."""
+    after = np.append(words[1:], END)[: len(words)]
+    after[at[1:][np.diff(at) > 0] - 1] = END
+    return mixed(words * np.uint64(0xD6E8FEB86659FD93) + after)
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def flushed():
-        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
-
-    counts = Counter()
+def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for text in batch.column("text"):
-            counts.update(words_of(text.as_py()))
-            if len(counts) > HELD:
-                yield flushed()
-                counts.clear()
-    yield flushed()
-
-
-def ranks_of(words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
-    """Rank of each word, -1 for those unknown."""
-    return np.fromiter(map(known.get, words, repeat(-1)), np.int64, len(words))
-
+        for part in slices(batch, "text"):
+            words, at = word_hashes(part.column("text"))
+            for pair, hashes in ((False, words), (True, pairs_of(words, at))):
+                grams, n = np.unique(hashes, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), pair)), pa.array(grams.view(np.int64)), pa.array(n.astype(np.int64))], names=["pair", "gram", "n"])
 
-def pairs_of(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The word before and after of each pair, the end of the text as rank
-    PAIR_WORDS. Words without pairs are -1."""
-    few = np.where(ranks < PAIR_WORDS, ranks, -1)
-    return few, np.append(few[1:], PAIR_WORDS)
 
-
-def _pair_counts(known):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flushed():
-            codes, n = np.unique(np.concatenate([*held, np.zeros(0, np.int64)]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n.astype(np.int64))], names=["pair", "n"])
-
-        held, size = [], 0
-        for batch in batches:
-            for text in batch.column("text"):
-                before, after = pairs_of(ranks_of(words_of(text.as_py()), known.value))
-                both = (before >= 0) & (after >= 0) if len(before) else np.zeros(0, bool)
-                if len(before):
-                    held.append(before[both] * (PAIR_WORDS + 1) + after[both])
-                    size += len(held[-1])
-                if size > 10 * HELD:
-                    yield flushed()
-                    held, size = [], 0
-        yield flushed()
-
-    return run
+def _grams_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch, "text", TOGETHER):
+            words, at = word_hashes(part.column("text"))
+            pairs = pairs_of(words, at)
+            grams = [np.unique(np.append(words[a:b], pairs[a:b])) for a, b in zip(at[:-1], at[1:], strict=True)]
+            rows = np.repeat(part.column("row").to_numpy(), [len(g) for g in grams])
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.concatenate(grams).view(np.int64))], names=["row", "gram"])
 
 
 class CountFilter:
@@ -123,93 +99,100 @@ class CountFilter:
         return out
 
 
+class FoundLevels:
+    """The levels that a join found for some texts, asked like the filter."""
+
+    def __init__(self, found: pa.Array):
+        flat = found.flatten()
+        self.grams, first = np.unique(flat.field("gram").to_numpy(), return_index=True)
+        self.found = flat.field("level").to_numpy()[first].astype(np.int64)
+
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        if not len(self.grams):
+            return np.zeros(len(grams), np.int64)
+        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
+        return np.where(self.grams[at] == grams, self.found[at], 0)
+
+
 def level_count(level: np.ndarray) -> np.ndarray:
-    """The count that a level stands for: the middle of 2**(level-1) to 2**level."""
-    return np.where(level > 0, 0.75 * 2.0**level, 0)
+    """The count that a level stands for: the middle of 2**(level-1) to 2**level - 1."""
+    return np.where(level > 0, 0.75 * 2.0**level - 0.5, 0)
 
 
 class LanguageModel:
-    """What every task needs: ranks and counts of frequent words, the filter,
-    and the totals. ``counts`` are those of the ranks, ``follow`` the summed
-    level counts of the pairs that start with each of the first words."""
+    """What every task needs: exact counts of frequent words, the totals, and
+    the filter unless it is too large."""
 
-    def __init__(self, known, counts, ends, total, distinct, pairs, follow):
-        self.known, self.pairs, self.follow = known, pairs, follow
+    def __init__(self, known: np.ndarray, counts: np.ndarray, ends: int, total: int, distinct: int, grams: CountFilter | None):
+        order = np.argsort(known)
+        self.known, self.counts = np.append(known[order], 0), np.append(counts[order], 0.0)
+        self.size, self.ends, self.grams = len(known), ends, grams
         self.below = np.log10(total + ADDED * (distinct + 1))
-        self.log_counts = np.log10(np.append(counts, ends) + ADDED)  # the last is that of the end
-        self.counts, self.ends = counts, ends
 
-    def described(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[Counter]]:
+    def described(self, texts: pa.Array, grams: CountFilter | FoundLevels) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For each text: tokens, those known here, their summed log10(count +
-        0.1), what pairs add to its log10 probability, and the other words."""
-        split = [words_of(t) for t in texts]
-        sizes = np.array([len(w) for w in split])
-        ranks = ranks_of([w for words in split for w in words], self.known)
+        0.1), what pairs add to its log10 probability, and where its other
+        words start; then those words."""
+        words, at = word_hashes(texts)
+        sizes = np.diff(at)
         text = np.repeat(np.arange(len(texts)), sizes)
         total = lambda which, of=None: np.bincount(text[which], of, len(texts))
-        here = ranks >= 0
-        single = total(here, self.log_counts[ranks[here]]) + self.log_counts[-1]
-        others = [Counter() for _ in texts]
-        starts = np.cumsum(sizes) - sizes
-        for at in np.flatnonzero(~here).tolist():
-            others[text[at]][split[text[at]][at - starts[text[at]]]] += 1
-        before = np.where(ranks < PAIR_WORDS, ranks, -1)
-        after = np.append(before[1:], PAIR_WORDS)
-        after[np.cumsum(sizes)[sizes > 0] - 1] = PAIR_WORDS
-        leads = (before >= 0) & (self.follow[before] > 0)
-        alone_only, both = leads & (after < 0), leads & (after >= 0)
-        gain = total(alone_only) * np.log10(1 - PAIR_SHARE)
-        pairs, place = np.unique(before[both] * (PAIR_WORDS + 1) + after[both], return_inverse=True)
-        last = pairs % (PAIR_WORDS + 1)
-        alone = self.log_counts[np.where(last == PAIR_WORDS, -1, last)] - self.below
-        paired = PAIR_SHARE * level_count(self.pairs.levels(pairs)) / self.follow[pairs // (PAIR_WORDS + 1)] + (1 - PAIR_SHARE) * 10**alone
-        gain += total(both, (np.log10(paired) - alone)[place])
-        return sizes + 1, total(here).astype(np.int64) + (self.ends > 0), single, gain, others
+        distinct, place = np.unique(words.view(np.int64), return_inverse=True)
+        rank = np.searchsorted(self.known[: self.size], distinct)
+        here = (self.known[rank] == distinct) & (rank < self.size)
+        counts = np.where(here, self.counts[rank], 0)
+        counts[~here] = level_count(grams.levels(distinct[~here]))
+        here, counts = here[place], counts[place]
+        single = total(here, np.log10(counts[here] + ADDED)) + np.log10(self.ends + ADDED)
+        after = np.append(counts[1:], self.ends)[: len(words)]
+        after[at[1:][sizes > 0] - 1] = self.ends
+        pairs, place = np.unique(pairs_of(words, at).view(np.int64), return_inverse=True)
+        paired = level_count(grams.levels(pairs))[place]
+        leads = counts > 0
+        alone = (after[leads] + ADDED) / 10**self.below
+        share = np.minimum(paired[leads] / counts[leads], 1)
+        gain = total(leads, np.log10(PAIR_SHARE * share / alone + 1 - PAIR_SHARE))
+        others = np.append(0, np.cumsum(total(~here)))
+        return sizes + 1, total(here) + (self.ends > 0), single, gain, others, words[~here].view(np.int64)
 
 
 def _described(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), TOGETHER):
-                part = batch.slice(start, TOGETHER)
-                *numbers, others = model.value.described(part.column("text").to_pylist())
-                cuts = pa.array(np.cumsum([0, *map(len, others)]), pa.int32())
+            for part in slices(batch, "text", TOGETHER):
+                grams = model.value.grams or FoundLevels(part.column("found"))
+                *numbers, starts, others = model.value.described(part.column("text"), grams)
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), part.column("held_out"), *map(pa.array, numbers),
-                    pa.ListArray.from_arrays(cuts, pa.array([w for c in others for w in c], pa.binary())),
-                    pa.ListArray.from_arrays(cuts, pa.array([n for c in others for n in c.values()], pa.int64())),
-                ], names=["doc_id", "held_out", "n_tokens", "n_known", "single", "gain", "words", "times"])
+                    pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(others)),
+                ], names=["doc_id", "held_out", "n_tokens", "n_known", "single", "gain", "words"])
 
     return run
 
 
 def train_language_model(training: DataFrame) -> tuple[LanguageModel, DataFrame, int]:
-    """Model of the ``text`` column, the counts of all its words, and the
-    number of its tokens."""
-    spark = training.sparkSession
-    counts = saved(training.select("text").mapInArrow(_word_counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
+    """Model of the ``text`` column, the ``(pair, gram, n, level)`` counts of all
+    its words and pairs, and the number of its tokens."""
+    grams = training.select("text").mapInArrow(_gram_counts, "pair boolean, gram long, n long").groupBy("pair", "gram").agg(F.sum("n").alias("n"))
+    grams = saved(grams.withColumn("level", (F.floor(F.log2("n")) + 1).cast("int")), "grams")
     ends = training.count()
+    counts = grams.where("not pair")
     words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()
-    known = {bytes(r["word"]): k for k, r in enumerate(top)}
-    pairs = training.select("text").mapInArrow(_pair_counts(spark.sparkContext.broadcast(known)), "pair long, n long")
-    level = (F.floor(F.log2(F.sum("n"))) + 1).cast("int")
-    pairs = saved(pairs.groupBy("pair").agg(level.alias("level")), "pairs")
-    entries = pairs.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
+    top = counts.orderBy(F.desc("n"), "gram").limit(KNOWN_WORDS).select("gram", "n").toArrow()
+    entries = grams.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
     bits = max(1024, -(-entries * BITS_PER_ENTRY // SHARDS // 8) * 8)
 
     def built(group: pa.Table) -> pa.Table:
-        codes = group.column("pair").to_numpy()
+        codes = group.column("gram").to_numpy()
         return pa.table({"shard": codes[:1] % SHARDS, "part": pa.array([CountFilter.part(codes, group.column("level").to_numpy(), bits)], pa.binary())})
 
-    parts = pairs.withColumn("shard", F.col("pair") % SHARDS).groupBy("shard").applyInArrow(built, "shard long, part binary")
-    pair_filter = CountFilter(bits, {r["shard"]: bytes(r["part"]) for r in parts.toLocalIterator()})
-    follow = np.zeros(PAIR_WORDS)
-    lead = F.floor(F.col("pair") / (PAIR_WORDS + 1)).cast("int")
-    for r in pairs.groupBy(lead.alias("lead")).agg(F.sum(F.lit(0.75) * F.pow(F.lit(2.0), "level")).alias("n")).collect():
-        follow[r["lead"]] = r["n"]
-    model = LanguageModel(known, np.array([r["n"] for r in top], np.float64), ends, words + ends, distinct + (ends > 0), pair_filter, follow)
-    return model, counts, words + ends
+    gram_filter = None
+    if bits * SHARDS // 8 <= FILTER_BYTES:
+        shard = F.pmod("gram", F.lit(SHARDS)).alias("shard")
+        parts = grams.select("gram", "level", shard).groupBy("shard").applyInArrow(built, "shard long, part binary")
+        gram_filter = CountFilter(bits, {r["shard"]: bytes(r["part"]) for r in saved(parts, "filter").toLocalIterator()})
+    known, n = top.column("gram").to_numpy(), top.column("n").to_numpy().astype(np.float64)
+    return LanguageModel(known, n, ends, words + ends, distinct + (ends > 0), gram_filter), grams, words + ends
 
 
 def scored_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folds: int = 10) -> DataFrame:
@@ -227,21 +210,26 @@ def scored_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     held = F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == 0, F.lit(True))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), held.alias("held_out"), F.col(text_col).alias("text"))
-    model, counts, total = train_language_model(rows.where("not held_out"))
+    model, grams, total = train_language_model(rows.where("not held_out"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, single double, gain double, words array<binary>, times array<long>"
+    if model.grams is None:
+        rows = saved(rows.withColumn("row", F.monotonically_increasing_id()), "texts")
+        asked = rows.select("row", "text").mapInArrow(_grams_of_texts, "row long, gram long")
+        found = asked.join(grams.select("gram", "level"), "gram").groupBy("row").agg(F.collect_list(F.struct("gram", "level")).alias("found"))
+        rows = rows.join(found, "row", "left").drop("row")
+    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, single double, gain double, words array<long>"
     table = saved(rows.mapInArrow(_described(shared), schema).withColumn("row", F.monotonically_increasing_id()), "described")
     rare = (
-        table.select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select("row", F.col("w.words").alias("word"), F.col("w.times").alias("times"))
-        .join(counts, "word", "left")
+        table.select("row", F.explode("words").alias("gram"))
+        .join(grams.where("not pair").select("gram", "n"), "gram", "left")
         .groupBy("row")
         .agg(
-            F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + F.lit(ADDED))).alias("rare"),
-            F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
+            F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(ADDED))).alias("rare"),
+            F.count("n").alias("rare_known"),
         )
     )
     base = F.col("single") + F.coalesce("rare", F.lit(0.0)) - F.col("n_tokens") * F.lit(float(model.below))
-    return table.drop("words", "times").join(rare, "row", "left").select(
+    return table.drop("words").join(rare, "row", "left").select(
         F.col("doc_id").alias(id_col), "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"),
