@@ -1,10 +1,9 @@
-"""Mix sources to target weights by weighted fair queueing.
+"""Mix sources to target weights.
 
-Every source hands out its documents in a shuffled order that a hash fixes. A
-document's virtual finish time is the number of words its source has handed
-out by its end, divided by the source's target. All sources are served at once,
-so at virtual time 1 each has given exactly its target and the mix holds its
-whole budget; the document then being served is cut there.
+Every source hands out its documents in a shuffled order that a hash fixes,
+until it has given its target of words; the document at which it gets there is
+cut. The whole mix holds the budget and keeps the weights. Its documents come in
+no mixed order, so a part of it need not keep them.
 """
 
 from __future__ import annotations
