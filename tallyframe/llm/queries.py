@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tallyframe.llm import (
     decontamination,
     language_model,
+    languages,
+    lexical_search,
     mixing,
     near_vectors,
     repeated_passages,
@@ -20,6 +22,7 @@ from tallyframe.llm import (
     similar_texts,
     token_files,
     toxicity,
+    whitening,
 )
 from tallyframe.session import fresh_folder
 from tallyframe.sources.tables import read_table
@@ -82,3 +85,20 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = toxicity.train_toxicity(docs, read_table(spark, sf_dir, "labels"))
     scored = toxicity.with_toxicity(docs.select("doc_id", "text"), model, result="score")
     return scored.select("doc_id", toxicity.held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding along the four directions in which they vary most."""
+    return whitening.whitened_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
+def documents_for_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents closest to each benchmark item by shared terms."""
+    return lexical_search.ranked_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of them."""
+    docs = read_table(spark, sf_dir, "documents")
+    named = languages.with_language(docs.select("doc_id", "text"), languages.train_languages(docs))
+    return named.select("doc_id", languages.held_out("doc_id").alias("held_out"), "lang_pred", "score")
