@@ -4,8 +4,8 @@ The filter holds quantised counts: a word or pair of words whose count has
 level q is entered once for each level from 1 to q, and its level is read back
 by asking for one level after another until the answer is no. It covers every
 word and pair of the corpus and grows with them. Where it outgrows what every
-task can hold, the words and pairs of each text are joined to their levels
-instead. Single words are counted exactly, all of them. Words and pairs go by
+task can hold, its parts stay apart: each distinct word or pair is asked for in
+its part, and the answers are joined to the texts. Single words are counted exactly, all of them. Words and pairs go by
 64-bit hashes.
 """
 
@@ -23,7 +23,9 @@ from tallyframe.llm.words import mixed, slices, word_hashes
 
 #: Words whose exact count every task knows.
 KNOWN_WORDS = 100_000
-SHARDS, PROBES, BITS_PER_ENTRY = 64, 4, 12
+PROBES, BITS_PER_ENTRY = 4, 12
+#: Parts of the filter, at least, and the most entries of one.
+SHARDS, SHARD_ENTRIES = 64, 1 << 20
 #: Largest filter that is sent to every task.
 FILTER_BYTES = 128 << 20
 ADDED = 0.1
@@ -61,11 +63,11 @@ def _grams_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 class CountFilter:
-    """A Bloom filter of (pair, level) entries in SHARDS parts of equal size."""
+    """A Bloom filter of (pair, level) entries in parts of equal size."""
 
-    def __init__(self, bits: int, parts: dict[int, bytes]):
-        self.bits = bits
-        self.data = np.zeros((SHARDS, bits // 8), np.uint8)
+    def __init__(self, bits: int, parts: dict[int, bytes], shards: int = SHARDS):
+        self.bits, self.shards = bits, shards
+        self.data = np.zeros((shards, bits // 8), np.uint8)
         for shard, part in parts.items():
             self.data[shard] = np.frombuffer(part, np.uint8)
         self.data = self.data.ravel()
@@ -90,7 +92,7 @@ class CountFilter:
         level = 1
         while len(left):
             for probe in range(PROBES):
-                at = (pairs[left] % SHARDS) * self.bits + self.places(pairs[left], level, probe, self.bits)
+                at = (pairs[left] % self.shards) * self.bits + self.places(pairs[left], level, probe, self.bits)
                 left = left[self.data[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1]
             out[left] = level
             level += 1
@@ -123,10 +125,10 @@ class LanguageModel:
     """What every task needs: exact counts of frequent words, the totals, and
     the filter unless it is too large."""
 
-    def __init__(self, known: np.ndarray, counts: np.ndarray, ends: int, total: int, distinct: int, grams: CountFilter | None):
+    def __init__(self, known: np.ndarray, counts: np.ndarray, ends: int, total: int, distinct: int, grams: CountFilter | None, bits: int, shards: int):
         order = np.argsort(known)
         self.known, self.counts = np.append(known[order], 0), np.append(counts[order], 0.0)
-        self.size, self.ends, self.grams = len(known), ends, grams
+        self.size, self.ends, self.grams, self.bits, self.shards = len(known), ends, grams, bits, shards
         self.below = np.log10(total + ADDED * (distinct + 1))
 
     def described(self, texts: pa.Array, grams: CountFilter | FoundLevels) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -170,9 +172,22 @@ def _described(model):
     return run
 
 
-def train_language_model(training: DataFrame) -> tuple[LanguageModel, DataFrame, int]:
+def _asked_in_part(bits: int):
+    """Levels of some words and pairs, all of one part of the filter."""
+
+    def run(asked: pa.Table, part: pa.Table) -> pa.Table:
+        grams = asked.column("gram").to_numpy()
+        levels = np.zeros(len(grams), np.int64)
+        if len(part):
+            levels = CountFilter(bits, {0: part.column("part")[0].as_py()}, 1).levels(grams)
+        return pa.table({"gram": grams[levels > 0], "level": levels[levels > 0]})
+
+    return run
+
+
+def train_language_model(training: DataFrame) -> tuple[LanguageModel, DataFrame, DataFrame, int]:
     """Model of the ``text`` column, the ``(pair, gram, n, level)`` counts of all
-    its words and pairs, and the number of its tokens."""
+    its words and pairs, the parts of its filter, and the number of its tokens."""
     grams = training.select("text").mapInArrow(_gram_counts, "pair boolean, gram long, n long").groupBy("pair", "gram").agg(F.sum("n").alias("n"))
     grams = saved(grams.withColumn("level", (F.floor(F.log2("n")) + 1).cast("int")), "grams")
     ends = training.count()
@@ -180,19 +195,20 @@ def train_language_model(training: DataFrame) -> tuple[LanguageModel, DataFrame,
     words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.orderBy(F.desc("n"), "gram").limit(KNOWN_WORDS).select("gram", "n").toArrow()
     entries = grams.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
-    bits = max(1024, -(-entries * BITS_PER_ENTRY // SHARDS // 8) * 8)
+    shards = max(SHARDS, -(-entries // SHARD_ENTRIES))
+    bits = max(1024, -(-entries * BITS_PER_ENTRY // shards // 8) * 8)
 
     def built(group: pa.Table) -> pa.Table:
         codes = group.column("gram").to_numpy()
-        return pa.table({"shard": codes[:1] % SHARDS, "part": pa.array([CountFilter.part(codes, group.column("level").to_numpy(), bits)], pa.binary())})
+        return pa.table({"shard": codes[:1] % shards, "part": pa.array([CountFilter.part(codes, group.column("level").to_numpy(), bits)], pa.binary())})
 
+    shard = F.pmod("gram", F.lit(shards)).alias("shard")
+    parts = saved(grams.select("gram", "level", shard).groupBy("shard").applyInArrow(built, "shard long, part binary"), "filter")
     gram_filter = None
-    if bits * SHARDS // 8 <= FILTER_BYTES:
-        shard = F.pmod("gram", F.lit(SHARDS)).alias("shard")
-        parts = grams.select("gram", "level", shard).groupBy("shard").applyInArrow(built, "shard long, part binary")
-        gram_filter = CountFilter(bits, {r["shard"]: bytes(r["part"]) for r in saved(parts, "filter").toLocalIterator()})
+    if bits * shards // 8 <= FILTER_BYTES:
+        gram_filter = CountFilter(bits, {r["shard"]: bytes(r["part"]) for r in parts.toLocalIterator()}, shards)
     known, n = top.column("gram").to_numpy(), top.column("n").to_numpy().astype(np.float64)
-    return LanguageModel(known, n, ends, words + ends, distinct + (ends > 0), gram_filter), grams, words + ends
+    return LanguageModel(known, n, ends, words + ends, distinct + (ends > 0), gram_filter, bits, shards), grams, parts, words + ends
 
 
 def scored_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folds: int = 10) -> DataFrame:
@@ -210,12 +226,14 @@ def scored_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     held = F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == 0, F.lit(True))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), held.alias("held_out"), F.col(text_col).alias("text"))
-    model, grams, total = train_language_model(rows.where("not held_out"))
+    model, grams, parts, total = train_language_model(rows.where("not held_out"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     if model.grams is None:
         rows = saved(rows.withColumn("row", F.monotonically_increasing_id()), "texts")
         asked = rows.select("row", "text").mapInArrow(_grams_of_texts, "row long, gram long")
-        found = asked.join(grams.select("gram", "level"), "gram").groupBy("row").agg(F.collect_list(F.struct("gram", "level")).alias("found"))
+        distinct = asked.select("gram", F.pmod("gram", F.lit(model.shards)).alias("shard")).distinct()
+        levels = distinct.groupBy("shard").cogroup(parts.groupBy("shard")).applyInArrow(_asked_in_part(model.bits), "gram long, level long")
+        found = asked.join(levels, "gram").groupBy("row").agg(F.collect_list(F.struct("gram", "level")).alias("found"))
         rows = rows.join(found, "row", "left").drop("row")
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, single double, gain double, words array<long>"
     table = saved(rows.mapInArrow(_described(shared), schema).withColumn("row", F.monotonically_increasing_id()), "described")
