@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyframe.llm.store import saved
 
 LINE_ENDS = "\r\n|\n|\r"
-MARKS = r"^(?:\s*>)+"
+MARKS = r"^[\s>]*>"
 #: A line that introduces a quote, such as "On Monday Ann wrote:".
 INTRODUCTION = r"(?i)\bwrote:\s*$"
 
@@ -93,7 +93,8 @@ def _roots(parents: DataFrame) -> DataFrame:
 
 def reply_conversations(messages: DataFrame, id_col: str, text_col: str, order_col: str, scope_col: str | None = None) -> DataFrame:
     """All columns of ``messages`` with the quotes taken out of the text, and
-    ``conversation_id``, ``parent_id`` and ``depth``, in reply order.
+    ``conversation_id``, ``parent_id`` and ``depth``, in reply order. These three
+    replace columns of the same names.
 
     ``order_col`` tells which message is older, then the id; only older ones are
     quoted. With ``scope_col``, such as a mailing list, only messages of the same
@@ -127,7 +128,7 @@ def reply_conversations(messages: DataFrame, id_col: str, text_col: str, order_c
         .join(ids.select(F.col("row").alias("parent"), F.col("id").alias("parent_id")), "parent")
         .select("row", "root", "root_id", "parent_id", "depth")
     )
-    columns = [F.col("message")[c].alias(c) if c != text_col else own_text(text).alias(c) for c in names]
+    columns = [F.col("message")[c].alias(c) if c != text_col else own_text(text).alias(c) for c in names if c not in ("conversation_id", "parent_id", "depth")]
     return (
         held.join(threads, "row", "left")
         .repartitionByRange(F.coalesce("root", "row"), F.coalesce("depth", F.lit(0)), "age")
