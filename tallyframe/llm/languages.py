@@ -87,8 +87,10 @@ def train_languages(
     """
     usable = docs.where(~held_out(id_col) & F.col(language_col).isNotNull() & F.col(text_col).isNotNull())
     rows = usable.select(F.col(id_col).alias("id"), F.col(language_col).cast("string").alias("language"))
-    by_hash = Window.partitionBy("language").orderBy(F.xxhash64("id"), "id")
-    picked = rows.withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= most_texts).select("id", "language").distinct()
+    for groups in (["language", "part"], ["language"]):  # first in parts, so that no task sees a whole large language
+        by_hash = Window.partitionBy(*groups).orderBy(F.xxhash64("id"), "id")
+        rows = rows.withColumn("part", F.spark_partition_id() % 64).withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= most_texts)
+    picked = rows.select("id", "language").distinct()
     texts = docs.select(F.col(id_col).alias("id"), F.col(language_col).cast("string").alias("language"), F.col(text_col).alias("text"))
     room = F.greatest(F.length("text") - PIECE_LENGTH, F.lit(0)) + 1
     starts = F.array(*(F.pmod(F.xxhash64("id", F.lit(k)), room).cast("int") + 1 for k in range(PIECES)))
