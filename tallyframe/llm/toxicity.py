@@ -7,6 +7,7 @@ toxic window, so a remark in a long text counts as much as in a short one.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -137,11 +138,23 @@ def held_out(id_col: str, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == 0, F.lit(False))
 
 
+def _trained(share: float | None):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [r for batch in batches for r in batch.select(["text", "label"]).to_pylist()]
+        model = ToxicityModel([r["text"] for r in rows], np.array([r["label"] for r in rows], np.int64), share)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
+    return run
+
+
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most_rows: int = 3000
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+    most_rows: int = 3000, longest: int = 100_000,
 ) -> ToxicityModel:
     """Fit on at most ``most_rows`` labelled texts of either label, picked by a
-    hash of their id among the rows that ``held_out`` leaves for training.
+    hash of their id among the rows that ``held_out`` leaves for training. Texts
+    of more than ``longest`` characters are not learnt from, which bounds the
+    sample in bytes too. One task trains, and the driver gets the finished model.
 
     Null labels and ids are left out. Without both labels the model gives every
     text the share of label 1, or 0 if there are no labels.
@@ -152,8 +165,10 @@ def train_toxicity(
     picked = [usable.where(F.col("label") == k).orderBy(F.xxhash64("id"), "id").limit(most_rows) for k in (0, 1)]
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     share = usable.agg(F.avg("label")).first()[0]
-    rows = texts.join(F.broadcast(picked[0].union(picked[1])), "id").orderBy(F.xxhash64("id", "text")).limit(2 * most_rows).collect()
-    return ToxicityModel([r["text"] for r in rows], np.array([r["label"] for r in rows], np.int64), share)
+    short = texts.where(F.coalesce(F.length("text"), F.lit(0)) <= longest)
+    rows = short.join(F.broadcast(picked[0].union(picked[1])), "id").orderBy(F.xxhash64("id", "text")).limit(2 * most_rows)
+    model = rows.repartition(1).mapInArrow(_trained(share), "model binary").first()
+    return pickle.loads(model[0]) if model else ToxicityModel([], np.zeros(0, np.int64))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", result: str = "toxicity") -> DataFrame:
