@@ -24,7 +24,8 @@ from tallyframe.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below 0.5 for toxicity."""
     model = train_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return with_toxicity(docs, model).where("toxicity < 0.5").drop("toxicity")
+    score = "toxicity" + "_" * max(map(len, docs.columns))  # no other column has a name of this length
+    return with_toxicity(docs, model, result=score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

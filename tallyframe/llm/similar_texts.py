@@ -209,7 +209,7 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     groups = similar_groups(docs, id_col, text_col, n, percent)
     kept = groups.where(F.col(id_col).eqNullSafe(F.col("component_id")) & (F.col("text_key") == F.col("first_key")))
     kept = kept.select(F.col(id_col).alias("_kept_id"), F.col("text_key").alias("_kept_key")).distinct()
-    keyed = docs.withColumn("_key", F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))))
-    joined = keyed.join(kept, (keyed["_key"] == kept["_kept_key"]) & keyed[id_col].eqNullSafe(kept["_kept_id"]), "left_semi")
-    blank = F.trim(F.coalesce(F.col(text_col), F.lit(""))) == ""
-    return joined.where(~blank).dropDuplicates([id_col, "_key"]).union(joined.where(blank)).select(*docs.columns)
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text).alias("key"), (F.trim(text) == "").alias("blank"))
+    joined = keyed.join(kept, (keyed["key"] == kept["_kept_key"]) & keyed["id"].eqNullSafe(kept["_kept_id"]), "left_semi")
+    return joined.where("not blank").dropDuplicates(["id", "key"]).union(joined.where("blank")).select("row.*")
