@@ -208,8 +208,10 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     groups = similar_groups(docs, id_col, text_col, n, percent)
     kept = groups.where(F.col(id_col).eqNullSafe(F.col("component_id")) & (F.col("text_key") == F.col("first_key")))
-    kept = kept.select(F.col(id_col).alias("_kept_id"), F.col("text_key").alias("_kept_key")).distinct()
+    # Null ids become the last one, so that both the join and what follows keep the rows where they are.
+    number = F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("id")
+    kept = kept.select(number, F.col("text_key").alias("key")).distinct()
     text = F.coalesce(F.col(text_col), F.lit(""))
-    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text).alias("key"), (F.trim(text) == "").alias("blank"))
-    joined = keyed.join(kept, (keyed["key"] == kept["_kept_key"]) & keyed["id"].eqNullSafe(kept["_kept_id"]), "left_semi")
+    keyed = docs.select(F.struct("*").alias("row"), number, F.xxhash64(text).alias("key"), (F.trim(text) == "").alias("blank"))
+    joined = keyed.join(kept, ["id", "key"], "left_semi")
     return joined.where("not blank").dropDuplicates(["id", "key"]).union(joined.where("blank")).select("row.*")
