@@ -52,3 +52,20 @@ def rank_within_groups(df: DataFrame, group: str, key: str, pos: str = "pos") ->
     return ranked.withColumn(
         pos, (F.col("__row") - F.col("__first") + F.col("__offset")).cast("int")
     ).drop("__part", "__row", "__first", "__offset")
+
+
+def running_total(df: DataFrame, group: str, key: str, amount: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over the rows of the same ``group`` with
+    a smaller ``key``, which must be unique within the group.
+
+    Like the ranks above it is computed slice by slice, so no task sees a whole
+    large group.
+    """
+    shared_root(df.sparkSession)
+    tagged = df.repartitionByRange(group, key).withColumn("__part", F.spark_partition_id()).checkpoint()
+    sums = tagged.groupBy("__part", group).agg(F.sum(amount).alias("__sum"))
+    earlier = Window.partitionBy(group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("__part", group, F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__offset"))
+    inside = Window.partitionBy("__part", group).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.coalesce(F.sum(amount).over(inside), F.lit(0)) + F.col("__offset")
+    return tagged.join(offsets, ["__part", group]).withColumn(name, total).drop("__part", "__offset")

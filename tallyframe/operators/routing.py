@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import guard
+from tallyframe.operators.ranking import running_total
 
 # The fixed routes of the four-bucket key totals job: exact, case-sensitive
 # keys and their buckets; every other key goes to bucket 3.
@@ -89,3 +90,17 @@ def rank_within_partition() -> Column:
     and the row's position in the lower 33 bits.
     """
     return (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))).cast("int")
+
+
+def balanced_routes(counts: DataFrame, buckets: int = FIXED_BUCKETS, lines: str = "lines") -> DataFrame:
+    """``(key, bucket, lines)``: a route table that spreads the keys of ``(key,
+    lines)`` over ``buckets`` buckets of similar size.
+
+    The keys are laid end to end, and each goes to the bucket in whose share of
+    all lines it begins. A bucket then holds at most its share and the lines of
+    one key more. Neighbouring keys stay together.
+    """
+    total = counts.agg(F.sum(lines)).first()[0] or 0
+    placed = running_total(counts.withColumn("__all", F.lit(0)), "__all", "key", lines, "__before")
+    bucket = F.floor(F.col("__before") * buckets / F.lit(max(total, 1))).cast("int")
+    return placed.select("key", F.least(bucket, F.lit(buckets - 1)).alias("bucket"), lines)

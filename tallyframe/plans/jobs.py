@@ -90,9 +90,15 @@ def merge_word_counts(lines: DataFrame, table: str, line: str = "line") -> str:
     The merged counts replace the previous ones as a new version, so readers
     and a run that fails still find the old table. Returns the new folder.
     """
-    fresh = count_raw_tokens(lines, line)
-    stored = read_current(lines.sparkSession, table)
-    return write_version(fresh if stored is None else merge_counts(stored, fresh), table)
+    return merge_into_counts(count_raw_tokens(lines, line), table)
+
+
+def merge_into_counts(fresh: DataFrame, table: str, key: str = "word", value: str = "cnt") -> str:
+    """Add counts or totals per key to those of the stored table at ``table``,
+    which they start if there is none. Sums beyond 64 bits fail and leave the
+    stored table as it was."""
+    stored = read_current(fresh.sparkSession, table)
+    return write_version(fresh if stored is None else merge_counts(stored, fresh, word=key, cnt=value), table)
 
 
 def validate_routes(routes: Mapping[str, int], default: int, buckets: int) -> None:

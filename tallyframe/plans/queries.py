@@ -23,7 +23,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tallyframe.operators import counting, deliveries, files, keyed, listing, quality, ranking, routing, search, tokens
+from tallyframe.operators import (
+    amount_checks,
+    counting,
+    deliveries,
+    files,
+    keyed,
+    listing,
+    quality,
+    ranking,
+    routing,
+    search,
+    tokens,
+    trends,
+)
 from tallyframe.plans import jobs
 from tallyframe.session import fresh_folder
 from tallyframe.sinks.buckets import read_bucket_files, read_bucket_folders
@@ -131,8 +144,9 @@ def sink_error_if_exists(spark: SparkSession, base: str) -> DataFrame:
     write_lines(lines, out, mode=ERROR_IF_EXISTS)
     try:
         write_lines(lines, out, mode=ERROR_IF_EXISTS)
-    except AnalysisException:
-        pass
+    except AnalysisException as refusal:
+        if refusal.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
     else:
         raise RuntimeError(f"a second write to {out} was not refused")
     return read_lines(spark, out)
@@ -231,13 +245,12 @@ def merge_partial_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_counts_with_new_text(spark: SparkSession, base: str) -> DataFrame:
-    """Stored raw counts plus the raw token counts of ``text_lines``; the
-    merged table is written (replacing the previous one) and read back."""
-    stored = counting.parse_count_lines(read_table(spark, base, "count_shards"))
-    fresh = counting.count_raw_tokens(_text_lines(spark, base))
-    out = fresh_folder(spark, "merged-counts")
-    write_kv_text(counting.merge_counts(stored, fresh), out, "word", "cnt", mode=OVERWRITE)
-    return read_kv_text(spark, out, "word", "cnt")
+    """A table of the stored raw counts, replaced by one that has the raw token
+    counts of ``text_lines`` too."""
+    table = fresh_folder(spark, "merged-counts")
+    jobs.merge_into_counts(merge_partial_counts(spark, base), table)
+    jobs.merge_into_counts(counting.count_raw_tokens(_text_lines(spark, base)), table)
+    return read_current(spark, table)
 
 
 def search_index(spark: SparkSession, base: str) -> DataFrame:
@@ -247,6 +260,26 @@ def search_index(spark: SparkSession, base: str) -> DataFrame:
     return search.read_search_index(spark, out)
 
 
+def phrase_search(spark: SparkSession, base: str) -> DataFrame:
+    """Every line that holds the words of a short line side by side, for all
+    lines of two to five words: ``(phrase, path, offset, cnt)``."""
+    lines = _text_lines(spark, base)
+    return search.phrase_lines(lines, search.short_lines(lines))
+
+
+def words_used_together(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of words that a thousandth of the lines hold: ``(word_a, word_b, lines, lift)``."""
+    return trends.words_used_together(_text_lines(spark, base))
+
+
+def word_trends(spark: SparkSession, base: str) -> DataFrame:
+    """Words of the stored files compared from each month to the next:
+    ``(month, word, cnt, previous_cnt, growth)``."""
+    lines = file_lines(_raw_files(spark, base), keep=("modification_time",))
+    months = lines.withColumn("month", F.trunc(quality.utc_day("modification_time"), "month"))
+    return trends.word_trends(counting.count_words(months, by=["month"]))
+
+
 def file_keywords(spark: SparkSession, base: str) -> DataFrame:
     """The ten words that best tell each text file from the others."""
     return search.file_keywords(_text_lines(spark, base))
@@ -385,6 +418,38 @@ def partitioned_key_totals_flat(spark: SparkSession, base: str) -> DataFrame:
     return read_bucket_files(spark, out)
 
 
+def balanced_routes(spark: SparkSession, base: str) -> DataFrame:
+    """A route table that gives four buckets similar numbers of lines, written
+    for :func:`route_by_table` and read back: ``(key, bucket, lines)``."""
+    out = fresh_folder(spark, "balanced-routes")
+    counts = keyed.count_by_key(_parsed_amounts(spark, base), name="lines")
+    routing.balanced_routes(counts).write.parquet(out)
+    return spark.read.schema("key string, bucket int, lines bigint").parquet(out)
+
+
+def amount_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    """Median and 95th percentile of each key's amounts by month, answered from
+    stored daily summaries: ``(month, key, lines, median, p95)``."""
+    out = fresh_folder(spark, "daily-summaries")
+    amount_checks.write_daily_summaries(_parsed_amounts(spark, base, keep=("file_time",)), out)
+    month = F.trunc("day", "month").alias("month")
+    return amount_checks.percentiles_from_summaries(spark, out, month, {"median": 0.5, "p95": 0.95})
+
+
+def suspicious_amounts(spark: SparkSession, base: str) -> DataFrame:
+    """Amount lines a thousand times larger than is usual for their key:
+    ``(path, offset, key, amount, usual_size)``."""
+    once = _amount_lines(spark, base).groupBy("path", "offset").agg(F.any_value("line").alias("line"))
+    return amount_checks.suspicious_amounts(keyed.parse_key_value(once, keep=("path", "offset")))
+
+
+def mistyped_route_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Keys within two edits of a key of the route table that it does not list:
+    ``(key, route_key, distance, lines, total)``."""
+    totals = keyed.key_count_and_total(_parsed_amounts(spark, base), count_name="lines")
+    return amount_checks.mistyped_keys(totals, read_table(spark, base, "key_routes"))
+
+
 def route_by_table(spark: SparkSession, base: str) -> DataFrame:
     """Key totals routed by the ``key_routes`` table, written one folder per bucket."""
     out = fresh_folder(spark, "route-by-table")
@@ -467,15 +532,15 @@ def load_whole_deliveries(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_key_totals(spark: SparkSession, base: str) -> DataFrame:
-    """Totals of the loaded amount files plus those of the latest inbox
-    deliveries; the merged table replaces the previous one."""
+    """A table of the loaded amount files' totals, replaced by one that has those
+    of the latest inbox deliveries too."""
     loaded = keyed.sum_by_key(_parsed_amounts(spark, base))
     latest, _ = deliveries.latest_file_totals(_inbox(spark, base))
     delivered = deliveries.totals_from_file_totals(latest).select("key", "total")
-    merged = counting.merge_counts(loaded, delivered, word="key", cnt="total")
-    out = fresh_folder(spark, "merged-key-totals")
-    merged.write.mode(OVERWRITE).parquet(out)
-    return spark.read.parquet(out)
+    table = fresh_folder(spark, "merged-key-totals")
+    jobs.merge_into_counts(loaded, table, "key", "total")
+    jobs.merge_into_counts(delivered, table, "key", "total")
+    return read_current(spark, table)
 
 
 # ---------------------------------------------------------------- listings

@@ -310,8 +310,40 @@ SELECT delivery_id, path, bad = 0 AND TRY_CAST(total AS BIGINT) IS NOT NULL AS l
        CASE WHEN bad = 0 THEN TRY_CAST(total AS BIGINT) END AS total
 FROM summed"""
 
+PHRASE_SEARCH_SQL = f"""
+WITH held AS (SELECT DISTINCT ON (path, "offset") path, "offset", {word_list_sql('line')} AS w FROM text_lines),
+phrases AS (SELECT DISTINCT array_to_string(w, ' ') AS phrase FROM held WHERE len(w) BETWEEN 2 AND 5),
+runs AS (
+  SELECT path, "offset", w, n, unnest(range(1, len(w) - n + 2)) AS k
+  FROM held, (SELECT unnest([2, 3, 4, 5]) AS n) WHERE len(w) >= n
+)
+SELECT phrase, path, "offset", count(*) AS cnt
+FROM (SELECT path, "offset", array_to_string(w[k:k + n - 1], ' ') AS phrase FROM runs) JOIN phrases USING (phrase)
+GROUP BY ALL"""
+
+WORDS_USED_TOGETHER_SQL = f"""
+WITH held AS (SELECT row_number() OVER () AS id, list_distinct({word_list_sql('line')}) AS w FROM text_lines),
+rows AS (SELECT count(*) AS n FROM held WHERE len(w) > 0),
+words AS (SELECT id, unnest(w) AS word FROM held),
+frequent AS (SELECT word, count(*) AS held_by FROM words, rows GROUP BY word, n HAVING count(*) * 1000 >= n),
+kept AS (SELECT id, word, held_by FROM words JOIN frequent USING (word))
+SELECT a.word AS word_a, b.word AS word_b, count(*) AS lines,
+       count(*)::DOUBLE * n / (a.held_by::DOUBLE * b.held_by) AS lift
+FROM kept a JOIN kept b ON a.id = b.id AND a.word < b.word, rows
+GROUP BY a.word, b.word, a.held_by, b.held_by, n HAVING count(*) * 1000 >= n"""
+
+SUSPICIOUS_AMOUNTS_SQL = f"""
+WITH {_AMOUNTS},
+once AS (SELECT DISTINCT ON (path, "offset") path, "offset", key, value FROM amounts),
+usual AS (SELECT key, quantile_disc(abs(value::HUGEINT), 0.5) AS usual_size FROM once GROUP BY key)
+SELECT path, "offset", key, value AS amount, usual_size::BIGINT AS usual_size
+FROM once JOIN usual USING (key) WHERE abs(value::HUGEINT) > 1000 * usual_size"""
+
 
 REPORT_SQL = {
+    "phrase_search": PHRASE_SEARCH_SQL,
+    "words_used_together": WORDS_USED_TOGETHER_SQL,
+    "suspicious_amounts": SUSPICIOUS_AMOUNTS_SQL,
     "search_index": SEARCH_INDEX_SQL,
     "file_keywords": FILE_KEYWORDS_SQL,
     "key_totals_history": KEY_TOTALS_HISTORY_SQL,

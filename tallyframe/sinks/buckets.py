@@ -23,6 +23,7 @@ from tallyframe.sinks.text import (
     _check_mode,
     checked_kv_line,
     parse_kv_columns,
+    read_written_text,
     refuse_own_input,
 )
 
@@ -63,10 +64,8 @@ def write_bucket_folders(
 
 def read_bucket_folders(spark: SparkSession, path: str, key: str = "key", value: str = "total") -> DataFrame:
     """Read a folder-per-bucket output back as ``(bucket, key, value)``."""
-    folder = F.regexp_extract(F.col("_metadata.file_path"), "/bucket=([0-9]+)/[^/]*$", 1)
-    raw = spark.read.option("recursiveFileLookup", "true").text(path).select(
-        folder.cast("int").alias("bucket"), F.col("value").alias("line")
-    )
+    folder = F.regexp_extract("file", "/bucket=([0-9]+)/[^/]*$", 1)
+    raw = read_written_text(spark, path, recursive=True).select(folder.cast("int").alias("bucket"), "line")
     return parse_with_bucket(raw, key, value)
 
 
@@ -98,8 +97,6 @@ def write_bucket_files(
 
 def read_bucket_files(spark: SparkSession, path: str, key: str = "key", value: str = "total") -> DataFrame:
     """Read a flat bucket output back; the bucket is the part file number."""
-    raw = spark.read.text(path).select(
-        F.regexp_extract(F.col("_metadata.file_name"), "^part-([0-9]+)", 1).cast("int").alias("bucket"),
-        F.col("value").alias("line"),
-    )
+    number = F.regexp_extract("file", "/part-([0-9]+)[^/]*$", 1)
+    raw = read_written_text(spark, path).select(number.cast("int").alias("bucket"), "line")
     return parse_with_bucket(raw, key, value)

@@ -13,9 +13,15 @@ CR (or, for keys, TAB).
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import guard
@@ -122,9 +128,55 @@ def write_kv_text(
     lines.select("line").write.mode(mode).text(path)
 
 
-def read_lines(spark, path: str) -> DataFrame:
+def _starts_with_mark(spark: SparkSession, uri: str) -> bool:
+    """Whether the first bytes of a file are U+FEFF."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(path)
+    try:
+        return all(stream.read() == byte for byte in "\ufeff".encode())
+    finally:
+        stream.close()
+
+
+def _with_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put U+FEFF back before the first line of each file."""
+    before = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        files = np.array([before, *batch.column("file").to_pylist()], object)
+        first = (files[1:] != files[:-1]) & (batch.column("start").to_numpy() == 0)
+        before = files[-1]
+        marks = pa.array(np.where(first, "\ufeff", ""), pa.string())
+        lines = pc.binary_join_element_wise(marks, batch.column("line"), "")
+        yield pa.RecordBatch.from_arrays([batch.column("file"), batch.column("start"), lines], names=["file", "start", "line"])
+
+
+def read_written_text(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+    """``(file, line)`` of a text dataset written by this library.
+
+    Spark's line reader takes a U+FEFF at the start of a file for a byte-order
+    mark and drops it, but here it belongs to the first line. The first bytes of
+    each file tell where that happened; only the lines of those files take the
+    way through Python that puts it back.
+    """
+    rows = spark.read.option("recursiveFileLookup", str(recursive).lower()).text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), F.col("value").alias("line")
+    )
+    files = rows.inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        marked = [f for f, found in zip(files, pool.map(lambda f: _starts_with_mark(spark, f), files), strict=True) if found]
+    if marked:
+        # An empty authority is spelled file:/// in one place and file:/ in the other.
+        here = F.col("file").isin([re.sub(r"^([^/:]+):///", r"\1:/", f) for f in marked])
+        rows = rows.where(~here).union(rows.where(here).mapInArrow(_with_marks, rows.schema))
+    return rows.select("file", "line")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a text dataset back as ``(line)``."""
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return read_written_text(spark, path).select("line")
 
 
 def parse_kv_lines(

@@ -11,6 +11,8 @@ Two shapes of input are supported:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,8 +71,9 @@ def data_files(files: DataFrame, path: str = "path", content: str = "content") -
     return files.where(~is_hidden_path(path) & (F.octet_length(content) > 0))
 
 
-def decoded_files(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
-    """``(path, text)`` for every readable file, decoded as UTF-8 text.
+def decoded_files(files: DataFrame, path: str = "path", content: str = "content", keep: Sequence[str] = ()) -> DataFrame:
+    """``(path, text)`` and the columns ``keep`` for every readable file, decoded
+    as UTF-8 text.
 
     One scan: gzip files are decompressed by an Arrow-batched pandas UDF
     whose argument is null for every other file, so only gzip bytes are
@@ -80,19 +83,20 @@ def decoded_files(files: DataFrame, path: str = "path", content: str = "content"
     readable = data_files(files, path, content)
     gz_bytes = F.when(is_gzip_path(path), F.col(content))
     raw = F.coalesce(gunzip(gz_bytes), F.col(content))
-    return readable.select(F.col(path).alias("path"), utf8_text(raw).alias("text"))
+    return readable.select(F.col(path).alias("path"), *keep, utf8_text(raw).alias("text"))
 
 
-def file_lines(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
-    """``(path, line_no, line)``: one row per line of every readable file.
+def file_lines(files: DataFrame, path: str = "path", content: str = "content", keep: Sequence[str] = ()) -> DataFrame:
+    """``(path, *keep, line_no, line)``: one row per line of every readable file.
 
     ``line_no`` counts from 1 within the file; blank and white-space-only
     lines are rows and white space inside lines is kept.
     """
-    return decoded_files(files, path, content).select(
+    return decoded_files(files, path, content, keep).select(
         "path",
+        *keep,
         F.posexplode(text_lines_of("text")).alias("pos", "line"),
-    ).select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    ).select("path", *keep, (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
 WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"

@@ -36,7 +36,8 @@ from tallyframe.sinks.versions import read_current, write_version
 from tallyframe.streaming.tables import compact_log, latest_per_key, read_log, write_batch
 
 
-def _start(df: DataFrame, checkpoint: str, handler, mode: str, available_now: bool, interval: str | None) -> StreamingQuery:
+def start_batches(df: DataFrame, checkpoint: str, handler, mode: str, available_now: bool, interval: str | None) -> StreamingQuery:
+    """Start a query that hands each micro-batch and its number to ``handler``."""
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -58,7 +59,7 @@ def start_word_count(
 ) -> StreamingQuery:
     """Running non-blank word counts of a stream of lines."""
     counts = counting.count_words(lines, line)
-    return _start(counts, checkpoint, lambda df, bid: write_batch(df, bid, table), "update", available_now, interval)
+    return start_batches(counts, checkpoint, lambda df, bid: write_batch(df, bid, table), "update", available_now, interval)
 
 
 WORD_COUNT_SCHEMA = "word string, cnt bigint"
@@ -95,7 +96,7 @@ def start_key_totals(
     totals = state.select(
         routing.bucket_of("key").alias("bucket"), "key", keyed.checked_long("__exact").alias("total")
     )
-    return _start(totals, checkpoint, lambda df, bid: write_batch(df, bid, table), "update", available_now, interval)
+    return start_batches(totals, checkpoint, lambda df, bid: write_batch(df, bid, table), "update", available_now, interval)
 
 
 def read_key_totals(spark: SparkSession, table: str) -> DataFrame:
@@ -144,7 +145,7 @@ def start_inbox_totals(
         write_batch(deliveries.totals_from_file_totals(spark.read.parquet(folder)), batch_id, f"{root}/key_totals")
         batch.unpersist()
 
-    return _start(unique, checkpoint, handle, "append", available_now, interval)
+    return start_batches(unique, checkpoint, handle, "append", available_now, interval)
 
 
 FILE_TOTALS_SCHEMA = "path string, delivery_id bigint, arrived timestamp, key string, lines bigint, total decimal(38,0)"
@@ -184,7 +185,7 @@ def start_file_word_count(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(counting.count_words(file_lines(batch)), batch_id, table)
 
-    return _start(files.select("path", "content"), checkpoint, handle, "append", available_now, interval)
+    return start_batches(files.select("path", "content"), checkpoint, handle, "append", available_now, interval)
 
 
 def read_file_word_count(spark: SparkSession, table: str) -> DataFrame:
@@ -223,7 +224,7 @@ def start_hourly_key_totals(
         "lines",
         keyed.checked_long("__exact").alias("total"),
     )
-    return _start(out, checkpoint, lambda df, bid: write_batch(df, bid, table), "append", available_now, interval)
+    return start_batches(out, checkpoint, lambda df, bid: write_batch(df, bid, table), "append", available_now, interval)
 
 
 def read_hourly_key_totals(spark: SparkSession, table: str) -> DataFrame:

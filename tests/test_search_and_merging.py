@@ -7,7 +7,7 @@ import glob
 import os
 
 from tallyframe.operators.deliveries import key_totals_history
-from tallyframe.operators.search import read_search_index, write_search_index
+from tallyframe.operators.search import phrase_lines, read_search_index, write_search_index
 from tallyframe.plans import jobs
 from tallyframe.sinks.merged import merge_text_by_folder, read_merged_text
 
@@ -72,3 +72,20 @@ def test_listing_of_a_folder(spark, scratch):
     when = "2023-11-14 22:13:20.123"
     rows = got.selectExpr("path", "length", "cast(modification_time as string)").collect()
     assert sorted(map(tuple, rows)) == sorted((f"/{name}", 3, when) for name in names[:3])
+
+
+def test_directories_may_be_longer_than_a_folder_name(spark, scratch):
+    path = "/" + "/".join(["long folder name"] * 40) + "/file"
+    merge_text_by_folder(spark.createDataFrame([(path, bytearray(b"a\nb"))], "path string, content binary"), f"{scratch}/merged")
+    got = sorted(map(tuple, read_merged_text(spark, f"{scratch}/merged").collect()))
+    assert got == [(path.rsplit("/", 1)[0], 1, "a"), (path.rsplit("/", 1)[0], 2, "b")]
+
+
+def test_phrases_count_overlaps_and_skip_lone_controls(spark):
+    rows = [("/f", 0, "a a a"), ("/f", 0, "a a a"), ("/f", 9, "x \x01 a \t a"), ("/f", 20, "aa a"), ("/g", 0, ""), ("/g", 1, "a b a a b")]
+    lines = spark.createDataFrame(rows, "path string, offset bigint, line string")
+    wanted = spark.createDataFrame([("a a",), ("a b",), ("b a a b",), ("a",), ("none",), ("",), (None,)], "phrase string")
+    assert {tuple(r) for r in phrase_lines(lines, wanted).where("phrase <> 'a'").collect()} == {
+        ("a a", "/f", 0, 2), ("a a", "/f", 9, 1), ("a a", "/g", 1, 1), ("a b", "/g", 1, 2), ("b a a b", "/g", 1, 1),
+    }
+    assert phrase_lines(lines, wanted.limit(0)).count() == 0

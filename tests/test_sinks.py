@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 from pyspark.sql.utils import AnalysisException
 
+from tallyframe.sinks.buckets import read_bucket_files, read_bucket_folders, write_bucket_files, write_bucket_folders
 from tallyframe.sinks.text import (
     APPEND,
     OVERWRITE,
@@ -127,3 +128,20 @@ def test_own_input_guard_with_spaces_in_paths(spark, scratch):
         write_lines(lines, data, mode=OVERWRITE)
     write_lines(lines, f"{scratch}/my data2", mode=OVERWRITE)
     assert [r.line for r in read_lines(spark, f"{scratch}/my data2").collect()] == ["keep me"]
+
+
+def test_a_first_line_keeps_its_leading_mark(spark, scratch):
+    # U+FEFF at the start of a file looks like a byte-order mark.
+    lines = ["\ufeffword 1", "\ufeff", "\ufeff\ufeffx", "plain", "", "x\ufeff"]
+    for k, line in enumerate(lines):
+        write_lines(spark.createDataFrame([(line,), ("\ufeffnext",)], "line string").coalesce(1), f"{scratch}/a b%20", mode="append" if k else "errorifexists")
+    got = sorted(r.line for r in read_lines(spark, f"{scratch}/a b%20").collect())
+    assert got == sorted(lines + ["\ufeffnext"] * len(lines))
+    totals = spark.createDataFrame([("\ufeff", 1, 0), ("\ufeffa", 2, 1), ("b", 3, 2), ("\ufeffc", 4, 3)], "key string, total long, bucket int")
+    write_kv_text(totals, f"{scratch}/kv", "key", "total")
+    assert {r.key for r in read_kv_text(spark, f"{scratch}/kv").collect()} == {"\ufeff", "\ufeffa", "b", "\ufeffc"}
+    write_bucket_folders(totals, f"{scratch}/folders")
+    write_bucket_files(totals, f"{scratch}/files", 4)
+    want = sorted((r.bucket, r.key, r.total) for r in totals.collect())
+    assert sorted(map(tuple, read_bucket_folders(spark, f"{scratch}/folders").collect())) == want
+    assert sorted(map(tuple, read_bucket_files(spark, f"{scratch}/files").collect())) == want

@@ -77,3 +77,21 @@ def test_files_of_a_folder_merge_in_path_order(spark, case):
             want[directory, counted[directory], line] += 1
     got = Counter(map(tuple, Q.merge_text_by_folder(spark, base).collect()))
     assert got == want
+
+
+def test_words_compared_from_month_to_month(spark, case):
+    base, files = case
+    times = pq.read_table(f"{base}/raw_files.parquet", columns=["path", "modification_time"]).to_pylist()
+    month_of = {r["path"]: (r["modification_time"].year, r["modification_time"].month) for r in times}
+    counts = {}
+    for path, lines in files.items():
+        counts.setdefault(month_of[path], Counter()).update(w for x in lines for w in words(x))
+    want = {}
+    for (year, month), now in counts.items():
+        before = counts.get((year, month - 1) if month > 1 else (year - 1, 12))
+        if now and before:
+            for w in now | before:
+                growth = ((now[w] + 1) / now.total()) / ((before[w] + 1) / before.total())
+                want[year, month, w] = (now[w], before[w], pytest.approx(growth))
+    got = {(r.month.year, r.month.month, r.word): (r.cnt, r.previous_cnt, r.growth) for r in Q.word_trends(spark, base).collect()}
+    assert got == want
