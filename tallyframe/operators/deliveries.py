@@ -144,8 +144,12 @@ def upsert_file_totals(stored: DataFrame, updates: DataFrame) -> DataFrame:
     batches) add up; older versions are dropped.
     """
     columns = FILE_TOTAL_KEYS + ["lines", "total"]
-    merged = stored.select(*columns).unionByName(updates.select(*columns))
-    return keep_latest_versions(_add_up(merged, FILE_TOTAL_KEYS))
+    return resolve_file_totals(stored.select(*columns).unionByName(updates.select(*columns)))
+
+
+def resolve_file_totals(parts: DataFrame) -> DataFrame:
+    """The current per-file totals from those of any number of batches."""
+    return keep_latest_versions(_add_up(parts, FILE_TOTAL_KEYS))
 
 
 def totals_from_file_totals(file_totals: DataFrame) -> DataFrame:

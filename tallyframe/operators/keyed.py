@@ -66,16 +66,12 @@ def classify_key_value(
     ``reason`` is null for a line that parses and ``missing_amount``,
     ``out_of_range`` or ``bad_amount`` otherwise; nothing fails.
     """
-    fields = leading_fields(line)
-    return (
-        lines.select(*keep, F.col(line).alias("line"), fields.alias("__fields"))
-        .select(
-            *keep,
-            "line",
-            amount_key(F.col("__fields")).alias("key"),
-            amount_value(F.col("__fields")).alias("value"),
-            parse_failure_reason(F.col("__fields")).alias("reason"),
-        )
+    fields = F.col("__fields")
+    parsed = F.struct(amount_key(fields).alias("key"), amount_value(fields).alias("value"), parse_failure_reason(fields).alias("reason"))
+    # As a generated row, the result is not taken apart again: a filter on the
+    # reason would otherwise move below this and split every line once more.
+    return lines.select(*keep, F.col(line).alias("line"), leading_fields(line).alias("__fields")).select(
+        *keep, "line", F.inline(F.array(parsed))
     )
 
 

@@ -32,7 +32,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyframe.operators import counting, deliveries, keyed, routing
 from tallyframe.session import file_system, fresh_folder, table_path
 from tallyframe.sources.files import file_lines
-from tallyframe.sinks.versions import read_current, write_version
 from tallyframe.streaming.tables import compact_log, latest_per_key, read_log, write_batch
 
 
@@ -119,30 +118,18 @@ def start_inbox_totals(
 
     Repeated rows are dropped by a streaming deduplication on
     ``(delivery_id, offset)``. Each batch appends its quarantined lines to
-    ``<root>/quarantine``, merges its per-file totals into the versioned
-    per-file table ``<root>/file_totals`` (a later delivery of a path
-    replaces the earlier one) and writes the key totals of the new version
-    to ``<root>/key_totals``.
-
-    The per-file table holds one version per batch, numbered by batch id; a
-    batch reads the newest version below its own number, so a replayed
-    batch merges into the same base again instead of adding twice.
+    ``<root>/quarantine`` and its totals per file and key to
+    ``<root>/file_totals``. What is already stored is not touched: readers add
+    up the parts of a delivery and pick the latest delivery of every path.
     """
     unique = inbox.dropDuplicates(["delivery_id", "offset"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
         classified = deliveries.classify_deliveries(batch)
         write_batch(deliveries.quarantined(classified), batch_id, f"{root}/quarantine")
-        updates = deliveries.file_key_totals(classified.where(F.col("reason").isNull())).unionByName(
-            deliveries.delivery_marks(batch)
-        )
-        stored = read_current(spark, f"{root}/file_totals", before=batch_id)
-        if stored is None:
-            stored = spark.createDataFrame([], FILE_TOTALS_SCHEMA)
-        folder = write_version(deliveries.upsert_file_totals(stored, updates), f"{root}/file_totals", batch_id)
-        write_batch(deliveries.totals_from_file_totals(spark.read.parquet(folder)), batch_id, f"{root}/key_totals")
+        totals = deliveries.file_key_totals(classified.where(F.col("reason").isNull()))
+        write_batch(totals.unionByName(deliveries.delivery_marks(batch)), batch_id, f"{root}/file_totals")
         batch.unpersist()
 
     return start_batches(unique, checkpoint, handle, "append", available_now, interval)
@@ -154,10 +141,13 @@ QUARANTINE_SCHEMA = "delivery_id bigint, path string, offset bigint, line string
 
 def read_inbox_totals(spark: SparkSession, root: str) -> DataFrame:
     """``(key, lines, total)`` over the latest delivery of every path."""
-    current = read_current(spark, f"{root}/file_totals")
-    if current is None:
-        current = spark.createDataFrame([], FILE_TOTALS_SCHEMA)
-    return deliveries.totals_from_file_totals(current)
+    parts = read_log(spark, f"{root}/file_totals", FILE_TOTALS_SCHEMA)
+    return deliveries.totals_from_file_totals(deliveries.resolve_file_totals(parts))
+
+
+def compact_inbox_totals(spark: SparkSession, root: str) -> str | None:
+    """Snapshot the current per-file totals so reads skip earlier deliveries."""
+    return compact_log(spark, f"{root}/file_totals", FILE_TOTALS_SCHEMA, deliveries.resolve_file_totals)
 
 
 def read_inbox_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -27,6 +27,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyframe.session import child_path, file_system
 
@@ -116,7 +117,7 @@ def compact_log(spark: SparkSession, table: str, schema: str, resolve) -> str |
     upto = max(batches)
     current = resolve(read_log(spark, table, schema).where(F.col(BATCH_COLUMN) <= upto))
     folder = f"{table}/_snapshot/upto={upto}-{uuid.uuid4().hex}"
-    current.select(*[c.strip().split(" ")[0] for c in schema.split(",")]).write.mode("errorifexists").parquet(folder)
+    current.select(*StructType.fromDDL(schema).names).write.mode("errorifexists").parquet(folder)
     return folder
 
 

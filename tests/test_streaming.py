@@ -83,6 +83,8 @@ def test_inbox_totals_replace_redeliveries_across_batches(spark, scratch):
     for rows in batches:
         landing.land(rows)
         run(S.start_inbox_totals(landing.stream(), root, ckpt, available_now=True))
+        if rows is batches[1]:
+            S.compact_inbox_totals(spark, root)
     got = {r.key: (r.lines, r.total) for r in S.read_inbox_totals(spark, root).collect()}
     assert got == {"x": (2, 4), "z": (1, 4)}
     batch = deliveries.totals_from_file_totals(deliveries.latest_file_totals(landing.batch())[0])
