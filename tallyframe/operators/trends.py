@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import words_of
@@ -36,17 +36,22 @@ def words_used_together(lines: DataFrame, line: str = "line", one_in: int = 1000
     words alone. There are at most ``one_in`` times as many of those as a row
     has different words on average, which bounds the list sent to every task.
     """
-    held = lines.select(F.array_distinct(words_of(line)).alias("words")).where(F.size("words") > 0)
+    held = lines.select(F.monotonically_increasing_id().alias("row"), F.array_distinct(words_of(line)).alias("words")).where(F.size("words") > 0)
     n = held.count()
-    frequent = held.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") * one_in >= n)
-    listed = frequent.agg(F.collect_list("word").alias("frequent"))
-    kept = held.crossJoin(F.broadcast(listed)).select(F.sort_array(F.array_intersect("words", "frequent")).alias("words"))
+    words = held.select("row", F.explode("words").alias("word"))
+    frequent = words.groupBy("word").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") * one_in >= n)
+    # Numbers in the order of the words make short rows, and pairs that are quick to count.
+    numbered = frequent.withColumn("id", F.row_number().over(Window.orderBy("word")))
+    # Few bytes make very many pairs, so the number of tasks is set: by size alone, a few would get all rows.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = words.join(F.broadcast(numbered.select("word", "id")), "word").select("row", "id").repartition(tasks, "row")
+    kept = kept.groupBy("row").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     # One word at a time, so that the pairs of a very long line never lie in memory together.
-    first = kept.select("words", F.posexplode("words").alias("place", "word_a"))
-    pairs = first.select("word_a", F.explode(F.expr("slice(words, place + 2, size(words))")).alias("word_b"))
-    counted = pairs.groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") * one_in >= n)
-    rows_of = lambda side: frequent.select(F.col("word").alias(f"word_{side}"), F.col("rows").alias(f"rows_{side}"))
+    first = kept.select("ids", F.posexplode("ids").alias("place", "a"))
+    pairs = first.select("a", F.explode(F.expr("slice(ids, place + 2, size(ids))")).alias("b"))
+    counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") * one_in >= n)
+    named = lambda side: numbered.select(F.col("id").alias(side), F.col("word").alias(f"word_{side}"), F.col("rows").alias(f"rows_{side}"))
     by_chance = F.col("rows_a").cast("double") * F.col("rows_b")
-    return counted.join(rows_of("a"), "word_a").join(rows_of("b"), "word_b").select(
+    return counted.join(named("a"), "a").join(named("b"), "b").select(
         "word_a", "word_b", "lines", (F.col("lines").cast("double") * n / by_chance).alias("lift")
     )
