@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import words_of
+from tallyframe.functions.text import is_word, word_candidates
 
 
 def word_trends(counts: DataFrame) -> DataFrame:
@@ -36,9 +36,10 @@ def words_used_together(lines: DataFrame, line: str = "line", one_in: int = 1000
     words alone. There are at most ``one_in`` times as many of those as a row
     has different words on average, which bounds the list sent to every task.
     """
-    held = lines.select(F.monotonically_increasing_id().alias("row"), F.array_distinct(words_of(line)).alias("words")).where(F.size("words") > 0)
-    n = held.count()
-    words = held.select("row", F.explode("words").alias("word"))
+    n = lines.where(is_word(line)).count()  # a line is blank exactly when all its words are
+    # Rows are numbered before their words are taken apart.
+    pieces = lines.select(F.monotonically_increasing_id().alias("row"), F.array_distinct(word_candidates(line)).alias("pieces"))
+    words = pieces.select("row", F.explode("pieces").alias("word")).where(is_word("word"))
     frequent = words.groupBy("word").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") * one_in >= n)
     # Numbers in the order of the words make short rows, and pairs that are quick to count.
     numbered = frequent.withColumn("id", F.row_number().over(Window.orderBy("word")))
