@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "text_lines", "amount_lines", "amount_inbox", "raw_files", "fs_listing",
-    "count_shards", "key_routes", "documents",
+    "count_shards", "key_routes", "documents", "benchmark", "amount_feed",
 )
 
 
