@@ -42,7 +42,7 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighted 1, 2, 3, takes of each document."""
-    return mixing.mix_sizes(read_table(spark, sf_dir, "documents"))[0]
+    return mixing.mix_sizes(read_table(spark, sf_dir, "documents"))
 
 
 def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
