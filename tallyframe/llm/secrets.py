@@ -9,7 +9,7 @@ Everything here is built from Spark's own functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.store import saved
@@ -18,54 +18,69 @@ from tallyframe.llm.store import saved
 #: group whose length counts, shortest length, and whether it is a secret.
 KINDS = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12, True),
-    "access": (r"AKIA[A-Z0-9]+", 0, 18, False),
-    "hex": (r"[0-9a-f]+", 0, 16, True),
+    "access": (r"AKIA[A-Z0-9]{14,}", 0, 18, False),
+    "hex": (r"[0-9a-f]{16,}", 0, 16, True),
     "name": (r"""(?i)\b(user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9._@-]+)""", 2, 3, False),
-    "random": (r"[A-Za-z0-9+/_-]+", 0, 20, True),
+    "random": (r"[A-Za-z0-9+/_-]{20,}", 0, 20, True),
     "endpoint": (r"""[a-z]+://[^\s"'<>]+""", 0, 10, False),
 }
 BASE = ("assign", "access", "hex")
 #: Patterns that a text must match for a kind to be worth a full search.
 HINTS = {
-    "hex": r"[0-9a-f]{16}",
     "random": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20}",
     "endpoint": "://",
 }
 MIXED = r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])"
 
 
-def spans_of(text: Column, kind: str) -> Column:
-    """Spans of one kind, leftmost first and not overlapping, as an array of
-    (start, kind's place, end) in code points.
-
-    The pieces between the matches and the matches themselves give the
-    positions when their lengths are added up.
-    """
+def matches_of(text: Column, kind: str) -> Column:
+    """All matches of one kind in their order: each with the characters between
+    the one before and it (``gap``), its own ``length`` and whether it counts."""
     pattern, group, shortest, _ = KINDS[kind]
-    place = list(KINDS).index(kind)
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    counted = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    counted = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"), counted.alias("counted"))
-    empty = F.array().cast("array<struct<start:int,kind:int,end:int>>")
-    start = F.struct(F.lit(0).alias("at"), empty.alias("found"))
 
-    def step(state: Column, part: Column) -> Column:
-        begin = state["at"] + F.length(part["gap"])
-        end = begin + F.coalesce(F.length(part["whole"]), F.lit(0))
+    def measured(part: Column, place: Column) -> Column:
         good = F.length(part["counted"]) >= shortest
         if kind == "random":
             good = good & part["whole"].rlike(MIXED)
-        span = F.struct(begin.alias("start"), F.lit(place).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(good, F.array_append(state["found"], span)).otherwise(state["found"]).alias("found"))
+        return F.struct(
+            F.lit(list(KINDS).index(kind)).alias("kind"), place.alias("place"), F.length(part["gap"]).alias("gap"),
+            F.length(part["whole"]).alias("length"), good.alias("good"),
+        )
 
-    found = F.aggregate(parts, start, step, lambda state: state["found"])
-    return F.when(text.rlike(HINTS.get(kind, pattern)), found).otherwise(empty)
+    found = F.transform(parts, measured)
+    return F.when(text.rlike(HINTS.get(kind, pattern)), found).otherwise(F.slice(found, 1, 0))
+
+
+def located(matches: DataFrame) -> DataFrame:
+    """``(row, start, kind, end, weak)`` in code points for the matches that count.
+
+    Running sums over the gaps and lengths of a text give the positions. Names
+    and random-looking strings inside another find are left out; ``weak`` tells
+    whether the text has any candidate that needs completing.
+    """
+    so_far = Window.partitionBy("row", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("gap") + F.col("length")).over(so_far).cast("int")
+    spans = (
+        matches.where("length is not null").repartition("row").withColumn("end", end)
+        .where("good").select("row", (F.col("end") - F.col("length")).alias("start"), "kind", "end")
+    )
+    begun = Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    name, random = list(KINDS).index("name"), list(KINDS).index("random")
+    reached = lambda kinds: F.coalesce(F.max(F.when(kinds, F.col("end"))).over(begun), F.lit(0))
+    found = F.col("kind") < len(BASE)
+    spans = spans.withColumn("by_base", reached(found)).withColumn("by_others", reached(F.col("kind") != random))
+    inside = ((F.col("kind") == name) & (F.col("by_base") >= F.col("end"))) | ((F.col("kind") == random) & (F.col("by_others") >= F.col("end")))
+    weak = F.max(F.col("kind") >= len(BASE)).over(Window.partitionBy("row"))
+    return spans.where(~inside).select("row", "start", "kind", "end", weak.alias("weak"))
 
 
 def _listed(spans: Column) -> Column:
     names = F.array(*map(F.lit, KINDS))
     one = lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])
-    return F.array_join(F.transform(F.array_sort(spans), one), ",")
+    return F.array_join(F.transform(spans, one), ",")
 
 
 def completed(parts: DataFrame, reach: int) -> DataFrame:
@@ -111,19 +126,21 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     candidate inside another find is not listed again.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    found = docs.select(F.col(id_col).alias("id"), *(spans_of(text, kind).alias(kind) for kind in KINDS))
-    base = F.concat(*BASE)
-    covers = lambda w: lambda b: (b["start"] <= w["start"]) & (w["end"] <= b["end"])
-    strings = F.filter("random", lambda w: ~F.exists(F.concat(*BASE, "name", "endpoint"), covers(w)))
-    names = F.filter("name", lambda w: ~F.exists(F.concat(*BASE), covers(w)))
     table = saved(
-        found.select(F.monotonically_increasing_id().alias("row"), "id", base.alias("base"), F.concat(names, strings, "endpoint").alias("weak")),
-        "secret-parts",
+        docs.select(
+            F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+            F.concat(*(matches_of(text, kind) for kind in KINDS)).alias("matches"),
+        ),
+        "secret-matches",
     )
-    parts = table.where(F.size("weak") > 0).select("row", F.explode(F.concat("base", "weak")).alias("s")).select("row", "s.*")
-    linked = completed(parts, reach).groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("linked"))
-    count = lambda k: F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long").alias(f"n_{BASE[k]}")
-    every = F.when(F.col("linked").isNull(), F.col("base")).otherwise(F.concat("base", "linked"))
-    return table.join(linked, "row", "left").select(
-        F.col("id").alias(id_col), *(count(k) for k in range(3)), F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), _listed(every).alias("spans")
+    spans = saved(located(table.select("row", F.inline("matches"))), "secret-spans")
+    linked = completed(spans.where("weak").drop("weak"), reach)
+    every = spans.where(F.col("kind") < len(BASE)).drop("weak").union(linked)
+    lists = every.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("spans"))
+    empty = F.array().cast("array<struct<start:int,kind:int,end:int>>")
+    rows = table.select("row", "id").join(lists, "row", "left").select("id", F.coalesce("spans", empty).alias("spans"))
+    count = lambda k: F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{BASE[k]}")
+    base = F.filter("spans", lambda s: s["kind"] < len(BASE))
+    return rows.select(
+        F.col("id").alias(id_col), *(count(k) for k in range(3)), F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans")
     )
