@@ -3,7 +3,8 @@
 A passage of n characters that was copied with at most k edits still shares at
 least n - q + 1 - k * q of its q-grams with the copy, all within a band of k
 diagonals. Shared q-grams are counted in overlapping bands, only regions that
-reach the bound stay, and a banded alignment decides.
+reach the bound stay, and a banded alignment decides. Short passages take shorter
+q-grams, so that the bound is at least two for them, too.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.words import slices
 
-Q = 8
+#: Longest and shortest q-grams.
+Q, SHORT = 8, 4
 BASE = 0x9E3779B97F4A7C15
 #: Characters of benchmark text that one pass over the documents looks for.
 BLOCK_CHARS = 4_000_000
@@ -33,16 +35,35 @@ def normal(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer("".join(plain).encode("utf-32-le", "surrogatepass"), np.uint32), at
 
 
-def gram_hashes(chars: np.ndarray) -> np.ndarray:
-    """A hash for each run of Q characters, from those of half the length."""
+def gram_hashes(chars: np.ndarray, q: int) -> np.ndarray:
+    """A hash for each run of ``q`` characters, from those of its first and last
+    four; ``q`` is 4 to 8."""
     out, length = (chars + np.uint64(1)) * np.uint64(BASE), 1
-    while length < Q:
-        out = out[:-length] * np.uint64(pow(BASE, 2 * length + 1, 1 << 64)) + out[length:]
-        out ^= out >> np.uint64(32)
-        length *= 2
+    for step in (1, 2, q - SHORT):
+        if step:
+            out = out[:-step] * np.uint64(pow(BASE, 2 * length + 1, 1 << 64)) + out[step:]
+            out ^= out >> np.uint64(32)
+            length *= 2
     return out * np.uint64(BASE)
 
 
+class Grams:
+    """Where the q-grams of one length stand in some passages."""
+
+    def __init__(self, q: int, items: np.ndarray, passages: list[np.ndarray]):
+        self.q = q
+        grams = [gram_hashes(passages[k], q) for k in items]
+        every = np.concatenate(grams)
+        order = np.argsort(every, kind="stable")
+        self.item = np.repeat(items, [len(g) for g in grams])[order]
+        self.at = np.concatenate([np.arange(len(g)) for g in grams])[order]
+        self.grams, self.first, self.count = np.unique(every[order], return_index=True, return_counts=True)
+        # A table by leading bits, one place in sixteen taken, rules most q-grams out.
+        self.shift = np.uint64(64 - (16 * len(every) + 1024).bit_length())
+        self.seen = np.zeros(1 << (64 - int(self.shift)), bool)
+        self.seen[self.grams >> self.shift] = True
+
+
 class Passages:
     """The q-grams of some benchmark passages, ready to be looked up."""
 
@@ -52,41 +73,37 @@ class Passages:
         self.chars = np.split(chars, at[1:-1])
         self.size = np.diff(at)
         # No more edits than leave at least two shared q-grams.
-        self.edits = np.clip((self.size - Q - 1) // Q, 0, (self.size * max_edits).astype(np.int64))
-        self.bound = np.maximum(self.size - Q + 1 - self.edits * Q, 1)
-        grams = [gram_hashes(c) if len(c) >= Q else np.zeros(0, np.uint64) for c in self.chars]
-        every = np.concatenate([*grams, np.zeros(0, np.uint64)])
-        order = np.argsort(every, kind="stable")
-        self.item = np.repeat(np.arange(len(items)), [len(g) for g in grams])[order]
-        self.at = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, np.int64)])[order].astype(np.int64)
-        self.grams, self.first, self.count = np.unique(every[order], return_index=True, return_counts=True)
-        # A table by leading bits, one place in sixteen taken, rules most q-grams out.
-        self.shift = np.uint64(64 - (16 * len(every) + 1024).bit_length())
-        self.seen = np.zeros(1 << (64 - int(self.shift)), bool)
-        self.seen[self.grams >> self.shift] = True
+        self.edits = np.clip((self.size - 1) // SHORT - 1, 0, (self.size * max_edits).astype(np.int64))
+        q = np.clip((self.size - 1) // (self.edits + 1), SHORT, Q)
+        self.bound = np.maximum(self.size - q + 1 - self.edits * q, 1)
+        long = self.size >= Q
+        self.tables = [Grams(n, np.flatnonzero(long & (q == n)), self.chars) for n in np.unique(q[long]).tolist()]
 
     def regions(self, chars: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """``(text, item, from, to)``: diagonals of texts that lie one after the
         other in ``chars`` and share enough q-grams with a passage."""
-        if len(chars) < Q or not len(self.grams):
-            return
-        hashes = gram_hashes(chars)
-        near = np.flatnonzero(self.seen[hashes >> self.shift])
-        found = np.minimum(np.searchsorted(self.grams, hashes[near]), len(self.grams) - 1)
-        hit = self.grams[found] == hashes[near]
+        for table in self.tables:
+            if len(chars) >= table.q:
+                yield from self._regions(table, chars, at)
+
+    def _regions(self, table: Grams, chars: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        hashes = gram_hashes(chars, table.q)
+        near = np.flatnonzero(table.seen[hashes >> table.shift])
+        found = np.minimum(np.searchsorted(table.grams, hashes[near]), len(table.grams) - 1)
+        hit = table.grams[found] == hashes[near]
         near, found = near[hit], found[hit]
         text = np.searchsorted(at, near, side="right") - 1
-        hit = near + Q <= at[text + 1]
+        hit = near + table.q <= at[text + 1]
         near, found, text = near[hit], found[hit], text[hit]
         # One row for each place of the q-gram in the benchmark.
-        times = self.count[found]
-        row = np.repeat(self.first[found] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        item, text = self.item[row], np.repeat(text, times)
+        times = table.count[found]
+        row = np.repeat(table.first[found] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        item, text = table.item[row], np.repeat(text, times)
         # A passage with too few hits in the whole text has too few in any band.
         pairs, pair, n = np.unique(text * len(self.size) + item, return_inverse=True, return_counts=True)
         enough = n[pair] >= self.bound[item]
         item, text, pair = item[enough], text[enough], pair[enough]
-        diagonal = np.repeat(near, times)[enough] - at[text] - self.at[row[enough]]
+        diagonal = np.repeat(near, times)[enough] - at[text] - table.at[row[enough]]
         band = (diagonal + self.size[item]) // (self.edits[item] + 1)  # not below 0
         keys, n = np.unique(np.concatenate([pair << 40 | band + 1, pair << 40 | band]), return_counts=True)
         which = pairs[keys >> 40] % len(self.size)
@@ -170,7 +187,8 @@ def contaminated(
     A passage is held when a part of the text turns into all of it with edits
     to at most ``max_edits`` of its characters, after both are put in lower
     case and white space is made single. Documents are never paired with each
-    other: the benchmark is sent to them in blocks of bounded size.
+    other: the benchmark is sent to them in blocks of bounded size. For
+    ``max_edits`` above a fifth, a passage of n characters may have n / 4 - 2 edits.
 
     Defined results: null and empty texts hold nothing; passages of fewer than
     8 characters, null ones too, are not looked for; repeated rows and ids
