@@ -51,7 +51,8 @@ def matches_of(text: Column, kind: str) -> Column:
         )
 
     found = F.transform(parts, measured)
-    return F.when(text.rlike(HINTS.get(kind, pattern)), found).otherwise(F.slice(found, 1, 0))
+    none = F.array().cast("array<struct<kind:int,place:int,gap:int,length:int,good:boolean>>")
+    return F.when(text.rlike(HINTS.get(kind, pattern)), found).otherwise(none)
 
 
 def located(matches: DataFrame) -> DataFrame:
