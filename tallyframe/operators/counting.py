@@ -149,7 +149,8 @@ def heavy_hitters(
         F.count(F.lit(1)).alias("n"),
         F.expr(f"approx_top_k_accumulate(__item, {capacity})").alias("sketch"),
     )
-    merged = partial.agg(
+    # Grouped by a constant: without rows there is no group, and no sketch to merge.
+    merged = partial.groupBy(F.lit(0)).agg(
         F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {capacity})").alias("sketch")
     )
     return (

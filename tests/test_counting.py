@@ -83,3 +83,8 @@ def test_approx_distinct_is_exact_for_small_counts_and_close_for_large(spark):
 def test_words_keep_requested_columns(spark):
     df = spark.createDataFrame([("p", "a \x01 b")], "path string, line string")
     assert [tuple(r) for r in words(df, keep=["path"]).collect()] == [("p", "a"), ("p", "b")]
+
+
+def test_no_words_have_no_heavy_hitters(spark):
+    none = spark.createDataFrame([], "word string")
+    assert heavy_hitters(none).collect() == []
