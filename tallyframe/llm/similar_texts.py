@@ -22,12 +22,15 @@ from tallyframe.llm.blocks import meeting_blocks
 from tallyframe.llm.components import connected_components
 from tallyframe.llm.store import saved
 from tallyframe.llm.words import mixed, shingle_sets, slices
+from tallyframe.operators.counting import heavy_hitters
 
 #: Ratio of the largest to the smallest set size within a size class.
 CLASS_RATIO = 1.5
 #: n-grams whose partial overlaps are counted at a time.
 FRAGMENT_WIDTH = 4096
 BLOCK = 256
+#: Tasks to which the rows of a very common segment are dealt, at most.
+DEALT = 1000
 
 
 def fragment_count(size_class: int, percent: int) -> int:
@@ -130,6 +133,27 @@ def _links_of_group(n: int, percent: int):
     return run
 
 
+def _with_hubs(keyed: DataFrame, common: list[int]) -> DataFrame:
+    """``(node, hub)``: the nodes of each key but the smallest, which is its hub.
+
+    Keys that a large share of all rows hold are ``common``, a bounded list.
+    Their rows are dealt to many tasks, and the smallest nodes found there are
+    compared afterwards, so no task receives all rows of such a key.
+    """
+    is_common = F.col("key").isin(common)
+    deal = F.when(is_common, F.pmod(F.xxhash64(F.lit(5), "node"), F.lit(DEALT))).otherwise(0)
+    found = (
+        keyed.withColumn("deal", deal)
+        .withColumn("hub", F.min("node").over(Window.partitionBy("key", "deal")))
+        .select("node", "hub", F.when(is_common, F.col("key")).alias("common"))
+        .where("node <> hub or common is not null")
+    )
+    found = saved(found.distinct(), "proposed")
+    lowest = found.where("common is not null").groupBy("common").agg(F.min("hub").alias("lowest"))
+    hub = F.coalesce("lowest", "hub").alias("hub")
+    return found.join(F.broadcast(lowest), "common", "left").select("node", hub).where("node <> hub").distinct()
+
+
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, text_key, n_shingles, component_id, first_key)`` for each row.
 
@@ -163,19 +187,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     keyed = (
         table.select("doc", "text_key", "keys")
         .join(contents.select("doc", "text_key"), ["doc", "text_key"], "left_semi")
-        .select(F.explode("keys").alias("key"), F.col("text_key").alias("node"), "doc")
-    )
-    by_key = Window.partitionBy("key")
-    met = (
-        keyed.withColumn("hub", F.min(F.struct("doc", "node")).over(by_key))
-        .where("node <> hub.node")
-        .select("node", "doc", "hub")
-        .distinct()
+        .select(F.explode("keys").alias("key"), F.col("text_key").alias("node"))
     )
-    met = saved(met, "proposed")
-    cells = met.select("node", "doc", F.col("hub.node").alias("hub")).union(
-        met.select(F.col("hub.node").alias("node"), F.col("hub.doc").alias("doc"), F.col("hub.node").alias("hub")).distinct()
+    common = heavy_hitters(table.select(F.explode("keys").alias("key")), "key")
+    met = _with_hubs(keyed, [r["key"] for r in common.select("key").collect()])
+    cells = met.union(met.select(F.col("hub").alias("node"), "hub").distinct()).join(
+        contents.select("doc", F.col("text_key").alias("node")), "node"
     )
+    cells = saved(cells, "cells")  # of known size, so that Spark can send a small table to the texts
     blocks = meeting_blocks(cells, ["hub"], "node", BLOCK)
     texts = rows.select("doc", F.col("text_key").alias("node"), "text")
     links = (
