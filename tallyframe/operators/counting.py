@@ -150,7 +150,7 @@ def heavy_hitters(
         F.expr(f"approx_top_k_accumulate(__item, {capacity})").alias("sketch"),
     )
     # Grouped by a constant: without rows there is no group, and no sketch to merge.
-    merged = partial.groupBy(F.lit(0)).agg(
+    merged = partial.repartition(1).groupBy(F.lit("all")).agg(
         F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {capacity})").alias("sketch")
     )
     return (
