@@ -4,9 +4,9 @@ The filter holds quantised counts: a word or pair of words whose count has
 level q is entered once for each level from 1 to q, and its level is read back
 by asking for one level after another until the answer is no. It covers every
 word and pair of the corpus and grows with them. Where it outgrows what every
-task can hold, its parts stay apart: each distinct word or pair is asked for in
-its part, and the answers are joined to the texts. Single words are counted exactly, all of them. Words and pairs go by
-64-bit hashes.
+task can hold, its parts stay apart: blocks of texts ask each part for all their
+words and pairs in it at once and get the levels back in the same order. Single
+words are counted exactly, all of them. Words and pairs go by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ ADDED = 0.1
 PAIR_SHARE = 0.7
 #: Stands for the end of a text in pairs.
 END = np.uint64(0x5851F42D4C957F2D)
-#: Bytes of text scored at a time.
-TOGETHER = 1 << 20
+#: Bytes of text scored at a time, and of texts that ask the filter's parts together.
+TOGETHER, BLOCK = 1 << 20, 8 << 20
 
 
 def pairs_of(words: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -52,14 +52,18 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), pair)), pa.array(grams.view(np.int64)), pa.array(n.astype(np.int64))], names=["pair", "gram", "n"])
 
 
-def _grams_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, "text", TOGETHER):
-            words, at = word_hashes(part.column("text"))
-            pairs = pairs_of(words, at)
-            grams = [np.unique(np.append(words[a:b], pairs[a:b])) for a, b in zip(at[:-1], at[1:], strict=True)]
-            rows = np.repeat(part.column("row").to_numpy(), [len(g) for g in grams])
-            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.concatenate(grams).view(np.int64))], names=["row", "gram"])
+def grams_by_part(texts: pa.RecordBatch, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct words and pairs of some texts, the order that puts
+    them by their part of the filter, and how many lie in each part."""
+    found = []
+    for some in slices(texts, "text", TOGETHER):
+        words, at = word_hashes(some.column("text"))
+        found += [words, pairs_of(words, at)]
+    grams = np.sort(np.concatenate(found).view(np.int64))
+    grams = grams[np.diff(grams, prepend=grams[:1] - 1) != 0]
+    part = grams % shards
+    small = part.astype(np.uint16) if shards <= 1 << 16 else part  # sorts faster
+    return grams, np.argsort(small, kind="stable"), np.bincount(part, minlength=shards)
 
 
 class CountFilter:
@@ -102,18 +106,13 @@ class CountFilter:
 
 
 class FoundLevels:
-    """The levels that a join found for some texts, asked like the filter."""
+    """Levels that the filter's parts gave for sorted grams, asked like the filter."""
 
-    def __init__(self, found: pa.Array):
-        flat = found.flatten()
-        self.grams, first = np.unique(flat.field("gram").to_numpy(), return_index=True)
-        self.found = flat.field("level").to_numpy()[first].astype(np.int64)
+    def __init__(self, grams: np.ndarray, levels: np.ndarray):
+        self.grams, self.found = grams, levels
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
-        if not len(self.grams):
-            return np.zeros(len(grams), np.int64)
-        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
-        return np.where(self.grams[at] == grams, self.found[at], 0)
+        return self.found[np.searchsorted(self.grams, grams)]
 
 
 def level_count(level: np.ndarray) -> np.ndarray:
@@ -158,29 +157,85 @@ class LanguageModel:
         return sizes + 1, total(here) + (self.ends > 0), single, gain, others, words[~here].view(np.int64)
 
 
+def _scored(model: LanguageModel, texts: pa.RecordBatch, grams: CountFilter | FoundLevels) -> pa.RecordBatch:
+    *numbers, starts, others = model.described(texts.column("text"), grams)
+    return pa.RecordBatch.from_arrays([
+        texts.column("doc_id"), texts.column("held_out"), *map(pa.array, numbers),
+        pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(others)),
+    ], names=["doc_id", "held_out", "n_tokens", "n_known", "single", "gain", "words"])
+
+
 def _described(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", TOGETHER):
-                grams = model.value.grams or FoundLevels(part.column("found"))
-                *numbers, starts, others = model.value.described(part.column("text"), grams)
+                yield _scored(model.value, part, model.value.grams)
+
+    return run
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``block``: the first row of about ``BLOCK`` bytes of texts."""
+    for batch in batches:
+        for part in slices(batch, "text", BLOCK):
+            yield part.append_column("block", pa.array(np.full(len(part), part.column("row")[0].as_py())))
+
+
+def _asked(shards: int):
+    """What the texts of each block ask each part of the filter.
+
+    Where a batch ends within a block, its texts ask in several pieces, each
+    named by its first row."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = batch.column("block").to_numpy()
+            cuts = np.flatnonzero(np.diff(blocks, prepend=-1, append=-1)).tolist()
+            for start, end in zip(cuts, cuts[1:], strict=False):
+                grams, order, sizes = grams_by_part(batch.slice(start, end - start), shards)
+                grams = grams[order]
+                asked = np.flatnonzero(sizes)
+                ends = np.cumsum(sizes[asked])
                 yield pa.RecordBatch.from_arrays([
-                    part.column("doc_id"), part.column("held_out"), *map(pa.array, numbers),
-                    pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(others)),
-                ], names=["doc_id", "held_out", "n_tokens", "n_known", "single", "gain", "words"])
+                    pa.array(np.full(len(asked), blocks[start])), pa.array(np.full(len(asked), batch.column("row")[start].as_py())), pa.array(asked),
+                    pa.array([grams[a:b].tobytes() for a, b in zip(ends - sizes[asked], ends, strict=True)], pa.binary()),
+                ], names=["block", "piece", "shard", "grams"])
 
     return run
 
 
-def _asked_in_part(bits: int):
-    """Levels of some words and pairs, all of one part of the filter."""
+def _answered(bits: int):
+    """The level of everything that is asked of one part of the filter, a byte each."""
 
     def run(asked: pa.Table, part: pa.Table) -> pa.Table:
-        grams = asked.column("gram").to_numpy()
-        levels = np.zeros(len(grams), np.int64)
-        if len(part):
-            levels = CountFilter(bits, {0: part.column("part")[0].as_py()}, 1).levels(grams)
-        return pa.table({"gram": grams[levels > 0], "level": levels[levels > 0]})
+        own = CountFilter(bits, {0: part.column("part")[0].as_py()} if len(part) else {}, 1)
+        levels = [own.levels(np.frombuffer(g.as_py(), np.int64)).astype(np.uint8).tobytes() for g in asked.column("grams")]
+        return asked.drop_columns("grams").append_column("levels", pa.array(levels, pa.binary()))
+
+    return run
+
+
+def _described_blocks(model):
+    """Score the texts of one block with the levels that it got."""
+
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = texts.sort_by("row").combine_chunks()
+        rows, done = texts.column("row").to_numpy(), []
+        answers = answers.sort_by([("piece", "ascending"), ("shard", "ascending")])
+        pieces, first = np.unique(answers.column("piece").to_numpy(), return_index=True)
+        # Texts without words ask for nothing, and so may those before the first piece.
+        starts = [0, *np.searchsorted(rows, pieces).tolist(), len(rows)]
+        for k, (start, end) in enumerate(zip(starts, starts[1:], strict=False)):
+            if start == end:
+                continue
+            piece = texts.slice(start, end - start).combine_chunks().to_batches()[0]
+            grams, order, _ = grams_by_part(piece, model.value.shards)
+            got = answers.column("levels")[first[k - 1] : [*first, len(answers)][k]].to_pylist() if k else []
+            levels = np.zeros(len(grams), np.int64)
+            levels[order] = np.frombuffer(b"".join(got), np.uint8)
+            found = FoundLevels(grams, levels)
+            done += [_scored(model.value, part, found) for part in slices(piece, "text", TOGETHER)]
+        return pa.Table.from_batches(done)
 
     return run
 
@@ -228,15 +283,16 @@ def scored_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), held.alias("held_out"), F.col(text_col).alias("text"))
     model, grams, parts, total = train_language_model(rows.where("not held_out"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    if model.grams is None:
-        rows = saved(rows.withColumn("row", F.monotonically_increasing_id()), "texts")
-        asked = rows.select("row", "text").mapInArrow(_grams_of_texts, "row long, gram long")
-        distinct = asked.select("gram", F.pmod("gram", F.lit(model.shards)).alias("shard")).distinct()
-        levels = distinct.groupBy("shard").cogroup(parts.groupBy("shard")).applyInArrow(_asked_in_part(model.bits), "gram long, level long")
-        found = asked.join(levels, "gram").groupBy("row").agg(F.collect_list(F.struct("gram", "level")).alias("found"))
-        rows = rows.join(found, "row", "left").drop("row")
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, single double, gain double, words array<long>"
-    table = saved(rows.mapInArrow(_described(shared), schema).withColumn("row", F.monotonically_increasing_id()), "described")
+    if model.grams is None:
+        rows = rows.withColumn("row", F.monotonically_increasing_id())
+        rows = saved(rows.mapInArrow(_in_blocks, "doc_id long, held_out boolean, text string, row long, block long"), "texts")
+        asked = rows.select("block", "row", "text").mapInArrow(_asked(model.shards), "block long, piece long, shard long, grams binary")
+        answers = asked.groupBy("shard").cogroup(parts.groupBy("shard")).applyInArrow(_answered(model.bits), "block long, piece long, shard long, levels binary")
+        described = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_described_blocks(shared), schema)
+    else:
+        described = rows.mapInArrow(_described(shared), schema)
+    table = saved(described.withColumn("row", F.monotonically_increasing_id()), "described")
     rare = (
         table.select("row", F.explode("words").alias("gram"))
         .join(grams.where("not pair").select("gram", "n"), "gram", "left")
