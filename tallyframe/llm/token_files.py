@@ -12,23 +12,27 @@ document in ascending id order, and ``ranks``, the token of each rank.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.words import flat_bytes
+from tallyframe.llm.words import flat_bytes, hashes_of, slices, word_spans
 
 #: Words whose ids a task remembers, at most; it then starts anew.
 REMEMBERED = 1_000_000
-#: Texts whose new words are encoded together.
-TOGETHER = 200
-ACCENTS = re.compile("[\u0300-\u036f]")
+#: Bytes of text whose new words are encoded together.
+TOGETHER = 1 << 20
+#: Texts with accents that follow their letter, or with special tokens.
+WHOLE = "<\\||[\u0300-\u036f]"
+LETTERS, MARKS = np.zeros(256, bool), np.zeros(256, bool)
+LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
+MARKS[33:127] = ~LETTERS[33:127]
 #: For each control byte, how many bytes its four ids have beyond the first.
 EXTRA = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8).view("<u4").ravel()
 
@@ -63,57 +67,93 @@ def unpacked(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out
 
 
-def encoded(texts: list[str | None], tokenizer, known: dict[str, bytes], end_id: int, width: str) -> list[bytes]:
-    """Each text's ids as integers of the given width, ``end_id`` last.
+class WordIds:
+    """The ids of words met so far, found by the words' 64-bit hashes."""
 
-    The tokenizer drops white space and no token crosses it, so ids are
-    remembered for each word between spaces and line ends. The words not yet
-    known are encoded together and told apart by their offsets. The tokenizer
-    ignores case; A to Z are lowered first to have fewer words, but not where
-    an accent that follows or a special token could make that matter.
+    def __init__(self, end_id: int, width: str):
+        self.codes, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.array([end_id], width)  # the first one ends every text
+
+    def lacks(self, codes: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.codes, codes)
+        return np.append(self.codes, 0)[at] != codes if len(self.codes) else np.ones(len(codes), bool)
+
+    def add(self, codes: np.ndarray, cuts: np.ndarray, ids: np.ndarray) -> None:
+        """Remember new words in the order of their hashes; ``cuts`` tells where
+        the ids of each begin, and where the last ones end."""
+        at = np.searchsorted(self.codes, codes)
+        self.starts = np.insert(self.starts, at, cuts[:-1] + len(self.ids))
+        self.sizes = np.insert(self.sizes, at, np.diff(cuts))
+        self.codes = np.insert(self.codes, at, codes)
+        self.ids = np.append(self.ids, ids)
+
+
+def _pieces(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end, cut also where a mark follows a letter or digit."""
+    starts, ends = word_spans(data, at)
+    cuts = np.flatnonzero(LETTERS[data[:-1]] & MARKS[data[1:]]) + 1
+    cuts = cuts[~np.isin(cuts, at)]
+    return np.sort(np.append(starts, cuts)), np.sort(np.append(ends, cuts))
+
+
+def encoded(texts: pa.Array, tokenizer, known: WordIds) -> pa.Array:
+    """Each text's ids as the bytes of integers, the end id last.
+
+    The tokenizer drops white space, and no token crosses it or goes on from a
+    letter or digit to a mark, so ids are remembered for the pieces between.
+    Those not yet known are encoded together and told apart by their offsets.
+    The tokenizer ignores case; texts where an accent that follows or a special
+    token could make that matter are encoded whole.
     """
-    last = np.array([end_id], width).tobytes()
-    split = []
-    for text in texts:
-        text = (text or "").replace("\n", " ")
-        if "<|" not in text and not ACCENTS.search(text):
-            text = text.encode().lower().decode()
-        split.append(text.split(" "))
-    if len(known) > REMEMBERED:
-        known.clear()
-    here = set().union(*split)
-    new = [w for w in here if w not in known]
-    if new:
-        starts = np.cumsum([0, *(len(w) + 1 for w in new)])
-        got = tokenizer.encode(" ".join(new), add_special_tokens=False)
-        ids = np.array(got.ids, width)
+    whole = np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, WHOLE), False).to_numpy(zero_copy_only=False)).tolist()
+    alone = {k: texts[k].as_py() for k in whole}
+    if alone:
+        texts = pa.array([None if k in alone else text for k, text in enumerate(texts.to_pylist())], pa.string())
+    data, at = flat_bytes(texts)
+    starts, ends = _pieces(data, at)
+    codes, first, place = np.unique(hashes_of(data, starts, ends), return_index=True, return_inverse=True)
+    new = np.flatnonzero(known.lacks(codes))
+    if len(new):
+        raw = data.tobytes()
+        words = b" ".join([raw[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)]).decode()
+        got = tokenizer.encode(words, add_special_tokens=False)
         begins = np.array(got.offsets, np.int64).reshape(-1, 2)[:, 0]
-        cuts = np.searchsorted(begins, starts).tolist()
-        data, size = ids.tobytes(), ids.itemsize
-        for word, start, end in zip(new, cuts, cuts[1:], strict=False):
-            known[word] = data[start * size : end * size]
-    here = {w: known[w] for w in here}  # small, so that it stays in the processor's cache
-    return [b"".join(map(here.__getitem__, words)) + last for words in split]
+        cuts = np.searchsorted(begins, np.cumsum([0, *(len(w) + 1 for w in words.split(" "))]))
+        known.add(codes[new], cuts, np.array(got.ids, known.ids.dtype))
+    here = np.searchsorted(known.codes, codes)
+    text_ends = np.searchsorted(starts, at[1:])
+    begin = np.insert(known.starts[here][place], text_ends, 0)
+    size = np.insert(known.sizes[here][place], text_ends, 1)
+    after = np.cumsum(size)
+    ids = known.ids[np.repeat(begin - after + size, size) + np.arange(size.sum())]
+    offsets = np.append(0, after[text_ends + np.arange(len(texts))]) * ids.itemsize
+    out = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(ids)])
+    if alone:
+        rows = out.to_pylist()
+        for k, text in alone.items():
+            rows[k] = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, known.ids[0]], known.ids.dtype).tobytes()
+        out = pa.array(rows, pa.large_binary())
+    return out.cast(pa.binary())
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(tokenizer_json: str) -> tuple:
+def _tokenizer(tokenizer_json: str, end_id: int, width: str) -> list:
     """A tokenizer and its remembered words, kept by a Python worker from task
     to task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(tokenizer_json), {}
+    return [Tokenizer.from_str(tokenizer_json), WordIds(end_id, width)]
 
 
 def _tokenized(tokenizer_json: str, end_id: int, width: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = _tokenizer(tokenizer_json)
+        kept = _tokenizer(tokenizer_json, end_id, width)
         for batch in batches:
-            for start in range(0, len(batch), TOGETHER):
-                part = batch.slice(start, TOGETHER)
-                ids = encoded(part.column("text").to_pylist(), tokenizer, known, end_id, width)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+            for part in slices(batch, "text", TOGETHER):
+                if len(kept[1].codes) > REMEMBERED:
+                    kept[1] = WordIds(end_id, width)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), encoded(part.column("text"), *kept)], names=["doc_id", "ids"])
 
     return run
 
