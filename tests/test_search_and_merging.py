@@ -89,3 +89,10 @@ def test_phrases_count_overlaps_and_skip_lone_controls(spark):
         ("a a", "/f", 0, 2), ("a a", "/f", 9, 1), ("a a", "/g", 1, 1), ("a b", "/g", 1, 2), ("b a a b", "/g", 1, 1),
     }
     assert phrase_lines(lines, wanted.limit(0)).count() == 0
+
+
+def test_phrases_are_found_without_interpreted_functions(spark):
+    lines = spark.createDataFrame([("/f", 0, "a \x01 b a b"), ("/f", 9, "b"), ("/g", 0, " a b\x02 c")], "path string, offset bigint, line string")
+    found = phrase_lines(lines, spark.createDataFrame([("a b",), ("b a b",), ("a b\x02 c",), ("b b",)], "phrase string"))
+    assert sorted(map(tuple, found.collect())) == [("a b", "/f", 0, 2), ("a b\x02 c", "/g", 0, 1), ("b a b", "/f", 0, 1)]
+    assert "lambda" not in found._jdf.queryExecution().toString()
