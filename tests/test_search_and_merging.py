@@ -7,7 +7,7 @@ import glob
 import os
 
 from tallyframe.operators.deliveries import key_totals_history
-from tallyframe.operators.search import phrase_lines, read_search_index, write_search_index
+from tallyframe.operators.search import phrase_lines, read_search_index, word_positions, write_search_index
 from tallyframe.plans import jobs
 from tallyframe.sinks.merged import merge_text_by_folder, read_merged_text
 
@@ -23,6 +23,16 @@ def test_a_lookup_reads_part_of_the_index(spark, scratch):
     assert read_search_index(spark, f"{scratch}/index", "often").where("cnt = 2").count() == 4000
 
 
+def test_words_are_counted_within_their_line(spark):
+    many = " ".join(f"w{k % 30_000}" for k in range(60_000))
+    rows = [("/f", 0, "b a\tb \x01 B b"), ("/f", 0, "b a\tb \x01 B b"), ("/f", 9, " a "), ("/f", 12, ""), ("/g", 0, None), ("/h", 0, many)]
+    found = word_positions(spark.createDataFrame(rows, "path string, offset bigint, line string"))
+    assert sorted(map(tuple, found.where("path <> '/h'").collect())) == [("B", "/f", 0, 1), ("a", "/f", 0, 1), ("a", "/f", 9, 1), ("b", "/f", 0, 3)]
+    assert found.where("path = '/h' and cnt = 2").count() == 30_000
+    # Only the lines are grouped: grouping their words would hold all words of a task at once.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
+
+
 def test_merged_files_follow_the_volume_of_text(spark, scratch):
     files = spark.range(300).selectExpr(
         "concat('/a b/', lpad(id, 3, '0')) path", "cast(concat(id, '\n\n', decode(X'EFBBBF', 'UTF-8'), 'x') as binary) content"
