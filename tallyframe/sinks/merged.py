@@ -46,7 +46,8 @@ def read_merged_text(spark: SparkSession, path: str) -> DataFrame:
     if "folder" not in stored.columns:  # nothing was merged
         stored = stored.withColumn("folder", F.lit(None).cast("string"))
     # part-<task>-<id>.c<file of the task>.txt
-    number = [F.regexp_extract("path", p, 1).cast("int") for p in (r"/part-([0-9]+)-[^/]*\z", r"[.-]c([0-9]+)[^/]*\z")]
+    # The random id may hold a "-c1" too, so the last one in the name counts.
+    number = [F.regexp_extract("path", p, 1).cast("int") for p in (r"/part-([0-9]+)-[^/]*\z", r"/[^/]*[.-]c([0-9]+)[^/]*\z")]
     # Written from checked text, so a byte-order mark here is part of a line.
     lines = stored.select(
         "folder", F.struct(*number).alias("part"),

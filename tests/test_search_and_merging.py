@@ -44,6 +44,17 @@ def test_merged_files_follow_the_volume_of_text(spark, scratch):
     assert got == [("/a b", k + 1, line) for k, line in enumerate(lines)]
 
 
+def test_merged_files_keep_their_order_whatever_their_random_id(spark, scratch):
+    files = spark.createDataFrame([("/a/f", bytearray("\n".join(map(str, range(9))).encode()))], "path string, content binary")
+    merge_text_by_folder(files, f"{scratch}/merged", max_lines=2)
+    for path in glob.glob(f"{scratch}/merged/folder=*/part-*"):
+        folder, name = os.path.split(path)
+        # An id made up for the test: one of its groups looks like a file number.
+        os.rename(path, f"{folder}/{name[:11]}11111111-c111-4111-8111-111111111111{name[47:]}")
+    got = read_merged_text(spark, f"{scratch}/merged").orderBy("line_no").collect()
+    assert [(r.line_no, r.line) for r in got] == [(k + 1, str(k)) for k in range(9)]
+
+
 def test_merging_no_files_gives_no_lines(spark, scratch):
     merge_text_by_folder(spark.createDataFrame([], "path string, content binary"), f"{scratch}/merged")
     assert read_merged_text(spark, f"{scratch}/merged").count() == 0
