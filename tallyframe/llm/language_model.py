@@ -3,18 +3,22 @@
 The filter holds quantised counts: a word or pair of words whose count has
 level q is entered once for each level from 1 to q, and its level is read back
 by asking for one level after another until the answer is no. It covers every
-word and pair of the corpus and grows with them. Where it outgrows what every
-task can hold, its parts stay apart: blocks of texts ask each part for all their
+word and pair of the corpus and grows with them. While it is small, every machine
+gets it as a file that its tasks map into memory together. Where it outgrows that,
+its parts stay apart: blocks of texts ask each part for all their
 words and pairs in it at once and get the levels back in the same order. Single
 words are counted exactly, all of them. Words and pairs go by 64-bit hashes.
 """
 
 from __future__ import annotations
 
+import os
+import tempfile
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +30,7 @@ KNOWN_WORDS = 100_000
 PROBES, BITS_PER_ENTRY = 4, 12
 #: Parts of the filter, at least, and the most entries of one.
 SHARDS, SHARD_ENTRIES = 64, 1 << 20
-#: Largest filter that is sent to every task.
+#: Largest filter that is sent to every machine.
 FILTER_BYTES = 128 << 20
 ADDED = 0.1
 PAIR_SHARE = 0.7
@@ -43,11 +47,22 @@ def pairs_of(words: np.ndarray, at: np.ndarray) -> np.ndarray:
     return mixed(words * np.uint64(0xD6E8FEB86659FD93) + after)
 
 
+def grams_of(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All words and all pairs of some texts.
+
+    Hashing takes many times the memory of the text, so it goes in small steps."""
+    words, pairs = [], []
+    for some in slices(texts, "text", TOGETHER):
+        found, at = word_hashes(some.column("text"))
+        words.append(found)
+        pairs.append(pairs_of(found, at))
+    return np.concatenate(words), np.concatenate(pairs)
+
+
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
-            words, at = word_hashes(part.column("text"))
-            for pair, hashes in ((False, words), (True, pairs_of(words, at))):
+            for pair, hashes in zip((False, True), grams_of(part), strict=True):
                 grams, n = np.unique(hashes, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), pair)), pa.array(grams.view(np.int64)), pa.array(n.astype(np.int64))], names=["pair", "gram", "n"])
 
@@ -55,11 +70,7 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def grams_by_part(texts: pa.RecordBatch, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted distinct words and pairs of some texts, the order that puts
     them by their part of the filter, and how many lie in each part."""
-    found = []
-    for some in slices(texts, "text", TOGETHER):
-        words, at = word_hashes(some.column("text"))
-        found += [words, pairs_of(words, at)]
-    grams = np.sort(np.concatenate(found).view(np.int64))
+    grams = np.sort(np.concatenate(grams_of(texts)).view(np.int64))
     grams = grams[np.diff(grams, prepend=grams[:1] - 1) != 0]
     part = grams % shards
     small = part.astype(np.uint16) if shards <= 1 << 16 else part  # sorts faster
@@ -76,6 +87,13 @@ class CountFilter:
             self.data[shard] = np.frombuffer(part, np.uint8)
         self.data = self.data.ravel()
 
+    @classmethod
+    def mapped(cls, path: str, bits: int, shards: int) -> CountFilter:
+        """The filter in a file, of which all tasks of a machine share one copy."""
+        own = cls(bits, {}, 0)
+        own.shards, own.data = shards, np.asarray(np.memmap(path, np.uint8, "r"))
+        return own
+
     @staticmethod
     def places(pairs: np.ndarray, level: int, probe: int, bits: int) -> np.ndarray:
         seed = np.uint64((level * PROBES + probe + 1) * 0x9E3779B97F4A7C15 % 2**64)
@@ -122,9 +140,9 @@ def level_count(level: np.ndarray) -> np.ndarray:
 
 class LanguageModel:
     """What every task needs: exact counts of frequent words, the totals, and
-    the filter unless it is too large."""
+    the name of the filter's file unless the filter is too large."""
 
-    def __init__(self, known: np.ndarray, counts: np.ndarray, ends: int, total: int, distinct: int, grams: CountFilter | None, bits: int, shards: int):
+    def __init__(self, known: np.ndarray, counts: np.ndarray, ends: int, total: int, distinct: int, grams: str | None, bits: int, shards: int):
         order = np.argsort(known)
         self.known, self.counts = np.append(known[order], 0), np.append(counts[order], 0.0)
         self.size, self.ends, self.grams, self.bits, self.shards = len(known), ends, grams, bits, shards
@@ -167,9 +185,11 @@ def _scored(model: LanguageModel, texts: pa.RecordBatch, grams: CountFilter | Fo
 
 def _described(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = model.value
+        grams = CountFilter.mapped(SparkFiles.get(own.grams), own.bits, own.shards)
         for batch in batches:
             for part in slices(batch, "text", TOGETHER):
-                yield _scored(model.value, part, model.value.grams)
+                yield _scored(own, part, grams)
 
     return run
 
@@ -240,6 +260,19 @@ def _described_blocks(model):
     return run
 
 
+def _sent_filter(parts: DataFrame, size: int, shards: int) -> str:
+    """Send the filter's parts, ``size`` bytes each, to every machine as one file; its name there.
+
+    Spark removes the file with the session."""
+    with tempfile.NamedTemporaryFile(prefix="filter-", dir=tempfile.mkdtemp(dir=SparkFiles.getRootDirectory()), delete=False) as file:
+        file.truncate(size * shards)
+        for row in parts.toLocalIterator():
+            file.seek(row["shard"] * size)
+            file.write(row["part"])
+    parts.sparkSession.sparkContext.addFile(file.name)
+    return os.path.basename(file.name)
+
+
 def train_language_model(training: DataFrame) -> tuple[LanguageModel, DataFrame, DataFrame, int]:
     """Model of the ``text`` column, the ``(pair, gram, n, level)`` counts of all
     its words and pairs, the parts of its filter, and the number of its tokens."""
@@ -261,7 +294,7 @@ def train_language_model(training: DataFrame) -> tuple[LanguageModel, DataFrame,
     parts = saved(grams.select("gram", "level", shard).groupBy("shard").applyInArrow(built, "shard long, part binary"), "filter")
     gram_filter = None
     if bits * shards // 8 <= FILTER_BYTES:
-        gram_filter = CountFilter(bits, {r["shard"]: bytes(r["part"]) for r in parts.toLocalIterator()}, shards)
+        gram_filter = _sent_filter(parts, bits // 8, shards)
     known, n = top.column("gram").to_numpy(), top.column("n").to_numpy().astype(np.float64)
     return LanguageModel(known, n, ends, words + ends, distinct + (ends > 0), gram_filter, bits, shards), grams, parts, words + ends
 
