@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def meeting_blocks(df: DataFrame, group: list[str], member: str, size: int) -> DataFrame:
+def meeting_blocks(df: DataFrame, group: list[str], member: str, size: int, settled: str | None = None) -> DataFrame:
     """Copy the rows of each group into pairs of blocks, ``(block_a, block_b)``.
 
     A group of up to ``size`` rows stays whole, in the pair (0, 0). A larger
@@ -15,14 +15,26 @@ def meeting_blocks(df: DataFrame, group: list[str], member: str, size: int) -> D
     than about two blocks. ``own_block`` tells the block a row belongs to: rows
     of different blocks meet once, in their pair; rows of one block meet in
     (block, block).
+
+    Rows for which the column ``settled`` is true need not meet each other, only
+    the rest of their group. They get blocks of their own, which are not paired
+    with each other; a group of settled rows alone is left out.
     """
-    blocks = df.groupBy(*group).agg(F.ceil(F.count("*") / F.lit(size)).alias("n_blocks"))
-    own = F.pmod(F.xxhash64(F.lit(7), member), F.col("n_blocks")).cast("int")
+    done = F.col(settled) if settled else F.lit(False)
+    rest, all_rows = F.count_if(~done), F.count("*")
+    blocks = df.groupBy(*group).agg(
+        F.when((all_rows <= size) & (rest > 0), 1).otherwise(F.ceil(rest / F.lit(size))).alias("n_blocks"),
+        F.when(all_rows <= size, 0).otherwise(F.ceil((all_rows - rest) / F.lit(size))).alias("n_settled"),
+    ).where("n_blocks > 0")
+    apart = done & (F.col("n_settled") > 0)
+    place = F.xxhash64(F.lit(7), member)
+    own = F.when(apart, F.col("n_blocks") + F.pmod(place, F.greatest("n_settled", F.lit(1)))).otherwise(F.pmod(place, F.col("n_blocks")))
+    others = F.col("n_blocks") + F.when(apart, 0).otherwise(F.col("n_settled"))
     return (
         df.join(blocks, group)
-        .withColumn("own_block", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks").cast("int") - 1)))
+        .withColumn("own_block", own.cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), others.cast("int") - 1)))
         .withColumn("block_a", F.least("own_block", "other"))
         .withColumn("block_b", F.greatest("own_block", "other"))
-        .drop("other", "n_blocks")
+        .drop("other", "n_blocks", "n_settled")
     )

@@ -3,7 +3,9 @@
 All n-grams have one global order, that of their hashes. It is cut into
 fragments, so a document is a row of segments, one for each fragment. Two sets
 that are alike enough differ in fewer n-grams than there are fragments, hence
-agree entirely in at least one of them: equal segments propose the pairs. For
+agree entirely in at least one of them: equal segments propose the pairs. Each
+set needs only as many segments for this as can differ and one more, so it takes
+its rarest ones, and those that a great many texts share seldom count. For
 proposed documents the overlaps are then counted fragment by fragment and
 summed for each pair, and the sums decide.
 """
@@ -31,6 +33,8 @@ FRAGMENT_WIDTH = 4096
 BLOCK = 256
 #: Tasks to which the rows of a very common segment are dealt, at most.
 DEALT = 1000
+#: Segments with at least these shares of all are known as frequent, and as very common.
+FREQUENT, COMMON = 1 / 5000, 1 / 1000
 
 
 def fragment_count(size_class: int, percent: int) -> int:
@@ -43,14 +47,14 @@ def fragment_count(size_class: int, percent: int) -> int:
     return differ + 1 + differ // 12 + (8 if differ > 3 else 24)
 
 
-def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
+def segment_keys(grams: np.ndarray, percent: int) -> list[np.ndarray]:
     """One key for each segment of a set, equal for equal segments.
 
     A set takes part in its own size class and, if a smaller set could still
-    be alike, in the class below.
+    be alike, in the class below; the keys of each class come apart.
     """
     if not len(grams):
-        return np.zeros(0, np.uint64)
+        return []
     own = int(math.log(len(grams)) / math.log(CLASS_RATIO) + 1e-9)
     keys = []
     for size_class in {own, max(0, int(math.log(max(1, len(grams) * percent / 100)) / math.log(CLASS_RATIO) + 1e-9))}:
@@ -59,11 +63,11 @@ def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         starts = np.append(0, np.flatnonzero(np.diff(fragment)) + 1)
         content = np.add.reduceat(mixed(grams + np.uint64(1)), starts)
         keys.append(mixed(content + fragment[starts] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(size_class)))
-    return np.concatenate(keys)
+    return keys
 
 
 def _described(n: int, percent: int):
-    schema = pa.schema([("doc", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64()), ("content", pa.int64()), ("keys", pa.list_(pa.int64()))])
+    schema = pa.schema([("doc", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64()), ("content", pa.int64()), ("keys", pa.list_(pa.int64())), ("held", pa.list_(pa.int32()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,14 +79,44 @@ def _described(n: int, percent: int):
                     part.column("text_key"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(np.array([mixed(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
-                    pa.ListArray.from_arrays(
-                        np.cumsum([0, *map(len, keys)], dtype=np.int32), np.concatenate(keys).view(np.int64)
-                    ),
+                    _lists([sum(map(len, k)) for k in keys], np.concatenate([np.zeros(0, np.uint64), *(c for k in keys for c in k)]).view(np.int64)),
+                    _lists([len(k) for k in keys], np.array([len(c) for k in keys for c in k], np.int32)),
                 ], schema=schema)
 
     return run
 
 
+def _lists(sizes: list[int] | np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), pa.array(values))
+
+
+def _rarest(frequent: np.ndarray, counts: np.ndarray, percent: int):
+    """Keep of each set's ``keys`` the rarest, one more than can differ from an alike set.
+
+    ``held`` tells how many keys each of its size classes has. Alike sets have a
+    key in common, and fewer keys of either are rarer than the rarest of those, in an
+    order that is the same for all sets; ``frequent`` keys, sorted, come last in it.
+    """
+    frequent, counts = np.append(frequent, 0), np.append(counts, 0)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, held = (batch.column(c).flatten().to_numpy() for c in ("keys", "held"))
+            row = np.repeat(np.arange(len(batch)), batch.column("held").value_lengths().to_numpy())
+            needed = batch.column("n_shingles").to_numpy()[row] * (100 - percent) // percent + 1
+            at = np.searchsorted(frequent[:-1], keys)
+            count = np.where(frequent[at] == keys, counts[at], 0)
+            order = np.lexsort((keys, count, np.repeat(np.arange(len(held)), held)))
+            rank = np.arange(len(keys)) - np.repeat(np.cumsum(held) - held, held)
+            kept = np.bincount(row, np.minimum(held, needed), len(batch))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc"), batch.column("text_key"), _lists(kept, keys[order[rank < np.repeat(needed, held)]])],
+                names=["doc", "text_key", "keys"],
+            )
+
+    return run
+
+
 def alike(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Which pairs of sets have a Jaccard similarity of ``percent`` or more."""
     sizes = np.array([len(s) for s in sets])
@@ -154,6 +188,15 @@ def _with_hubs(keyed: DataFrame, common: list[int]) -> DataFrame:
     return found.join(F.broadcast(lowest), "common", "left").select("node", hub).where("node <> hub").distinct()
 
 
+def _met_before(cells: DataFrame) -> DataFrame:
+    """Add ``settled``: whether a node belongs to the largest part of its hub's
+    group that shares a smaller hub too, where its nodes all meet."""
+    cells = saved(cells.withColumn("first", F.min("hub").over(Window.partitionBy("node"))), "cells")
+    parts = cells.where("first < hub").groupBy("hub", "first").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("hub").agg(F.max(F.struct("n", "first"))["first"].alias("part"))
+    return cells.join(largest, "hub", "left").withColumn("settled", F.col("first").eqNullSafe(F.col("part"))).drop("first", "part")
+
+
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, text_key, n_shingles, component_id, first_key)`` for each row.
 
@@ -176,7 +219,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.col(text_col).alias("text"),
     )
     table = saved(
-        rows.mapInArrow(_described(n, percent), "doc long, text_key long, n_shingles long, content long, keys array<long>"),
+        rows.mapInArrow(_described(n, percent), "doc long, text_key long, n_shingles long, content long, keys array<long>, held array<int>"),
         "shingles",
     )
     contents = saved(
@@ -184,18 +227,20 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .select("content", "n_shingles", F.col("first.doc").alias("doc"), F.col("first.text_key").alias("text_key")),
         "contents",
     )
+    frequent = heavy_hitters(table.select(F.explode("keys").alias("key")), "key", FREQUENT).orderBy("key").toArrow()
+    frequent, counts = frequent.column("key").to_numpy(), frequent.column("cnt").to_numpy()
     keyed = (
-        table.select("doc", "text_key", "keys")
+        table.select("doc", "text_key", "n_shingles", "keys", "held")
+        .mapInArrow(_rarest(frequent, counts, percent), "doc long, text_key long, keys array<long>")
         .join(contents.select("doc", "text_key"), ["doc", "text_key"], "left_semi")
         .select(F.explode("keys").alias("key"), F.col("text_key").alias("node"))
     )
-    common = heavy_hitters(table.select(F.explode("keys").alias("key")), "key")
-    met = _with_hubs(keyed, [r["key"] for r in common.select("key").collect()])
+    n_keys = table.agg(F.coalesce(F.sum(F.size("keys")), F.lit(0))).first()[0]
+    met = _with_hubs(keyed, frequent[counts >= COMMON * n_keys].tolist())
     cells = met.union(met.select(F.col("hub").alias("node"), "hub").distinct()).join(
         contents.select("doc", F.col("text_key").alias("node")), "node"
     )
-    cells = saved(cells, "cells")  # of known size, so that Spark can send a small table to the texts
-    blocks = meeting_blocks(cells, ["hub"], "node", BLOCK)
+    blocks = meeting_blocks(_met_before(cells), ["hub"], "node", BLOCK, "settled")
     texts = rows.select("doc", F.col("text_key").alias("node"), "text")
     links = (
         blocks.join(texts, ["doc", "node"])
@@ -210,7 +255,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     firsts = named.groupBy("component").agg(F.min(F.struct("doc", "text_key")).alias("lowest"))
     labels = named.join(firsts, "component").select("content", "n_shingles", "lowest")
     own = F.struct("doc", "text_key")
-    return table.drop("keys").join(labels, ["content", "n_shingles"], "left").select(
+    return table.drop("keys", "held").join(labels, ["content", "n_shingles"], "left").select(
         F.nullif("doc", last).alias(id_col),
         "text_key",
         "n_shingles",
